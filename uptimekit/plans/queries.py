@@ -172,3 +172,435 @@ def median_utilization(spark: SparkSession, folder: str) -> DataFrame:
     from uptimekit.operators.quantiles import median_of
 
     return median_of(events_utilization(spark, folder), "utilization_pct", "median_pct")
+
+
+# ------------------------------------------------------------ distributions
+
+
+def _utilization_values(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import long_values
+
+    return long_values(events_utilization(spark, folder), ["utilization_pct"])
+
+
+def _joint_values(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import long_values
+
+    return long_values(events_utilization(spark, folder), ["active_span_days", "utilization_pct"])
+
+
+def utilization_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import histogram
+
+    return histogram(_utilization_values(spark, folder)).drop("variable")
+
+
+def utilization_kde(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import HISTOGRAM_BINS, kde
+
+    return kde(_utilization_values(spark, folder), overlay_bins=HISTOGRAM_BINS).drop("variable")
+
+
+def utilization_ecdf(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import ecdf
+
+    return ecdf(_utilization_values(spark, folder)).select(
+        F.col("value").alias("utilization_pct"), "n_le", "ecdf"
+    )
+
+
+def marginals(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import auto_histogram
+
+    return auto_histogram(_joint_values(spark, folder))
+
+
+def marginal_densities(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import kde
+
+    return kde(_joint_values(spark, folder))
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import box_stats as stats
+
+    return stats(enriched_profile(spark, folder), "lifespan_quartile", "utilization_pct")
+
+
+def box_points(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.distribution import box_points as points
+
+    return points(enriched_profile(spark, folder), "lifespan_quartile", "utilization_pct")
+
+
+# ---------------------------------------------------- approximate quantiles
+
+DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def approx_median_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.quantiles import approx_percentiles
+
+    table = approx_percentiles(events_utilization(spark, folder), "utilization_pct", [0.5])
+    return table.select(F.col("q")[0].alias("median_pct"))
+
+
+def approx_lifespan_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.quantiles import approx_percentiles, percentile_rows
+
+    table = approx_percentiles(events_profile(spark, folder), "active_span_days", QUARTILES)
+    return percentile_rows(table, QUARTILES, "edge")
+
+
+def approx_utilization_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.quantiles import approx_percentiles, percentile_rows
+
+    table = approx_percentiles(events_utilization(spark, folder), "utilization_pct", DECILES)
+    return percentile_rows(table, DECILES, "value")
+
+
+def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.quantiles import approx_percentiles
+
+    table = approx_percentiles(
+        enriched_profile(spark, folder), "utilization_pct", QUARTILES, ["lifespan_quartile"]
+    )
+    return table.select(
+        "lifespan_quartile",
+        "n",
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
+    )
+
+
+# --------------------------------------------------------------- regression
+
+SPAN = "active_span_days"
+UTILIZATION = "utilization_pct"
+
+
+def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.regression import linear_fit as fit
+
+    return fit(events_utilization(spark, folder), SPAN, UTILIZATION)
+
+
+def fit_band_analytic(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.regression import fit_band_analytic as band
+
+    return band(events_utilization(spark, folder), SPAN, UTILIZATION)
+
+
+def fit_band_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.operators.regression import fit_band_bootstrap as band
+
+    return band(events_utilization(spark, folder), SPAN, UTILIZATION)
+
+
+# ------------------------------------------------------------- multivariate
+
+PCA_VARIANCE_SCHEMA = "component int, eigenvalue double, variance_ratio double, cumulative_ratio double"
+PCA_LOADINGS_SCHEMA = "component int, feature string, loading double"
+PCA_SCORES_SCHEMA = "node_id bigint, pc1 double, pc2 double"
+CLUSTERS_SCHEMA = "node_id bigint, cluster int"
+CLUSTER_SUMMARY_SCHEMA = (
+    "cluster int, n bigint, z_span double, z_util double, z_start double, span_days double, "
+    "utilization_pct double, start_day_offset double"
+)
+BIPLOT_SCHEMA = (
+    "feature string, loading1 double, loading2 double, scale double, arrow_x double, arrow_y double"
+)
+
+
+def _features_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    return mv.feature_rows(profile)
+
+
+def _standardized_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    return mv.standardize(_features_of(profile), mv.FEATURES, mv.Z_NAMES)
+
+
+def _z_columns() -> list[str]:
+    from uptimekit.operators import multivariate as mv
+
+    return [mv.Z_NAMES[f] for f in mv.FEATURES]
+
+
+def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _features_of(events_profile(spark, folder))
+
+
+def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _standardized_of(events_profile(spark, folder)).select("node_id", *_z_columns())
+
+
+def _pca_of(profile: DataFrame):
+    from uptimekit.operators import multivariate as mv
+
+    z = _standardized_of(profile)
+    return z, mv.fit_pca(z, _z_columns(), mv.FEATURES)
+
+
+def pca_variance_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    spark = profile.sparkSession
+    _, model = _pca_of(profile)
+    if model is None:
+        return mv.empty(spark, PCA_VARIANCE_SCHEMA)
+    return spark.createDataFrame(model.variance_rows(2), PCA_VARIANCE_SCHEMA)
+
+
+def pca_loadings_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    spark = profile.sparkSession
+    _, model = _pca_of(profile)
+    if model is None:
+        return mv.empty(spark, PCA_LOADINGS_SCHEMA)
+    return spark.createDataFrame(model.loading_rows(2), PCA_LOADINGS_SCHEMA)
+
+
+def pca_scores_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    z, model = _pca_of(profile)
+    if model is None:
+        return mv.empty(profile.sparkSession, PCA_SCORES_SCHEMA)
+    return mv.pca_scores(z, model, _z_columns())
+
+
+def clusters_of(profile: DataFrame) -> DataFrame | None:
+    from uptimekit.operators import multivariate as mv
+
+    return mv.kmeans(_standardized_of(profile), _z_columns())
+
+
+def kmeans_clusters_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    result = clusters_of(profile)
+    if result is None:
+        return mv.empty(profile.sparkSession, CLUSTERS_SCHEMA)
+    return result.select("node_id", "cluster")
+
+
+def cluster_summary_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    result = clusters_of(profile)
+    if result is None:
+        return mv.empty(profile.sparkSession, CLUSTER_SUMMARY_SCHEMA)
+    return result.groupBy("cluster").agg(
+        F.count("*").alias("n"),
+        F.avg("z_span").alias("z_span"),
+        F.avg("z_util").alias("z_util"),
+        F.avg("z_start").alias("z_start"),
+        F.avg("active_span_days").alias("span_days"),
+        F.avg("utilization_pct").alias("utilization_pct"),
+        F.avg("start_day_offset").alias("start_day_offset"),
+    )
+
+
+def biplot_data_of(profile: DataFrame) -> DataFrame:
+    from uptimekit.operators import multivariate as mv
+
+    spark = profile.sparkSession
+    z, model = _pca_of(profile)
+    if model is None:
+        return mv.empty(spark, BIPLOT_SCHEMA)
+    scores = mv.pca_scores(z, model, _z_columns())
+    scale = scores.agg(
+        (0.8 * F.max(F.greatest(F.abs("pc1"), F.abs("pc2")))).alias("scale")
+    ).scalar()
+    rows = [
+        (f, float(model.components[0, j]), float(model.components[1, j]))
+        for j, f in enumerate(model.features)
+    ]
+    arrows = spark.createDataFrame(rows, "feature string, loading1 double, loading2 double")
+    return arrows.select(
+        "feature",
+        "loading1",
+        "loading2",
+        scale.alias("scale"),
+        (F.col("loading1") * scale).alias("arrow_x"),
+        (F.col("loading2") * scale).alias("arrow_y"),
+    )
+
+
+def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
+    return pca_variance_of(events_profile(spark, folder))
+
+
+def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
+    return pca_loadings_of(events_profile(spark, folder))
+
+
+def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return pca_scores_of(events_profile(spark, folder))
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return kmeans_clusters_of(events_profile(spark, folder))
+
+
+def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_summary_of(events_profile(spark, folder))
+
+
+def biplot_data(spark: SparkSession, folder: str) -> DataFrame:
+    return biplot_data_of(events_profile(spark, folder))
+
+
+# -------------------------------------------------------- sinks and jobs
+#
+# Queries that write take a fresh folder under the session's checkpoint
+# root (the cluster's shared scratch space) and return what was written.
+
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    from uptimekit.session import scratch_location
+
+    return scratch_location(spark, name)
+
+
+def write_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv
+
+    path = _fresh(spark, "profile-csv")
+    profile_csv.write_profile(events_profile(spark, folder), path)
+    return profile_csv.written_data_lines(spark, path).select("line")
+
+
+def write_totals_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv
+
+    path = _fresh(spark, "totals-tsv")
+    profile_csv.write_totals(total_uptime(spark, folder), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+PROFILE_FILES = 10
+
+
+def write_profile_by_machine(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv
+
+    path = _fresh(spark, "profile-by-machine")
+    profile_csv.write_profile(events_profile(spark, folder), path, num_files=PROFILE_FILES)
+    lines = profile_csv.written_data_lines(spark, path)
+    return lines.select(
+        F.regexp_extract("file", r"part-(\d+)", 1).cast("int").alias("file_no"),
+        F.split("line", ",").getItem(0).cast("bigint").alias("node_id"),
+        "line",
+    )
+
+
+def _verify_same(written: DataFrame, read: DataFrame, what: str) -> None:
+    missing = written.exceptAll(read).limit(1).count()
+    extra = read.exceptAll(written).limit(1).count()
+    if missing or extra:
+        raise AssertionError(f"{what}: rows read back differ from the rows written")
+
+
+def profile_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv
+
+    path = _fresh(spark, "profile-roundtrip")
+    profile = events_profile(spark, folder).checkpoint()
+    profile_csv.write_profile(profile, path)
+    back = profile_csv.read_profile_files(spark, path)
+    _verify_same(profile, back, "profile CSV round trip")
+    return back
+
+
+def totals_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv
+
+    path = _fresh(spark, "totals-roundtrip")
+    totals = total_uptime(spark, folder).checkpoint()
+    profile_csv.write_totals(totals, path)
+    back = profile_csv.read_totals(spark, path)
+    _verify_same(totals, back, "totals TSV round trip")
+    return back
+
+
+def activity_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import jobs
+    from uptimekit.sources.tables import TRACE_LINES, table_path
+
+    return jobs.activity_profile_job(
+        spark, table_path(folder, TRACE_LINES), _fresh(spark, "activity-profile-job")
+    )
+
+
+def qualifying_machines_job(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import jobs
+    from uptimekit.sources.tables import TRACE_LINES, table_path
+
+    return jobs.qualifying_machines_job(
+        spark, table_path(folder, TRACE_LINES), _fresh(spark, "qualifying-machines-job")
+    )
+
+
+def total_uptime_job(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import jobs
+    from uptimekit.sources.tables import TRACE_LINES, table_path
+
+    return jobs.total_uptime_job(
+        spark, table_path(folder, TRACE_LINES), _fresh(spark, "total-uptime-job")
+    )
+
+
+def fleet_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import jobs
+    from uptimekit.sources.tables import PROFILE_LINES, table_path
+
+    return jobs.fleet_statistics_job(
+        spark, table_path(folder, PROFILE_LINES), _fresh(spark, "fleet-statistics-job")
+    )
+
+
+def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv, tables
+
+    return profile_csv.read_profile_csv(tables.profile_lines(spark, folder))
+
+
+def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources import profile_csv, tables
+
+    return profile_csv.quarantine_profile_lines(tables.profile_lines(spark, folder))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def utilization_distribution_report(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import reports
+
+    return reports.utilization_distribution_report(events_utilization(spark, folder))
+
+
+def lifespan_boxplot_report(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import reports
+
+    return reports.lifespan_boxplot_report(enriched_profile(spark, folder))
+
+
+def joint_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import reports
+
+    return reports.joint_analysis_report(events_utilization(spark, folder))
+
+
+def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.plans import reports
+
+    return reports.pca_cluster_report(events_profile(spark, folder))

@@ -34,15 +34,23 @@ MALFORMED_REASONS = (REASON_BAD_ID, REASON_BAD_START, REASON_BAD_END)
 EVENT_COLUMNS = ["file_name", "line_no", "node_id", "event_type", "start_s", "end_s"]
 
 
-def read_trace_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_trace_files(
+    spark: SparkSession, paths: str | list[str], line_numbers: bool = True
+) -> DataFrame:
     """Scan trace text files (a file, a folder or a glob; local, HDFS or object store).
 
-    Returns ``file_name, line_no, line`` with 1-based line numbers per file.
-    Files are split across tasks as usual; line numbers come from each split's
-    byte offset and the row order inside the split, so no file is read whole
-    by one task. Only the per-split line counts (one row per split) are
-    aggregated and joined back.
+    Returns ``file_name, line_no, line`` with 1-based line numbers per file
+    (null when ``line_numbers`` is off). Files are split across tasks as
+    usual; line numbers come from each split's byte offset and the row order
+    inside the split, so no file is read whole by one task. Only the
+    per-split line counts (one row per split) are aggregated and joined back.
     """
+    if not line_numbers:
+        return spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.lit(None).cast("int").alias("line_no"),
+            F.col("value").alias("line"),
+        )
     raw = (
         spark.read.text(paths)
         .select(

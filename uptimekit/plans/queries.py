@@ -604,3 +604,50 @@ def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     from uptimekit.plans import reports
 
     return reports.pca_cluster_report(events_profile(spark, folder))
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Each streaming query reads its table as a stream (every file present now),
+# runs to completion with an available-now trigger, and returns the
+# maintained table. State and progress go under the checkpoint root.
+
+
+def _run_machine_state(spark: SparkSession, folder: str) -> str:
+    from uptimekit.sources.tables import TRACE_EVENTS
+    from uptimekit.streaming import uptime_stream
+
+    base = _fresh(spark, "uptime-stream")
+    events = uptime_stream.event_stream(spark, folder, f"{TRACE_EVENTS}.parquet")
+    query = uptime_stream.start_machine_state(events, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return f"{base}/table"
+
+
+def stream_total_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.streaming import uptime_stream
+
+    return uptime_stream.maintained_totals(spark, _run_machine_state(spark, folder))
+
+
+def stream_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.streaming import uptime_stream
+
+    return uptime_stream.maintained_profile(spark, _run_machine_state(spark, folder))
+
+
+def stream_qualifying_machines(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.streaming import uptime_stream
+
+    return uptime_stream.maintained_qualifying(spark, _run_machine_state(spark, folder))
+
+
+def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from uptimekit.sources.tables import TRACE_LINES
+    from uptimekit.streaming import trace_stream
+
+    base = _fresh(spark, "trace-stream")
+    lines = trace_stream.line_stream(spark, folder, f"{TRACE_LINES}.parquet")
+    query = trace_stream.start_trace_parsing(lines, f"{base}/out", f"{base}/checkpoint")
+    query.awaitTermination()
+    return trace_stream.parsed_events(spark, f"{base}/out")

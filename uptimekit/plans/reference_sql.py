@@ -523,4 +523,8 @@ BY_QUERY: dict[str, str] = {
     "write_totals_tsv": WRITE_TOTALS_TSV,
     "profile_csv_roundtrip": PROFILE_CSV_ROUNDTRIP,
     "totals_tsv_roundtrip": TOTALS_TSV_ROUNDTRIP,
+    "stream_total_uptime": TOTAL_UPTIME,
+    "stream_activity_profile": ACTIVITY_PROFILE,
+    "stream_qualifying_machines": QUALIFYING_MACHINES,
+    "stream_parse_trace_lines": PARSE_TRACE,
 }

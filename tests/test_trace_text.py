@@ -9,7 +9,7 @@ from tests.helpers import as_dict, lines_frame
 from uptimekit.operators import intervals
 from uptimekit.sources import trace_text
 
-# Edge cases: thresholds met exactly or missed by one second, duplicate and
+# Made up for the test. Edge cases: thresholds met exactly or missed by one second, duplicate and
 # reversed intervals, fractions, mixed separators, short and shifted lines.
 EDGE_LINES = [
     "# comment", "", "\t",
@@ -75,6 +75,7 @@ def test_sample_trace(spark):
     assert intervals.qualifying_machines(iv).count() == 0
 
 
+# Deliberately malformed lines, made up for the test, with the reason each gets.
 @pytest.mark.parametrize(
     "line,reason",
     [

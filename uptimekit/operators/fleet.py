@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptimekit.functions.formatting import HOURS_PER_DAY, SECONDS_PER_DAY
-from uptimekit.operators.quantiles import exact_percentiles
 
 # Lifespan group labels, shortest to longest, and the label used when the
 # fleet is too small to cut into quartiles.
@@ -42,14 +41,18 @@ def with_lifespan_quartile(profile: DataFrame, value: str = "active_span_days")
     edge goes to the lower group, so equal edges can leave a group empty.
     Fleets of fewer than 4 rows get the single label 'Geral' (number 0).
     """
-    edges = exact_percentiles(profile, value, [0.25, 0.5, 0.75]).select(
-        F.struct(F.col("q").alias("q")).alias("e")
-    )
-    e = edges.scalar()
-    n_rows = profile.agg(F.count("*")).scalar()
+    # One pass gives both the row count (null values included) and the edges:
+    # rows are first reduced to counts per distinct value, nulls as a group.
+    counted = profile.groupBy(value).agg(F.count("*").alias("weight"))
+    e = counted.agg(
+        F.struct(
+            F.sum("weight").alias("n"),
+            F.percentile(F.col(value), [0.25, 0.5, 0.75], F.col("weight")).alias("q"),
+        )
+    ).scalar()
     v = F.col(value)
     number = (
-        F.when(n_rows < MIN_ROWS_FOR_QUARTILES, F.lit(0))
+        F.when(e["n"] < MIN_ROWS_FOR_QUARTILES, F.lit(0))
         .when(v.isNull(), F.lit(None))
         .when(v <= e["q"][0], F.lit(1))
         .when(v <= e["q"][1], F.lit(2))

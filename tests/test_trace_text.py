@@ -150,10 +150,27 @@ def test_validate_trace_files(spark):
 def test_read_trace_files_numbers_lines(spark, tmp_path):
     (tmp_path / "x.trace").write_text("\n".join(SAMPLE_LINES) + "\n")
     (tmp_path / "y.trace").write_text("\n".join(EDGE_LINES[3:8]) + "\n")
-    lines = trace_text.read_trace_files(spark, str(tmp_path))
+    lines = trace_text.read_trace_files(spark, str(tmp_path), line_numbers=True)
     got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
     want = sorted(
         [("x.trace", i + 1, t) for i, t in enumerate(SAMPLE_LINES)]
         + [("y.trace", i + 1, t) for i, t in enumerate(EDGE_LINES[3:8])]
     )
     assert got == want
+    plain = trace_text.read_trace_files(spark, str(tmp_path))
+    assert sorted(r.line for r in plain.collect()) == sorted(t for _, _, t in want)
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    lines = [f"{i} {500000000 + i % 7} {i % 2} {1500000000 + i}.5 {1500000100 + i}.25"
+             for i in range(3000)]
+    (tmp_path / "big.trace").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = trace_text.read_trace_files(spark, str(tmp_path), line_numbers=True)
+        assert df.rdd.getNumPartitions() > 10
+        got = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, t) for i, t in enumerate(lines)]

@@ -30,13 +30,19 @@ LINES_TABLE = "lines"
 TEXT_FILES = "text"
 
 
-def load_lines(spark: SparkSession, path: str, input_format: str = LINES_TABLE) -> DataFrame:
-    """Lines from a Parquet lines table or from raw text files; a missing input fails clearly."""
+def load_lines(
+    spark: SparkSession, path: str, input_format: str = LINES_TABLE, line_numbers: bool = False
+) -> DataFrame:
+    """Lines from a Parquet lines table or from raw text files; a missing input fails clearly.
+
+    Text files are read in one pass without line numbers unless asked for;
+    the jobs' results do not depend on them.
+    """
     try:
         if input_format == LINES_TABLE:
             lines = spark.read.parquet(path).select("file_name", "line_no", "line")
         elif input_format == TEXT_FILES:
-            lines = trace_text.read_trace_files(spark, path)
+            lines = trace_text.read_trace_files(spark, path, line_numbers)
         else:
             raise ValueError(f"unknown input format {input_format!r}")
     except AnalysisException as err:

@@ -34,32 +34,32 @@ MALFORMED_REASONS = (REASON_BAD_ID, REASON_BAD_START, REASON_BAD_END)
 EVENT_COLUMNS = ["file_name", "line_no", "node_id", "event_type", "start_s", "end_s"]
 
 
+# Largest per-split table (one row per file split) that is broadcast when
+# numbering lines; beyond it the split table is joined by a shuffle.
+MAX_BROADCAST_SPLITS = 200_000
+
+
 def read_trace_files(
-    spark: SparkSession, paths: str | list[str], line_numbers: bool = True
+    spark: SparkSession, paths: str | list[str], line_numbers: bool = False
 ) -> DataFrame:
     """Scan trace text files (a file, a folder or a glob; local, HDFS or object store).
 
-    Returns ``file_name, line_no, line`` with 1-based line numbers per file
-    (null when ``line_numbers`` is off). Files are split across tasks as
-    usual; line numbers come from each split's byte offset and the row order
-    inside the split, so no file is read whole by one task. Only the
-    per-split line counts (one row per split) are aggregated and joined back.
+    Returns ``file_name, line_no, line``. Without ``line_numbers`` this is a
+    single pass and ``line_no`` is null. With them, line numbers come from
+    each split's byte offset and the row order inside the split, so no file
+    is read whole by one task: a first pass counts lines per split (one row
+    per split, checkpointed), and a second pass adds the counts of the
+    file's earlier splits. The split table is broadcast when it is small
+    enough, and joined by a shuffle otherwise.
     """
-    if not line_numbers:
-        return spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(None).cast("int").alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    raw = (
-        spark.read.text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
     )
+    if not line_numbers:
+        return raw.select("file_name", F.lit(None).cast("int").alias("line_no"), "line")
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines")
     )
@@ -68,7 +68,9 @@ def read_trace_files(
     )
     blocks = blocks.withColumn(
         "lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))
-    )
+    ).checkpoint()
+    if blocks.count() <= MAX_BROADCAST_SPLITS:
+        blocks = F.broadcast(blocks)
     return raw.join(blocks, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_row_id") + F.col("lines_before") + 1)
@@ -137,7 +139,7 @@ def quarantine_trace_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _strict_failure(file_name: Column, line_no: Column, reason: Column) -> Column:
+def _strict_failure(file_name: Column, line_no: Column, line: Column, reason: Column) -> Column:
     return F.raise_error(
         F.concat(
             F.lit("malformed active trace line ("),
@@ -145,7 +147,9 @@ def _strict_failure(file_name: Column, line_no: Column, reason: Column) -> Colum
             F.lit(") at "),
             file_name,
             F.lit(":"),
-            line_no.cast("string"),
+            F.coalesce(line_no.cast("string"), F.lit("?")),
+            F.lit(": "),
+            F.substring(line, 1, 200),
         )
     )
 
@@ -163,7 +167,7 @@ def parse_trace_strict(lines: DataFrame) -> DataFrame:
     )
     guard = F.when(
         F.col("reason").isNotNull(),
-        _strict_failure(F.col("file_name"), F.col("line_no"), F.col("reason")),
+        _strict_failure(F.col("file_name"), F.col("line_no"), F.col("line"), F.col("reason")),
     ).otherwise(F.lit(True))
     return classified.where(guard).select(*EVENT_COLUMNS)
 

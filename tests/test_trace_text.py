@@ -174,3 +174,14 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 1, t) for i, t in enumerate(lines)]
+
+
+def test_resent_files_found_by_content(spark):
+    original = lines_frame(spark, SAMPLE_LINES, "h/1/availability.trace")
+    copy = lines_frame(spark, SAMPLE_LINES, "h/9/availability.resent-0.trace")
+    shifted = lines_frame(spark, SAMPLE_LINES[1:] + SAMPLE_LINES[:1], "h/2/availability.trace")
+    other = lines_frame(spark, EDGE_LINES, "h/3/availability.trace")
+    rows = trace_text.resent_trace_files(
+        original.union(copy).union(shifted).union(other)).collect()
+    assert [tuple(r) for r in rows] == [
+        ("h/9/availability.resent-0.trace", "h/1/availability.trace", 10, 5)]

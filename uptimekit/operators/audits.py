@@ -71,3 +71,47 @@ def approx_machine_count(events: DataFrame) -> DataFrame:
     return events.agg(
         F.approx_count_distinct("node_id", DISTINCT_RSD).cast("double").alias("machines")
     )
+
+
+SECONDS_PER_DAY = 86400
+# Arrival-lag bands, in days after the interval's end.
+LATE_BANDS_DAYS = (1, 7, 30)
+
+
+def late_arrival_audit(events: DataFrame) -> DataFrame:
+    """Per collector file: rows, closed intervals, and how many arrived over 1, 7 and 30 days late.
+
+    The lag is ``received_at`` minus the interval's end, in seconds; rows
+    with an open interval (no end) have no lag.
+    """
+    lag_s = F.unix_micros(F.col("received_at")) / 1_000_000 - F.col("end_time")
+    aggs = [
+        F.count("*").alias("n_rows"),
+        F.count("end_time").alias("n_closed"),
+    ]
+    for days in LATE_BANDS_DAYS:
+        aggs.append(F.count_if(lag_s > days * SECONDS_PER_DAY).alias(f"n_late_{days}d"))
+    aggs.append((F.max(lag_s) / SECONDS_PER_DAY).alias("max_lag_days"))
+    return events.groupBy("source_file").agg(*aggs)
+
+
+MACHINE_SHARE_TOP = 20
+
+
+def machine_row_share(events: DataFrame, k: int = MACHINE_SHARE_TOP) -> DataFrame:
+    """The ``k`` machine ids holding the most event rows, with their share of all rows.
+
+    A default id shared by cloned installations shows up here first; its
+    share tells how much skew a per-machine shuffle would face without
+    map-side aggregation.
+    """
+    from uptimekit.operators.fleet import top_machines
+
+    total = events.agg(F.count("*")).scalar()
+    per_machine = (
+        events.where(F.col("node_id").isNotNull())
+        .groupBy("node_id")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share", F.col("n_rows") / total)
+    )
+    return top_machines(per_machine, "n_rows", ["n_rows", "share"], k)

@@ -651,3 +651,18 @@ def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
     query = trace_stream.start_trace_parsing(lines, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return trace_stream.parsed_events(spark, f"{base}/out")
+
+
+# ------------------------------------------------------ further audits
+
+
+def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_arrival_audit(tables.trace_events(spark, folder))
+
+
+def machine_row_share(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.machine_row_share(tables.trace_events(spark, folder))
+
+
+def resent_trace_files(spark: SparkSession, folder: str) -> DataFrame:
+    return trace_text.resent_trace_files(tables.trace_lines(spark, folder))

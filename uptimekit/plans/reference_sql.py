@@ -476,6 +476,23 @@ PROFILE_CSV_ROUNDTRIP = EVENT_PROFILE
 
 TOTALS_TSV_ROUNDTRIP = TOTAL_UPTIME
 
+LATE_ARRIVAL_AUDIT = """
+SELECT source_file, count(*) AS n_rows, count(end_time) AS n_closed,
+       count(*) FILTER (WHERE epoch(received_at) - end_time > 1 * 86400) AS n_late_1d,
+       count(*) FILTER (WHERE epoch(received_at) - end_time > 7 * 86400) AS n_late_7d,
+       count(*) FILTER (WHERE epoch(received_at) - end_time > 30 * 86400) AS n_late_30d,
+       max(epoch(received_at) - end_time) / 86400 AS max_lag_days
+FROM trace_events GROUP BY source_file
+"""
+
+MACHINE_ROW_SHARE = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, node_id) AS INTEGER) AS rank,
+       node_id, n_rows, n_rows / (SELECT count(*) FROM trace_events) AS share
+FROM (SELECT node_id, count(*) AS n_rows FROM trace_events
+      WHERE node_id IS NOT NULL GROUP BY node_id) m
+ORDER BY n_rows DESC, node_id LIMIT 20
+"""
+
 # Queries whose result the SQL above states, by query name.
 BY_QUERY: dict[str, str] = {
     "active_intervals": ACTIVE_INTERVALS,
@@ -527,4 +544,6 @@ BY_QUERY: dict[str, str] = {
     "stream_activity_profile": ACTIVITY_PROFILE,
     "stream_qualifying_machines": QUALIFYING_MACHINES,
     "stream_parse_trace_lines": PARSE_TRACE,
+    "late_arrival_audit": LATE_ARRIVAL_AUDIT,
+    "machine_row_share": MACHINE_ROW_SHARE,
 }

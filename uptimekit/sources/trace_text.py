@@ -190,3 +190,36 @@ def validate_trace_files(lines: DataFrame) -> DataFrame:
         F.count_if(malformed & active).alias("n_malformed_active"),
     )
     return out.withColumn("strict_ok", F.col("n_malformed_active") == 0)
+
+
+RESENT_MARK = ".resent-"
+
+
+def resent_trace_files(lines: DataFrame) -> DataFrame:
+    """Trace files whose lines repeat another file's lines exactly, with the file they repeat.
+
+    Each file gets an order-independent fingerprint, the exact (decimal) sum
+    of a 64-bit hash of (line number, text) over its lines, in one aggregation.
+    Files with the same fingerprint and line count are copies; within each
+    such group the file not marked ``.resent-`` (else the smallest name) is
+    the original. Output: ``file_name, original_file, n_lines,
+    n_active_lines``, the last being the active intervals the copy adds to
+    the totals a second time.
+    """
+    classified = classify_trace_lines(lines)
+    active = F.col("reason").isNull() & (F.col("event_type") == ACTIVE_EVENT_TYPE)
+    per_file = classified.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(active).alias("n_active_lines"),
+        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("fingerprint"),
+    )
+    marked = F.col("file_name").contains(RESENT_MARK)
+    originals = per_file.groupBy("fingerprint", "n_lines").agg(
+        F.min_by("file_name", F.struct(marked, F.col("file_name"))).alias("original_file"),
+        F.count("*").alias("copies"),
+    ).where(F.col("copies") > 1)
+    return (
+        per_file.join(originals, ["fingerprint", "n_lines"])
+        .where(F.col("file_name") != F.col("original_file"))
+        .select("file_name", "original_file", "n_lines", "n_active_lines")
+    )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptimekit.operators import fleet, intervals
+from uptimekit.session import reliable_checkpoint
 from uptimekit.sources import profile_csv, trace_text
 
 LOG = logging.getLogger(__name__)
@@ -131,7 +132,7 @@ def fleet_statistics_job(
 
     lines = load_lines(spark, input_path, input_format)
     rows = profile_csv.read_profile_csv(lines)
-    enriched = enrich_fleet(rows).checkpoint()
+    enriched = reliable_checkpoint(enrich_fleet(rows))
     n = enriched.count()
     out = output_path.rstrip("/")
     count = enriched.agg(F.count("*").alias("n"))

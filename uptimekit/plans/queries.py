@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptimekit.operators import audits, fleet, intervals
+from uptimekit.session import reliable_checkpoint
 from uptimekit.sources import tables, trace_text
 
 
@@ -513,7 +514,7 @@ def profile_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     from uptimekit.sources import profile_csv
 
     path = _fresh(spark, "profile-roundtrip")
-    profile = events_profile(spark, folder).checkpoint()
+    profile = reliable_checkpoint(events_profile(spark, folder))
     profile_csv.write_profile(profile, path)
     back = profile_csv.read_profile_files(spark, path)
     _verify_same(profile, back, "profile CSV round trip")
@@ -524,7 +525,7 @@ def totals_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     from uptimekit.sources import profile_csv
 
     path = _fresh(spark, "totals-roundtrip")
-    totals = total_uptime(spark, folder).checkpoint()
+    totals = reliable_checkpoint(total_uptime(spark, folder))
     profile_csv.write_totals(totals, path)
     back = profile_csv.read_totals(spark, path)
     _verify_same(totals, back, "totals TSV round trip")

@@ -464,6 +464,13 @@ SELECT file_name, line_no, line, kind AS reason
 FROM ({PROFILE_KINDS}) k WHERE kind NOT IN ('blank', 'header', 'data')
 """
 
+FLEET_STATISTICS_JOB = f"""
+SELECT node_id, avg_hours_per_day, active_span_days, start_epoch, end_epoch,
+       avg_hours_per_day / 24 * 100 AS utilization_pct, lifespan_quartile,
+       (start_epoch - min(start_epoch) OVER ()) / 86400 AS start_day_offset
+FROM ({_labelled(READ_PROFILE_CSV)}) l
+"""
+
 WRITE_PROFILE_CSV = f"""
 SELECT node_id || ',' || printf('%.4f', avg_hours_per_day) || ',' ||
        printf('%.2f', active_span_days) || ',' || start_epoch || ',' || end_epoch AS line
@@ -544,6 +551,7 @@ BY_QUERY: dict[str, str] = {
     "stream_activity_profile": ACTIVITY_PROFILE,
     "stream_qualifying_machines": QUALIFYING_MACHINES,
     "stream_parse_trace_lines": PARSE_TRACE,
+    "fleet_statistics_job": FLEET_STATISTICS_JOB,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "machine_row_share": MACHINE_ROW_SHARE,
 }

@@ -22,6 +22,7 @@ from uptimekit.functions.parsing import (
     parse_seconds,
     trace_tokens,
 )
+from uptimekit.session import reliable_checkpoint
 
 REASON_COMMENT = "comment"
 REASON_BLANK = "blank"
@@ -68,7 +69,8 @@ def read_trace_files(
     )
     blocks = blocks.withColumn(
         "lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))
-    ).checkpoint()
+    )
+    blocks = reliable_checkpoint(blocks)
     if blocks.count() <= MAX_BROADCAST_SPLITS:
         blocks = F.broadcast(blocks)
     return raw.join(blocks, ["file_name", "block_start"]).select(
@@ -149,7 +151,7 @@ def _strict_failure(file_name: Column, line_no: Column, line: Column, reason: Co
             F.lit(":"),
             F.coalesce(line_no.cast("string"), F.lit("?")),
             F.lit(": "),
-            F.substring(line, 1, 200),
+            line,
         )
     )
 

@@ -101,33 +101,42 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
     Sections: 'score' (node_id, cluster, x = pc1, y = pc2), 'arrow' (feature,
     x/y = arrow end, value = scale) and 'variance' (component, value =
     eigenvalue, ratio = its share, y = cumulative share). Empty under five
-    complete feature rows.
+    complete feature rows. The z-scores are computed once and checkpointed;
+    PCA and k-means are each fitted once.
     """
     from uptimekit.plans import queries as q
+    from uptimekit.session import reliable_checkpoint
 
     spark = profile.sparkSession
-    variance = q.pca_variance_of(profile)
-    if variance.isEmpty():
+    z_cols = [mv.Z_NAMES[f] for f in mv.FEATURES]
+    z = reliable_checkpoint(mv.standardize(mv.feature_rows(profile), mv.FEATURES, mv.Z_NAMES))
+    model = mv.fit_pca(z, z_cols, mv.FEATURES)
+    clusters = mv.kmeans(z, z_cols) if model is not None else None
+    if model is None or clusters is None:
         return spark.createDataFrame([], PCA_REPORT_SCHEMA)
-    scores = q.pca_scores_of(profile)
-    clusters = q.kmeans_clusters_of(profile)
-    score_rows = scores.join(clusters, "node_id").select(
+    scores = mv.pca_scores(z, model, z_cols)
+    score_rows = scores.join(clusters.select("node_id", "cluster"), "node_id").select(
         F.lit("score").alias("section"), "node_id", "cluster", _null("string").alias("feature"),
         _null("int").alias("component"), F.col("pc1").alias("x"), F.col("pc2").alias("y"),
         _null("double").alias("value"), _null("double").alias("ratio"),
     )
-    arrows = q.biplot_data_of(profile).select(
+    scale = scores.agg((0.8 * F.max(F.greatest(F.abs("pc1"), F.abs("pc2"))))).scalar()
+    arrow_data = [
+        (f, float(model.components[0, j]), float(model.components[1, j]))
+        for j, f in enumerate(model.features)
+    ]
+    arrows = spark.createDataFrame(arrow_data, "feature string, l1 double, l2 double").select(
         F.lit("arrow").alias("section"), _null("bigint").alias("node_id"), _null("int").alias("cluster"),
-        "feature", _null("int").alias("component"), F.col("arrow_x").alias("x"),
-        F.col("arrow_y").alias("y"), F.col("scale").alias("value"), _null("double").alias("ratio"),
+        "feature", _null("int").alias("component"), (F.col("l1") * scale).alias("x"),
+        (F.col("l2") * scale).alias("y"), scale.alias("value"), _null("double").alias("ratio"),
     )
-    var_rows = variance.select(
+    variance = spark.createDataFrame(model.variance_rows(2), q.PCA_VARIANCE_SCHEMA).select(
         F.lit("variance").alias("section"), _null("bigint").alias("node_id"), _null("int").alias("cluster"),
         _null("string").alias("feature"), "component", _null("double").alias("x"),
         F.col("cumulative_ratio").alias("y"), F.col("eigenvalue").alias("value"),
         F.col("variance_ratio").alias("ratio"),
     )
-    return score_rows.unionByName(arrows).unionByName(var_rows)
+    return score_rows.unionByName(arrows).unionByName(variance)
 
 
 def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:

@@ -82,3 +82,26 @@ def test_trace_parsing_stream_restart(spark, sf0001, tmp_path):
     assert _sorted(trace_stream.parsed_events(spark, out)) == _sorted(trace_text.parse_trace(lines))
     assert _sorted(trace_stream.quarantined_lines(spark, out)) == _sorted(
         trace_text.quarantine_trace_lines(lines))
+
+
+def test_stream_commands(spark, sf0001, tmp_path):
+    from uptimekit.plans import cli
+
+    src = tmp_path / "events"
+    src.mkdir()
+    _split_by_arrival(f"{sf0001}/trace_events.parquet", str(src), 2, "received_at")
+    table, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    args = ["stream-uptime", "--input", str(src), "--output", table, "--checkpoint", ckpt,
+            "--max-files-per-trigger", "1"]
+    assert cli.main(args) == 0
+    batch = intervals.active_intervals(spark.read.parquet(f"{sf0001}/trace_events.parquet"))
+    assert _sorted(uptime_stream.maintained_profile(spark, table)) == _sorted(
+        intervals.activity_profile(batch))
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    _split_by_arrival(f"{sf0001}/trace_lines.parquet", str(lines), 2, "line_id")
+    out = str(tmp_path / "parsed")
+    assert cli.main(["stream-trace", "--input", str(lines), "--output", out, "--checkpoint",
+                     str(tmp_path / "ckpt2")]) == 0
+    assert trace_stream.parsed_events(spark, out).count() == trace_text.parse_trace(
+        spark.read.parquet(f"{sf0001}/trace_lines.parquet")).count()

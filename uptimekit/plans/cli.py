@@ -6,6 +6,12 @@ Examples (with spark-submit, or plain ``python -m`` for a local session)::
     python -m uptimekit.plans.cli total-uptime --input lines.parquet --output out/totals --num-files 10
     python -m uptimekit.plans.cli qualifying --input traces/ --input-format text --output out/result
     python -m uptimekit.plans.cli fleet-statistics --input profiles/ --input-format text --output out/stats
+    python -m uptimekit.plans.cli stream-uptime --input events/ --output out/state --checkpoint ckpt/state --trigger "1 minute"
+    python -m uptimekit.plans.cli stream-trace --input lines/ --output out/parsed --checkpoint ckpt/parsed
+
+The streaming commands keep running with ``--trigger``; without it they
+process every file present and stop. Restarting with the same checkpoint
+resumes where the last run stopped.
 
 On a cluster pass ``--conf spark.checkpoint.dir=<shared folder>`` (or set it
 in the cluster's defaults); the statistics job checkpoints there.
@@ -23,7 +29,11 @@ from uptimekit.session import build_session
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="uptimekit", description=__doc__.splitlines()[0])
     parser.add_argument(
-        "job", choices=["activity-profile", "total-uptime", "qualifying", "fleet-statistics"]
+        "job",
+        choices=[
+            "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
+            "stream-uptime", "stream-trace",
+        ],
     )
     parser.add_argument("--input", required=True, help="input lines table or text files")
     parser.add_argument("--output", required=True, help="output folder (replaced)")
@@ -33,12 +43,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--num-files", type=int, default=None, help="number of output files")
     parser.add_argument("--min-days", type=float, default=300.0)
     parser.add_argument("--min-hours", type=float, default=1.0)
+    parser.add_argument("--checkpoint", default=None, help="streaming checkpoint folder")
+    parser.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '1 minute'")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
     parser.add_argument("--master", default=None)
     parser.add_argument("--conf", action="append", default=[], help="key=value Spark setting")
     args = parser.parse_args(argv)
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(app_name=f"uptimekit-{args.job}", master=args.master, conf=conf)
+    if args.job.startswith("stream-"):
+        return _stream(spark, args)
     if args.job == "activity-profile":
         out = jobs.activity_profile_job(
             spark, args.input, args.output, args.input_format, args.num_files
@@ -56,5 +71,34 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream(spark, args) -> int:
+    from uptimekit.streaming import trace_stream, uptime_stream
+
+    if not args.checkpoint:
+        raise SystemExit("--checkpoint is required for streaming commands")
+    available_now = args.trigger is None
+    if args.job == "stream-uptime":
+        events = uptime_stream.event_stream(
+            spark, args.input, max_files_per_trigger=args.max_files_per_trigger
+        )
+        query = uptime_stream.start_machine_state(
+            events, args.output, args.checkpoint, available_now, args.trigger
+        )
+        query.awaitTermination()
+        n = uptime_stream.maintained_profile(spark, args.output).count()
+        print(f"stream-uptime: {n} machine profiles maintained in {args.output}")
+    else:
+        lines = trace_stream.line_stream(
+            spark, args.input, max_files_per_trigger=args.max_files_per_trigger
+        )
+        query = trace_stream.start_trace_parsing(
+            lines, args.output, args.checkpoint, available_now, args.trigger
+        )
+        query.awaitTermination()
+        n = trace_stream.parsed_events(spark, args.output).count()
+        print(f"stream-trace: {n} parsed events in {args.output}")
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,10 +1,12 @@
 """The library's named queries: each takes ``(spark, folder)`` and returns a DataFrame.
 
 ``folder`` holds the fleet tables (``trace_events``, ``trace_lines``,
-``profile_lines``, each a Parquet file named after the table). Each query
-composes the operators of :mod:`uptimekit.operators` and
-:mod:`uptimekit.sources`; nothing is collected unless a query needs a model
-parameter (a t quantile, an eigen decomposition, k-means centres).
+``profile_lines``, each a Parquet file or folder named after the table).
+Each query composes the operators of :mod:`uptimekit.operators` and
+:mod:`uptimekit.sources`. Nothing is collected unless a query needs a model
+parameter (a t quantile, an eigen decomposition, k-means centres). Queries
+that write use a fresh folder under the session's checkpoint root and return
+what they wrote.
 """
 
 from __future__ import annotations
@@ -12,9 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import audits, fleet, intervals
-from uptimekit.session import reliable_checkpoint
-from uptimekit.sources import tables, trace_text
+from uptimekit.operators import audits, fleet, intervals, quantiles
+from uptimekit.operators import distribution as dist
+from uptimekit.operators import multivariate as mv
+from uptimekit.operators import regression as reg
+from uptimekit.plans import jobs, reports
+from uptimekit.session import reliable_checkpoint, scratch_location
+from uptimekit.sources import profile_csv, tables, trace_text
+from uptimekit.sources.tables import PROFILE_LINES, TRACE_EVENTS, TRACE_LINES, table_path
+from uptimekit.streaming import trace_stream, uptime_stream
 
 
 # ---------------------------------------------------------------- inputs
@@ -170,102 +178,77 @@ def profile_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def median_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.quantiles import median_of
-
-    return median_of(events_utilization(spark, folder), "utilization_pct", "median_pct")
+    return quantiles.median_of(events_utilization(spark, folder), "utilization_pct", "median_pct")
 
 
 # ------------------------------------------------------------ distributions
 
+SPAN = "active_span_days"
+UTILIZATION = "utilization_pct"
+DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
+QUARTILES = [0.25, 0.5, 0.75]
 
-def _utilization_values(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import long_values
 
-    return long_values(events_utilization(spark, folder), ["utilization_pct"])
+def _utilization_values(spark: SparkSession, folder: str) -> DataFrame:
+    return dist.long_values(events_utilization(spark, folder), [UTILIZATION])
 
 
 def _joint_values(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import long_values
-
-    return long_values(events_utilization(spark, folder), ["active_span_days", "utilization_pct"])
+    return dist.long_values(events_utilization(spark, folder), [SPAN, UTILIZATION])
 
 
 def utilization_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import histogram
-
-    return histogram(_utilization_values(spark, folder)).drop("variable")
+    return dist.histogram(_utilization_values(spark, folder)).drop("variable")
 
 
 def utilization_kde(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import HISTOGRAM_BINS, kde
-
-    return kde(_utilization_values(spark, folder), overlay_bins=HISTOGRAM_BINS).drop("variable")
+    values = _utilization_values(spark, folder)
+    return dist.kde(values, overlay_bins=dist.HISTOGRAM_BINS).drop("variable")
 
 
 def utilization_ecdf(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import ecdf
-
-    return ecdf(_utilization_values(spark, folder)).select(
-        F.col("value").alias("utilization_pct"), "n_le", "ecdf"
+    return dist.ecdf(_utilization_values(spark, folder)).select(
+        F.col("value").alias(UTILIZATION), "n_le", "ecdf"
     )
 
 
 def marginals(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import auto_histogram
-
-    return auto_histogram(_joint_values(spark, folder))
+    return dist.auto_histogram(_joint_values(spark, folder))
 
 
 def marginal_densities(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import kde
-
-    return kde(_joint_values(spark, folder))
+    return dist.kde(_joint_values(spark, folder))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import box_stats as stats
-
-    return stats(enriched_profile(spark, folder), "lifespan_quartile", "utilization_pct")
+    return dist.box_stats(enriched_profile(spark, folder), "lifespan_quartile", UTILIZATION)
 
 
 def box_points(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.distribution import box_points as points
-
-    return points(enriched_profile(spark, folder), "lifespan_quartile", "utilization_pct")
+    return dist.box_points(enriched_profile(spark, folder), "lifespan_quartile", UTILIZATION)
 
 
 # ---------------------------------------------------- approximate quantiles
 
-DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
-QUARTILES = [0.25, 0.5, 0.75]
-
 
 def approx_median_utilization(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.quantiles import approx_percentiles
-
-    table = approx_percentiles(events_utilization(spark, folder), "utilization_pct", [0.5])
+    table = quantiles.approx_percentiles(events_utilization(spark, folder), UTILIZATION, [0.5])
     return table.select(F.col("q")[0].alias("median_pct"))
 
 
 def approx_lifespan_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.quantiles import approx_percentiles, percentile_rows
-
-    table = approx_percentiles(events_profile(spark, folder), "active_span_days", QUARTILES)
-    return percentile_rows(table, QUARTILES, "edge")
+    table = quantiles.approx_percentiles(events_profile(spark, folder), SPAN, QUARTILES)
+    return quantiles.percentile_rows(table, QUARTILES, "edge")
 
 
 def approx_utilization_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.quantiles import approx_percentiles, percentile_rows
-
-    table = approx_percentiles(events_utilization(spark, folder), "utilization_pct", DECILES)
-    return percentile_rows(table, DECILES, "value")
+    table = quantiles.approx_percentiles(events_utilization(spark, folder), UTILIZATION, DECILES)
+    return quantiles.percentile_rows(table, DECILES, "value")
 
 
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.quantiles import approx_percentiles
-
-    table = approx_percentiles(
-        enriched_profile(spark, folder), "utilization_pct", QUARTILES, ["lifespan_quartile"]
+    table = quantiles.approx_percentiles(
+        enriched_profile(spark, folder), UTILIZATION, QUARTILES, ["lifespan_quartile"]
     )
     return table.select(
         "lifespan_quartile",
@@ -278,211 +261,85 @@ def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- regression
 
-SPAN = "active_span_days"
-UTILIZATION = "utilization_pct"
-
 
 def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.regression import linear_fit as fit
-
-    return fit(events_utilization(spark, folder), SPAN, UTILIZATION)
+    return reg.linear_fit(events_utilization(spark, folder), SPAN, UTILIZATION)
 
 
 def fit_band_analytic(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.regression import fit_band_analytic as band
-
-    return band(events_utilization(spark, folder), SPAN, UTILIZATION)
+    return reg.fit_band_analytic(events_utilization(spark, folder), SPAN, UTILIZATION)
 
 
 def fit_band_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.operators.regression import fit_band_bootstrap as band
-
-    return band(events_utilization(spark, folder), SPAN, UTILIZATION)
+    return reg.fit_band_bootstrap(events_utilization(spark, folder), SPAN, UTILIZATION)
 
 
 # ------------------------------------------------------------- multivariate
 
-PCA_VARIANCE_SCHEMA = "component int, eigenvalue double, variance_ratio double, cumulative_ratio double"
-PCA_LOADINGS_SCHEMA = "component int, feature string, loading double"
-PCA_SCORES_SCHEMA = "node_id bigint, pc1 double, pc2 double"
-CLUSTERS_SCHEMA = "node_id bigint, cluster int"
-CLUSTER_SUMMARY_SCHEMA = (
-    "cluster int, n bigint, z_span double, z_util double, z_start double, span_days double, "
-    "utilization_pct double, start_day_offset double"
-)
-BIPLOT_SCHEMA = (
-    "feature string, loading1 double, loading2 double, scale double, arrow_x double, arrow_y double"
-)
-
-
-def _features_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    return mv.feature_rows(profile)
-
-
-def _standardized_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    return mv.standardize(_features_of(profile), mv.FEATURES, mv.Z_NAMES)
-
-
-def _z_columns() -> list[str]:
-    from uptimekit.operators import multivariate as mv
-
-    return [mv.Z_NAMES[f] for f in mv.FEATURES]
-
 
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _features_of(events_profile(spark, folder))
+    return mv.feature_rows(events_profile(spark, folder))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
-    return _standardized_of(events_profile(spark, folder)).select("node_id", *_z_columns())
-
-
-def _pca_of(profile: DataFrame):
-    from uptimekit.operators import multivariate as mv
-
-    z = _standardized_of(profile)
-    return z, mv.fit_pca(z, _z_columns(), mv.FEATURES)
-
-
-def pca_variance_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    spark = profile.sparkSession
-    _, model = _pca_of(profile)
-    if model is None:
-        return mv.empty(spark, PCA_VARIANCE_SCHEMA)
-    return spark.createDataFrame(model.variance_rows(2), PCA_VARIANCE_SCHEMA)
-
-
-def pca_loadings_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    spark = profile.sparkSession
-    _, model = _pca_of(profile)
-    if model is None:
-        return mv.empty(spark, PCA_LOADINGS_SCHEMA)
-    return spark.createDataFrame(model.loading_rows(2), PCA_LOADINGS_SCHEMA)
-
-
-def pca_scores_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    z, model = _pca_of(profile)
-    if model is None:
-        return mv.empty(profile.sparkSession, PCA_SCORES_SCHEMA)
-    return mv.pca_scores(z, model, _z_columns())
-
-
-def clusters_of(profile: DataFrame) -> DataFrame | None:
-    from uptimekit.operators import multivariate as mv
-
-    return mv.kmeans(_standardized_of(profile), _z_columns())
-
-
-def kmeans_clusters_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    result = clusters_of(profile)
-    if result is None:
-        return mv.empty(profile.sparkSession, CLUSTERS_SCHEMA)
-    return result.select("node_id", "cluster")
-
-
-def cluster_summary_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    result = clusters_of(profile)
-    if result is None:
-        return mv.empty(profile.sparkSession, CLUSTER_SUMMARY_SCHEMA)
-    return result.groupBy("cluster").agg(
-        F.count("*").alias("n"),
-        F.avg("z_span").alias("z_span"),
-        F.avg("z_util").alias("z_util"),
-        F.avg("z_start").alias("z_start"),
-        F.avg("active_span_days").alias("span_days"),
-        F.avg("utilization_pct").alias("utilization_pct"),
-        F.avg("start_day_offset").alias("start_day_offset"),
-    )
-
-
-def biplot_data_of(profile: DataFrame) -> DataFrame:
-    from uptimekit.operators import multivariate as mv
-
-    spark = profile.sparkSession
-    z, model = _pca_of(profile)
-    if model is None:
-        return mv.empty(spark, BIPLOT_SCHEMA)
-    scores = mv.pca_scores(z, model, _z_columns())
-    scale = scores.agg(
-        (0.8 * F.max(F.greatest(F.abs("pc1"), F.abs("pc2")))).alias("scale")
-    ).scalar()
-    rows = [
-        (f, float(model.components[0, j]), float(model.components[1, j]))
-        for j, f in enumerate(model.features)
-    ]
-    arrows = spark.createDataFrame(rows, "feature string, loading1 double, loading2 double")
-    return arrows.select(
-        "feature",
-        "loading1",
-        "loading2",
-        scale.alias("scale"),
-        (F.col("loading1") * scale).alias("arrow_x"),
-        (F.col("loading2") * scale).alias("arrow_y"),
+    return mv.standardized_features(events_profile(spark, folder)).select(
+        "node_id", *mv.Z_COLUMNS
     )
 
 
 def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
-    return pca_variance_of(events_profile(spark, folder))
+    _, model = mv.pca_of(events_profile(spark, folder))
+    return mv.variance_frame(spark, model)
 
 
 def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
-    return pca_loadings_of(events_profile(spark, folder))
+    _, model = mv.pca_of(events_profile(spark, folder))
+    return mv.loadings_frame(spark, model)
 
 
 def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return pca_scores_of(events_profile(spark, folder))
+    z, model = mv.pca_of(events_profile(spark, folder))
+    if model is None:
+        return mv.empty(spark, mv.SCORES_SCHEMA)
+    return mv.pca_scores(z, model, mv.Z_COLUMNS)
+
+
+def _clustered(spark: SparkSession, folder: str) -> DataFrame | None:
+    return mv.kmeans(mv.standardized_features(events_profile(spark, folder)), mv.Z_COLUMNS)
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return kmeans_clusters_of(events_profile(spark, folder))
+    clustered = _clustered(spark, folder)
+    if clustered is None:
+        return mv.empty(spark, mv.CLUSTERS_SCHEMA)
+    return clustered.select("node_id", "cluster")
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return cluster_summary_of(events_profile(spark, folder))
+    clustered = _clustered(spark, folder)
+    if clustered is None:
+        return mv.empty(spark, mv.CLUSTER_SUMMARY_SCHEMA)
+    return mv.cluster_summary(clustered)
 
 
 def biplot_data(spark: SparkSession, folder: str) -> DataFrame:
-    return biplot_data_of(events_profile(spark, folder))
+    z, model = mv.pca_of(events_profile(spark, folder))
+    if model is None:
+        return mv.empty(spark, mv.BIPLOT_SCHEMA)
+    return mv.biplot_frame(mv.pca_scores(z, model, mv.Z_COLUMNS), model)
 
 
 # -------------------------------------------------------- sinks and jobs
-#
-# Queries that write take a fresh folder under the session's checkpoint
-# root (the cluster's shared scratch space) and return what was written.
-
-
-def _fresh(spark: SparkSession, name: str) -> str:
-    from uptimekit.session import scratch_location
-
-    return scratch_location(spark, name)
 
 
 def write_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv
-
-    path = _fresh(spark, "profile-csv")
+    path = scratch_location(spark, "profile-csv")
     profile_csv.write_profile(events_profile(spark, folder), path)
     return profile_csv.written_data_lines(spark, path).select("line")
 
 
 def write_totals_tsv(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv
-
-    path = _fresh(spark, "totals-tsv")
+    path = scratch_location(spark, "totals-tsv")
     profile_csv.write_totals(total_uptime(spark, folder), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
@@ -491,9 +348,7 @@ PROFILE_FILES = 10
 
 
 def write_profile_by_machine(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv
-
-    path = _fresh(spark, "profile-by-machine")
+    path = scratch_location(spark, "profile-by-machine")
     profile_csv.write_profile(events_profile(spark, folder), path, num_files=PROFILE_FILES)
     lines = profile_csv.written_data_lines(spark, path)
     return lines.select(
@@ -511,9 +366,7 @@ def _verify_same(written: DataFrame, read: DataFrame, what: str) -> None:
 
 
 def profile_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv
-
-    path = _fresh(spark, "profile-roundtrip")
+    path = scratch_location(spark, "profile-roundtrip")
     profile = reliable_checkpoint(events_profile(spark, folder))
     profile_csv.write_profile(profile, path)
     back = profile_csv.read_profile_files(spark, path)
@@ -522,9 +375,7 @@ def profile_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv
-
-    path = _fresh(spark, "totals-roundtrip")
+    path = scratch_location(spark, "totals-roundtrip")
     totals = reliable_checkpoint(total_uptime(spark, folder))
     profile_csv.write_totals(totals, path)
     back = profile_csv.read_totals(spark, path)
@@ -533,50 +384,34 @@ def totals_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import jobs
-    from uptimekit.sources.tables import TRACE_LINES, table_path
-
     return jobs.activity_profile_job(
-        spark, table_path(folder, TRACE_LINES), _fresh(spark, "activity-profile-job")
+        spark, table_path(folder, TRACE_LINES), scratch_location(spark, "activity-profile-job")
     )
 
 
 def qualifying_machines_job(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import jobs
-    from uptimekit.sources.tables import TRACE_LINES, table_path
-
     return jobs.qualifying_machines_job(
-        spark, table_path(folder, TRACE_LINES), _fresh(spark, "qualifying-machines-job")
+        spark, table_path(folder, TRACE_LINES), scratch_location(spark, "qualifying-job")
     )
 
 
 def total_uptime_job(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import jobs
-    from uptimekit.sources.tables import TRACE_LINES, table_path
-
     return jobs.total_uptime_job(
-        spark, table_path(folder, TRACE_LINES), _fresh(spark, "total-uptime-job")
+        spark, table_path(folder, TRACE_LINES), scratch_location(spark, "total-uptime-job")
     )
 
 
 def fleet_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import jobs
-    from uptimekit.sources.tables import PROFILE_LINES, table_path
-
     return jobs.fleet_statistics_job(
-        spark, table_path(folder, PROFILE_LINES), _fresh(spark, "fleet-statistics-job")
+        spark, table_path(folder, PROFILE_LINES), scratch_location(spark, "fleet-statistics-job")
     )
 
 
 def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv, tables
-
     return profile_csv.read_profile_csv(tables.profile_lines(spark, folder))
 
 
 def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources import profile_csv, tables
-
     return profile_csv.quarantine_profile_lines(tables.profile_lines(spark, folder))
 
 
@@ -584,26 +419,18 @@ def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utilization_distribution_report(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import reports
-
     return reports.utilization_distribution_report(events_utilization(spark, folder))
 
 
 def lifespan_boxplot_report(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import reports
-
     return reports.lifespan_boxplot_report(enriched_profile(spark, folder))
 
 
 def joint_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import reports
-
     return reports.joint_analysis_report(events_utilization(spark, folder))
 
 
 def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.plans import reports
-
     return reports.pca_cluster_report(events_profile(spark, folder))
 
 
@@ -615,10 +442,7 @@ def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_machine_state(spark: SparkSession, folder: str) -> str:
-    from uptimekit.sources.tables import TRACE_EVENTS
-    from uptimekit.streaming import uptime_stream
-
-    base = _fresh(spark, "uptime-stream")
+    base = scratch_location(spark, "uptime-stream")
     events = uptime_stream.event_stream(spark, folder, f"{TRACE_EVENTS}.parquet")
     query = uptime_stream.start_machine_state(events, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
@@ -626,28 +450,19 @@ def _run_machine_state(spark: SparkSession, folder: str) -> str:
 
 
 def stream_total_uptime(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.streaming import uptime_stream
-
     return uptime_stream.maintained_totals(spark, _run_machine_state(spark, folder))
 
 
 def stream_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.streaming import uptime_stream
-
     return uptime_stream.maintained_profile(spark, _run_machine_state(spark, folder))
 
 
 def stream_qualifying_machines(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.streaming import uptime_stream
-
     return uptime_stream.maintained_qualifying(spark, _run_machine_state(spark, folder))
 
 
 def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
-    from uptimekit.sources.tables import TRACE_LINES
-    from uptimekit.streaming import trace_stream
-
-    base = _fresh(spark, "trace-stream")
+    base = scratch_location(spark, "trace-stream")
     lines = trace_stream.line_stream(spark, folder, f"{TRACE_LINES}.parquet")
     query = trace_stream.start_trace_parsing(lines, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()

@@ -15,6 +15,7 @@ from uptimekit.operators import fleet
 from uptimekit.operators import multivariate as mv
 from uptimekit.operators import regression as reg
 from uptimekit.operators.quantiles import median_of
+from uptimekit.session import reliable_checkpoint
 
 SPAN = "active_span_days"
 UTILIZATION = "utilization_pct"
@@ -104,9 +105,6 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
     complete feature rows. The z-scores are computed once and checkpointed;
     PCA and k-means are each fitted once.
     """
-    from uptimekit.plans import queries as q
-    from uptimekit.session import reliable_checkpoint
-
     spark = profile.sparkSession
     z_cols = [mv.Z_NAMES[f] for f in mv.FEATURES]
     z = reliable_checkpoint(mv.standardize(mv.feature_rows(profile), mv.FEATURES, mv.Z_NAMES))
@@ -130,7 +128,7 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
         "feature", _null("int").alias("component"), (F.col("l1") * scale).alias("x"),
         (F.col("l2") * scale).alias("y"), scale.alias("value"), _null("double").alias("ratio"),
     )
-    variance = spark.createDataFrame(model.variance_rows(2), q.PCA_VARIANCE_SCHEMA).select(
+    variance = mv.variance_frame(spark, model).select(
         F.lit("variance").alias("section"), _null("bigint").alias("node_id"), _null("int").alias("cluster"),
         _null("string").alias("feature"), "component", _null("double").alias("x"),
         F.col("cumulative_ratio").alias("y"), F.col("eigenvalue").alias("value"),
@@ -141,8 +139,6 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
 
 def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     """The statistics job's side outputs, each computed from the same enriched rows."""
-    from uptimekit.plans import queries as q
-
     values = dist.long_values(enriched, [UTILIZATION])
     tables = {
         "top_utilization": fleet.top_machines(enriched, UTILIZATION, [UTILIZATION, SPAN]),
@@ -159,8 +155,8 @@ def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     model = mv.fit_pca(z, z_cols, mv.FEATURES)
     if model is not None:
         spark = enriched.sparkSession
-        tables["pca_variance"] = spark.createDataFrame(model.variance_rows(2), q.PCA_VARIANCE_SCHEMA)
-        tables["pca_loadings"] = spark.createDataFrame(model.loading_rows(2), q.PCA_LOADINGS_SCHEMA)
+        tables["pca_variance"] = mv.variance_frame(spark, model)
+        tables["pca_loadings"] = mv.loadings_frame(spark, model)
         clusters = mv.kmeans(z, z_cols)
         if clusters is not None:
             tables["cluster_labels"] = clusters.select("node_id", "cluster")

@@ -44,38 +44,47 @@ def events_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Active (type exactly '1') intervals of the events, times truncated to whole seconds."""
     return events_intervals(spark, folder)
 
 
 def total_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed sum of active interval lengths per machine; reversed intervals subtract."""
     return intervals.total_uptime(events_intervals(spark, folder))
 
 
 def clamped_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of positive active interval lengths per machine; reversed intervals add nothing."""
     return intervals.clamped_uptime(events_intervals(spark, folder))
 
 
 def observation_window(spark: SparkSession, folder: str) -> DataFrame:
+    """First active start, last active end and the span between them, per machine."""
     return intervals.observation_window(events_intervals(spark, folder))
 
 
 def activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average active hours per day over the span, span in days, first start and last end."""
     return events_profile(spark, folder)
 
 
 def qualifying_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of machines active at least 300 days averaging at least one hour a day."""
     return intervals.qualifying_machines(events_intervals(spark, folder))
 
 
 def threshold_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many profiled machines pass the span test, the hours test, and both."""
     return intervals.threshold_funnel(events_intervals(spark, folder))
 
 
 def overcounted_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiled machines whose summed active time exceeds their observed span."""
     return intervals.overcounted_machines(events_intervals(spark, folder))
 
 
 def uptime_sign_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines with reversed intervals: signed and clamped totals and the seconds between them."""
     return intervals.uptime_sign_audit(events_intervals(spark, folder))
 
 
@@ -83,18 +92,22 @@ def uptime_sign_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per raw event-type value, and whether that value counts as active."""
     return audits.event_type_audit(tables.trace_events(spark, folder))
 
 
 def source_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector file: rows, active rows, incomplete, reversed and unknown-type rows."""
     return audits.source_file_quality(tables.trace_events(spark, folder))
 
 
 def repeated_event_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Events delivered more than once, with their distinct arrivals and first and last arrival."""
     return audits.repeated_event_ids(tables.trace_events(spark, folder))
 
 
 def approx_machine_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct machines in the structured events (HyperLogLog)."""
     return audits.approx_machine_count(tables.trace_events(spark, folder))
 
 
@@ -102,26 +115,32 @@ def approx_machine_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored trace line with its file and line number, text unchanged."""
     return trace_text.read_trace_lines(tables.trace_lines(spark, folder))
 
 
 def parse_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient parse of the trace text: one typed event per well-formed line."""
     return trace_text.parse_trace(tables.trace_lines(spark, folder))
 
 
 def parse_trace_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict parse of the trace text: a malformed active line fails the query."""
     return trace_text.parse_trace_strict(tables.trace_lines(spark, folder))
 
 
 def quarantine_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace lines the lenient parse skips, each with the first reason that applies."""
     return trace_text.quarantine_trace_lines(tables.trace_lines(spark, folder))
 
 
 def validate_trace_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace file, line counts by parse outcome and whether a strict parse accepts it."""
     return trace_text.validate_trace_files(tables.trace_lines(spark, folder))
 
 
 def text_total_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed total active seconds per machine from the leniently parsed trace text."""
     parsed = trace_text.parse_trace(tables.trace_lines(spark, folder))
     return intervals.total_uptime(intervals.text_active_intervals(parsed))
 
@@ -130,42 +149,50 @@ def text_total_uptime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity profile plus utilization as a percentage of the 24-hour day."""
     return events_utilization(spark, folder)
 
 
 def with_start_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's first start as days after the earliest start in the fleet."""
     return fleet.with_start_offset(events_profile(spark, folder)).select(
         "node_id", "start_epoch", "start_day_offset"
     )
 
 
 def lifespan_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's lifespan group, cut at the quartiles of the span in days."""
     return fleet.with_lifespan_quartile(events_profile(spark, folder)).select(
         "node_id", "active_span_days", "lifespan_quartile", "quartile_no"
     )
 
 
 def enriched_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity profile with utilization and lifespan group, as the statistics read it."""
     return fleet.enriched_profile(events_profile(spark, folder))
 
 
 def fleet_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of profiled machines (0 for an empty fleet)."""
     return fleet.fleet_count(events_profile(spark, folder))
 
 
 def top_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """The five machines with the highest utilization, ties by machine id."""
     return fleet.top_machines(
         events_utilization(spark, folder), "utilization_pct", ["utilization_pct", "active_span_days"]
     )
 
 
 def top_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five machines with the highest average daily hours, ties by machine id."""
     return fleet.top_machines(
         events_profile(spark, folder), "avg_hours_per_day", ["avg_hours_per_day", "active_span_days"]
     )
 
 
 def qualifying_top_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Among qualifying machines, the five with the highest average daily hours."""
     return fleet.top_machines(
         qualifying_machines(spark, folder),
         "avg_hours_per_day",
@@ -174,10 +201,12 @@ def qualifying_top_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five profile rows with the smallest machine ids."""
     return fleet.preview(events_profile(spark, folder))
 
 
 def median_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median utilization across the fleet."""
     return quantiles.median_of(events_utilization(spark, folder), "utilization_pct", "median_pct")
 
 
@@ -198,33 +227,40 @@ def _joint_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utilization_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """30-bin equal-width histogram of utilization, empty bins included."""
     return dist.histogram(_utilization_values(spark, folder)).drop("variable")
 
 
 def utilization_kde(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian density of utilization on a 200-point grid, also scaled to the histogram."""
     values = _utilization_values(spark, folder)
     return dist.kde(values, overlay_bins=dist.HISTOGRAM_BINS).drop("variable")
 
 
 def utilization_ecdf(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of machines at or below each distinct utilization value."""
     return dist.ecdf(_utilization_values(spark, folder)).select(
         F.col("value").alias(UTILIZATION), "n_le", "ecdf"
     )
 
 
 def marginals(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms of span and of utilization with automatically chosen bin counts."""
     return dist.auto_histogram(_joint_values(spark, folder))
 
 
 def marginal_densities(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian densities of span and of utilization on 200-point grids."""
     return dist.kde(_joint_values(spark, folder))
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics of utilization within each lifespan group."""
     return dist.box_stats(enriched_profile(spark, folder), "lifespan_quartile", UTILIZATION)
 
 
 def box_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's utilization within its lifespan group, flagged when outside the fences."""
     return dist.box_points(enriched_profile(spark, folder), "lifespan_quartile", UTILIZATION)
 
 
@@ -232,21 +268,25 @@ def box_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_median_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median utilization from a quantile sketch."""
     table = quantiles.approx_percentiles(events_utilization(spark, folder), UTILIZATION, [0.5])
     return table.select(F.col("q")[0].alias("median_pct"))
 
 
 def approx_lifespan_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartile edges of the span in days from a quantile sketch."""
     table = quantiles.approx_percentiles(events_profile(spark, folder), SPAN, QUARTILES)
     return quantiles.percentile_rows(table, QUARTILES, "edge")
 
 
 def approx_utilization_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of utilization from a quantile sketch."""
     table = quantiles.approx_percentiles(events_utilization(spark, folder), UTILIZATION, DECILES)
     return quantiles.percentile_rows(table, DECILES, "value")
 
 
 def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate utilization quartiles within each lifespan group."""
     table = quantiles.approx_percentiles(
         enriched_profile(spark, folder), UTILIZATION, QUARTILES, ["lifespan_quartile"]
     )
@@ -263,14 +303,17 @@ def approx_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of utilization on span, with Pearson's r."""
     return reg.linear_fit(events_utilization(spark, folder), SPAN, UTILIZATION)
 
 
 def fit_band_analytic(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted utilization-on-span line on a grid with its 95% confidence band for the mean."""
     return reg.fit_band_analytic(events_utilization(spark, folder), SPAN, UTILIZATION)
 
 
 def fit_band_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted line with a 95% band from 1,000 Poisson-bootstrap replicates of the machines."""
     return reg.fit_band_bootstrap(events_utilization(spark, folder), SPAN, UTILIZATION)
 
 
@@ -278,26 +321,31 @@ def fit_band_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Span, utilization and start offset per machine, complete rows only."""
     return mv.feature_rows(events_profile(spark, folder))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Z-scores of the three features with the population deviation."""
     return mv.standardized_features(events_profile(spark, folder)).select(
         "node_id", *mv.Z_COLUMNS
     )
 
 
 def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Eigenvalue and variance share of the first two principal components."""
     _, model = mv.pca_of(events_profile(spark, folder))
     return mv.variance_frame(spark, model)
 
 
 def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of the three features in the first two principal components."""
     _, model = mv.pca_of(events_profile(spark, folder))
     return mv.loadings_frame(spark, model)
 
 
 def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's coordinates on the first two principal components."""
     z, model = mv.pca_of(events_profile(spark, folder))
     if model is None:
         return mv.empty(spark, mv.SCORES_SCHEMA)
@@ -309,6 +357,7 @@ def _clustered(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's cluster from the best of ten seeded k-means runs on the z-scores."""
     clustered = _clustered(spark, folder)
     if clustered is None:
         return mv.empty(spark, mv.CLUSTERS_SCHEMA)
@@ -316,6 +365,7 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and centre of each k-means cluster, standardized and in original units."""
     clustered = _clustered(spark, folder)
     if clustered is None:
         return mv.empty(spark, mv.CLUSTER_SUMMARY_SCHEMA)
@@ -323,6 +373,7 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def biplot_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Loading arrows of the features, scaled to the spread of the PCA scores."""
     z, model = mv.pca_of(events_profile(spark, folder))
     if model is None:
         return mv.empty(spark, mv.BIPLOT_SCHEMA)
@@ -333,12 +384,14 @@ def biplot_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the activity profile as headered CSV; returns the written data lines."""
     path = scratch_location(spark, "profile-csv")
     profile_csv.write_profile(events_profile(spark, folder), path)
     return profile_csv.written_data_lines(spark, path).select("line")
 
 
 def write_totals_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes signed totals as headerless TSV; returns the written lines."""
     path = scratch_location(spark, "totals-tsv")
     profile_csv.write_totals(total_uptime(spark, folder), path)
     return spark.read.text(path).select(F.col("value").alias("line"))
@@ -348,6 +401,7 @@ PROFILE_FILES = 10
 
 
 def write_profile_by_machine(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the profile as at most 10 files hashed by machine, each sorted by id."""
     path = scratch_location(spark, "profile-by-machine")
     profile_csv.write_profile(events_profile(spark, folder), path, num_files=PROFILE_FILES)
     lines = profile_csv.written_data_lines(spark, path)
@@ -366,6 +420,7 @@ def _verify_same(written: DataFrame, read: DataFrame, what: str) -> None:
 
 
 def profile_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the profile as CSV, reads it back, and fails if anything changed."""
     path = scratch_location(spark, "profile-roundtrip")
     profile = reliable_checkpoint(events_profile(spark, folder))
     profile_csv.write_profile(profile, path)
@@ -375,6 +430,7 @@ def profile_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the signed totals as TSV, reads them back, and fails if anything changed."""
     path = scratch_location(spark, "totals-roundtrip")
     totals = reliable_checkpoint(total_uptime(spark, folder))
     profile_csv.write_totals(totals, path)
@@ -384,34 +440,40 @@ def totals_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole profile job over the stored trace text; returns the written rows."""
     return jobs.activity_profile_job(
         spark, table_path(folder, TRACE_LINES), scratch_location(spark, "activity-profile-job")
     )
 
 
 def qualifying_machines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole qualifying-machines job over the stored trace text; returns the written rows."""
     return jobs.qualifying_machines_job(
         spark, table_path(folder, TRACE_LINES), scratch_location(spark, "qualifying-job")
     )
 
 
 def total_uptime_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole strict totals job over the stored trace text; fails on a malformed active line."""
     return jobs.total_uptime_job(
         spark, table_path(folder, TRACE_LINES), scratch_location(spark, "total-uptime-job")
     )
 
 
 def fleet_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole statistics job over the delivered profile CSV; returns the enriched rows."""
     return jobs.fleet_statistics_job(
         spark, table_path(folder, PROFILE_LINES), scratch_location(spark, "fleet-statistics-job")
     )
 
 
 def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered profile CSV lines loaded with the fixed profile schema."""
     return profile_csv.read_profile_csv(tables.profile_lines(spark, folder))
 
 
 def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered profile CSV lines the loader rejects, with the reason."""
     return profile_csv.quarantine_profile_lines(tables.profile_lines(spark, folder))
 
 
@@ -419,18 +481,22 @@ def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utilization_distribution_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram, density, ECDF and median of utilization, stacked as one table."""
     return reports.utilization_distribution_report(events_utilization(spark, folder))
 
 
 def lifespan_boxplot_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every machine's point with its outlier flag, beside its group's box statistics."""
     return reports.lifespan_boxplot_report(enriched_profile(spark, folder))
 
 
 def joint_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit line with band plus marginal histograms and densities of span and utilization."""
     return reports.joint_analysis_report(events_utilization(spark, folder))
 
 
 def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
+    """PCA scores with clusters, loading arrows and variance shares, as one table."""
     return reports.pca_cluster_report(events_profile(spark, folder))
 
 
@@ -450,18 +516,22 @@ def _run_machine_state(spark: SparkSession, folder: str) -> str:
 
 
 def stream_total_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed totals maintained by a streaming run over the structured events."""
     return uptime_stream.maintained_totals(spark, _run_machine_state(spark, folder))
 
 
 def stream_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity profiles maintained by a streaming run over the structured events."""
     return uptime_stream.maintained_profile(spark, _run_machine_state(spark, folder))
 
 
 def stream_qualifying_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """The qualifying set maintained by a streaming run over the structured events."""
     return uptime_stream.maintained_qualifying(spark, _run_machine_state(spark, folder))
 
 
 def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace text parsed by a streaming run, skipped lines quarantined."""
     base = scratch_location(spark, "trace-stream")
     lines = trace_stream.line_stream(spark, folder, f"{TRACE_LINES}.parquet")
     query = trace_stream.start_trace_parsing(lines, f"{base}/out", f"{base}/checkpoint")
@@ -473,12 +543,15 @@ def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector file, how many events arrived more than 1, 7 and 30 days late."""
     return audits.late_arrival_audit(tables.trace_events(spark, folder))
 
 
 def machine_row_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 machine ids with the most events and their share of all rows."""
     return audits.machine_row_share(tables.trace_events(spark, folder))
 
 
 def resent_trace_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace files that repeat another file's lines, with the original and the lines they add."""
     return trace_text.resent_trace_files(tables.trace_lines(spark, folder))

@@ -11,7 +11,7 @@ machine's raw intervals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptimekit.functions.formatting import SECONDS_PER_DAY, hours_per_day, span_days
@@ -199,3 +199,85 @@ def uptime_sign_audit(intervals: DataFrame) -> DataFrame:
             checked_difference(F.col("uptime_s"), F.col("total_uptime_s")).alias("reversed_s"),
         )
     )
+
+
+UNION_BUCKET_S = SECONDS_PER_DAY
+
+
+def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
+    """Seconds per machine covered by at least one active interval: overlaps and repeats count once.
+
+    Skew-aware union of intervals. Each positive interval is cut at bucket
+    boundaries (a day by default), so work is spread over (machine, bucket)
+    groups rather than over machines; a machine holding a large share of
+    all rows is spread over all of its days. A bucket that one piece covers
+    entirely counts in full without any ordering; only the remaining
+    buckets, which hold just the pieces where intervals start or end, are
+    ordered, and each adds the length not already covered by an earlier
+    piece's end. Output: ``node_id, merged_uptime_s``.
+    """
+    b = F.lit(bucket_s).cast("bigint")
+    positive = intervals.where(F.col("end_s") > F.col("start_s"))
+    pieces = positive.select(
+        "node_id",
+        "start_s",
+        "end_s",
+        F.explode(
+            F.sequence(F.floor(F.col("start_s") / b), F.floor((F.col("end_s") - 1) / b))
+        ).alias("bucket"),
+    ).select(
+        "node_id",
+        "bucket",
+        F.greatest(F.col("start_s"), F.col("bucket") * b).alias("s"),
+        F.least(F.col("end_s"), (F.col("bucket") + 1) * b).alias("e"),
+    )
+    longest = pieces.groupBy("node_id", "bucket").agg(
+        F.max(F.col("e") - F.col("s")).alias("longest")
+    )
+    full = longest.where(F.col("longest") == b).select(
+        "node_id", F.lit(bucket_s).cast("bigint").alias("covered")
+    )
+    partial_keys = longest.where(F.col("longest") < b).select("node_id", "bucket")
+    # A piece covering its whole bucket makes that bucket full, so only the
+    # shorter pieces (where intervals start or end) are shuffled for the sweep.
+    short = pieces.where(F.col("e") - F.col("s") < b)
+    partial = short.join(partial_keys, ["node_id", "bucket"], "left_semi")
+    earlier = Window.partitionBy("node_id", "bucket").orderBy("s", "e").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    reach = F.max("e").over(earlier)
+    gained = partial.select(
+        "node_id",
+        F.greatest(
+            F.col("e") - F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))), F.lit(0)
+        ).alias("covered"),
+    )
+    return (
+        full.unionByName(gained)
+        .groupBy("node_id")
+        .agg(checked_sum(F.col("covered")).alias("merged_uptime_s"))
+    )
+
+
+def overlap_free_uptime(intervals: DataFrame) -> DataFrame:
+    """Per machine: clamped uptime, uptime with overlaps counted once, and the overlap between.
+
+    ``merged_hours_per_day`` is the merged uptime over the observed span
+    (rounded half up to 4 places), null when the span is not positive; it
+    never exceeds 24. Machines whose intervals are all reversed or empty
+    have a merged uptime of 0.
+    """
+    stats = machine_stats(intervals).select("node_id", "uptime_s", "span_s")
+    merged = merged_uptime(intervals)
+    joined = stats.join(merged, "node_id", "left").withColumn(
+        "merged_uptime_s", F.coalesce(F.col("merged_uptime_s"), F.lit(0).cast("bigint"))
+    )
+    return joined.select(
+        "node_id",
+        "uptime_s",
+        "merged_uptime_s",
+        (F.col("uptime_s") - F.col("merged_uptime_s")).alias("overlap_s"),
+        F.when(
+            F.col("span_s") > 0, hours_per_day(F.col("merged_uptime_s"), F.col("span_s"))
+        ).alias("merged_hours_per_day"),
+    )

@@ -555,3 +555,8 @@ def machine_row_share(spark: SparkSession, folder: str) -> DataFrame:
 def resent_trace_files(spark: SparkSession, folder: str) -> DataFrame:
     """Trace files that repeat another file's lines, with the original and the lines they add."""
     return trace_text.resent_trace_files(tables.trace_lines(spark, folder))
+
+
+def overlap_free_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine, uptime with overlapping and repeated intervals counted once, and the overlap."""
+    return intervals.overlap_free_uptime(events_intervals(spark, folder))

@@ -204,8 +204,8 @@ def uptime_sign_audit(intervals: DataFrame) -> DataFrame:
 UNION_BUCKET_S = SECONDS_PER_DAY
 
 
-def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
-    """Seconds per machine covered by at least one active interval: overlaps and repeats count once.
+def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
+    """Seconds of each (machine, bucket) covered by at least one active interval.
 
     Skew-aware union of intervals. Each positive interval is cut at bucket
     boundaries (a day by default), so work is spread over (machine, bucket)
@@ -213,8 +213,9 @@ def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataF
     all rows is spread over all of its days. A bucket that one piece covers
     entirely counts in full without any ordering; only the remaining
     buckets, which hold just the pieces where intervals start or end, are
-    ordered, and each adds the length not already covered by an earlier
-    piece's end. Output: ``node_id, merged_uptime_s``.
+    ordered, and each piece adds the length not already reached by an
+    earlier piece. Output: ``node_id, bucket, covered`` (bucket = epoch
+    seconds // bucket_s).
     """
     b = F.lit(bucket_s).cast("bigint")
     positive = intervals.where(F.col("end_s") > F.col("start_s"))
@@ -235,7 +236,7 @@ def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataF
         F.max(F.col("e") - F.col("s")).alias("longest")
     )
     full = longest.where(F.col("longest") == b).select(
-        "node_id", F.lit(bucket_s).cast("bigint").alias("covered")
+        "node_id", "bucket", F.lit(bucket_s).cast("bigint").alias("covered")
     )
     partial_keys = longest.where(F.col("longest") < b).select("node_id", "bucket")
     # A piece covering its whole bucket makes that bucket full, so only the
@@ -248,17 +249,40 @@ def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataF
     reach = F.max("e").over(earlier)
     gained = partial.select(
         "node_id",
+        "bucket",
         F.greatest(
             F.col("e") - F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))), F.lit(0)
         ).alias("covered"),
-    )
+    ).groupBy("node_id", "bucket").agg(F.sum("covered").alias("covered"))
+    return full.unionByName(gained)
+
+
+def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
+    """Seconds per machine covered by at least one active interval: ``node_id, merged_uptime_s``."""
     return (
-        full.unionByName(gained)
+        covered_per_bucket(intervals, bucket_s)
         .groupBy("node_id")
         .agg(checked_sum(F.col("covered")).alias("merged_uptime_s"))
     )
 
 
+def daily_active_fleet(intervals: DataFrame) -> DataFrame:
+    """Per UTC day: machines with any active time that day and their active hours.
+
+    Hours count each machine's overlapping intervals once. Output: ``day``
+    (date), ``machines``, ``active_hours``.
+    """
+    covered = covered_per_bucket(intervals, SECONDS_PER_DAY).where(F.col("covered") > 0)
+    return covered.groupBy("bucket").agg(
+        F.count("*").alias("machines"),
+        (F.sum("covered") / 3600.0).alias("active_hours"),
+    ).select(
+        F.date_from_unix_date(F.col("bucket").cast("int")).alias("day"),
+        "machines",
+        "active_hours",
+    )
+
+
 def overlap_free_uptime(intervals: DataFrame) -> DataFrame:
     """Per machine: clamped uptime, uptime with overlaps counted once, and the overlap between.
 

@@ -560,3 +560,8 @@ def resent_trace_files(spark: SparkSession, folder: str) -> DataFrame:
 def overlap_free_uptime(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine, uptime with overlapping and repeated intervals counted once, and the overlap."""
     return intervals.overlap_free_uptime(events_intervals(spark, folder))
+
+
+def daily_active_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the machines active that day and their active hours, overlaps counted once."""
+    return intervals.daily_active_fleet(events_intervals(spark, folder))

@@ -61,7 +61,8 @@ def with_lifespan_quartile(profile: DataFrame, value: str = "active_span_days")
         .cast("int")
     )
     label = F.element_at(
-        F.array(*[F.lit(x) for x in [SMALL_FLEET_LABEL, *LIFESPAN_LABELS]]), number + 1
+        F.array(*[F.lit(x) for x in [SMALL_FLEET_LABEL, *LIFESPAN_LABELS]]),
+        F.col("quartile_no") + 1,
     )
     return profile.withColumn("quartile_no", number).withColumn("lifespan_quartile", label)
 

@@ -47,6 +47,10 @@ def test_machine_state_survives_restart(spark, sf0001, tmp_path):
     assert _sorted(uptime_stream.maintained_qualifying(spark, table)) == _sorted(
         intervals.qualifying_machines(seen_iv))
 
+    assert uptime_stream.compact_machine_state(spark, table) is not None
+    assert _sorted(uptime_stream.maintained_qualifying(spark, table)) == _sorted(
+        intervals.qualifying_machines(seen_iv))
+
     for f in files[2:]:
         os.rename(f, src / os.path.basename(f))
     run()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from uptimekit.functions.formatting import hours_per_day, span_days
 from uptimekit.operators import intervals
-from uptimekit.streaming.changelog import batch_writer, latest_rows, read_changes
+from uptimekit.streaming.changelog import batch_writer, compact, latest_rows, read_changes
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -92,6 +92,11 @@ def machine_state(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_rows(read_changes(spark, table_path, STATE_SCHEMA), "node_id")
 
 
+def compact_machine_state(spark: SparkSession, table_path: str) -> int | None:
+    """Snapshot the per-machine state table so later reads skip the batches it covers."""
+    return compact(spark, table_path, STATE_SCHEMA, "node_id")
+
+
 def maintained_totals(spark: SparkSession, table_path: str) -> DataFrame:
     """Signed total uptime per machine: ``node_id, total_uptime_s``."""
     return machine_state(spark, table_path).select("node_id", "total_uptime_s")

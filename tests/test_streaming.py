@@ -98,6 +98,7 @@ def test_stream_commands(spark, sf0001, tmp_path):
     args = ["stream-uptime", "--input", str(src), "--output", table, "--checkpoint", ckpt,
             "--max-files-per-trigger", "1"]
     assert cli.main(args) == 0
+    assert cli.main(["compact-state", "--output", table]) == 0
     batch = intervals.active_intervals(spark.read.parquet(f"{sf0001}/trace_events.parquet"))
     assert _sorted(uptime_stream.maintained_profile(spark, table)) == _sorted(
         intervals.activity_profile(batch))

@@ -9,9 +9,12 @@ Examples (with spark-submit, or plain ``python -m`` for a local session)::
     python -m uptimekit.plans.cli stream-uptime --input events/ --output out/state --checkpoint ckpt/state --trigger "1 minute"
     python -m uptimekit.plans.cli stream-trace --input lines/ --output out/parsed --checkpoint ckpt/parsed
 
+    python -m uptimekit.plans.cli compact-state --output out/state
+
 The streaming commands keep running with ``--trigger``; without it they
 process every file present and stop. Restarting with the same checkpoint
-resumes where the last run stopped.
+resumes where the last run stopped. ``compact-state`` snapshots the machine
+state table so reads skip the batches the snapshot covers.
 
 On a cluster pass ``--conf spark.checkpoint.dir=<shared folder>`` (or set it
 in the cluster's defaults); the statistics job checkpoints there.
@@ -33,10 +36,10 @@ def main(argv: list[str] | None = None) -> int:
         "job",
         choices=[
             "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
-            "stream-uptime", "stream-trace",
+            "stream-uptime", "stream-trace", "compact-state",
         ],
     )
-    parser.add_argument("--input", required=True, help="input lines table or text files")
+    parser.add_argument("--input", default=None, help="input lines table or text files")
     parser.add_argument("--output", required=True, help="output folder (replaced)")
     parser.add_argument(
         "--input-format", choices=[jobs.LINES_TABLE, jobs.TEXT_FILES], default=jobs.TEXT_FILES
@@ -53,6 +56,12 @@ def main(argv: list[str] | None = None) -> int:
 
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(app_name=f"uptimekit-{args.job}", master=args.master, conf=conf)
+    if args.job == "compact-state":
+        upto = uptime_stream.compact_machine_state(spark, args.output)
+        print(f"compact-state: snapshot of {args.output} covers batches up to {upto}")
+        return 0
+    if args.input is None:
+        parser.error("--input is required")
     if args.job.startswith("stream-"):
         return _stream(spark, args)
     if args.job == "activity-profile":

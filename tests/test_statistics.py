@@ -187,3 +187,27 @@ def test_approx_box_stats_within_rank_tolerance(spark):
         for p, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             lo, hi = _exact_bounds(xs, p)
             assert lo <= v <= hi
+
+
+def test_exact_percentile_paths_agree_with_numpy(spark):
+    from pyspark.sql import functions as F
+
+    from uptimekit.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(21)
+    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 400), rng.normal(0, 1, 400))]
+    rows += [(0, 0.5)] * 30 + [(3, 7.0)]  # ties, and a group of one
+    df = spark.createDataFrame(rows, "g int, v double").withColumn("v", F.round("v", 2))
+    ps = [0.1, 0.25, 0.5, 0.75, 0.9]
+    fast = {r.g: (r.n, r.q) for r in exact_percentiles(df, "v", ps, ["g"]).collect()}
+    wide = {r.g: (r.n, r.q) for r in exact_percentiles(df, "v", ps, ["g"], distributed=True).collect()}
+    values = {}
+    for g, v in df.collect():
+        values.setdefault(g, []).append(v)
+    for g, xs in values.items():
+        want = np.percentile(xs, [p * 100 for p in ps])
+        assert fast[g][0] == wide[g][0] == len(xs)
+        assert np.allclose(fast[g][1], want, rtol=1e-12, atol=1e-12)
+        assert np.allclose(wide[g][1], want, rtol=1e-12, atol=1e-12)
+    empty = exact_percentiles(df.where("g > 10"), "v", ps, distributed=True).collect()
+    assert [(r.n, r.q) for r in empty] == [(0, None)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -29,6 +30,8 @@ def _normal(value):
         return value.to_pydatetime()
     if hasattr(value, "item"):
         return value.item()
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return datetime.datetime(value.year, value.month, value.day)
     return value
 
 

@@ -500,6 +500,40 @@ FROM (SELECT node_id, count(*) AS n_rows FROM trace_events
 ORDER BY n_rows DESC, node_id LIMIT 20
 """
 
+# Seconds of each (machine, day) covered by at least one positive interval:
+# every interval is cut at day boundaries and each day is swept in start order.
+DAY_COVERAGE = f"""
+SELECT node_id, bucket,
+       sum(greatest(e - greatest(s, coalesce(reach, s)), 0)) AS covered
+FROM (SELECT node_id, bucket, s, e,
+             max(e) OVER (PARTITION BY node_id, bucket ORDER BY s, e
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+      FROM (SELECT node_id, b AS bucket,
+                   greatest(start_s, b * 86400) AS s, least(end_s, (b + 1) * 86400) AS e
+            FROM ({EVENT_INTERVALS}) iv,
+                 generate_series(CAST(floor(start_s / 86400) AS BIGINT),
+                                 CAST(floor((end_s - 1) / 86400) AS BIGINT)) g(b)
+            WHERE end_s > start_s) pieces) swept
+GROUP BY node_id, bucket
+"""
+
+OVERLAP_FREE_UPTIME = f"""
+SELECT s.node_id, s.uptime_s, coalesce(m.merged, 0) AS merged_uptime_s,
+       s.uptime_s - coalesce(m.merged, 0) AS overlap_s,
+       CASE WHEN s.span_s > 0 THEN
+            CAST((CAST(coalesce(m.merged, 0) AS HUGEINT) * 480000 + s.span_s)
+                 // (2 * CAST(s.span_s AS HUGEINT)) AS DOUBLE) / 10000 END AS merged_hours_per_day
+FROM ({_machine_stats(EVENT_INTERVALS)}) s
+LEFT JOIN (SELECT node_id, CAST(sum(covered) AS BIGINT) AS merged
+           FROM ({DAY_COVERAGE}) c GROUP BY node_id) m USING (node_id)
+"""
+
+DAILY_ACTIVE_FLEET = f"""
+SELECT DATE '1970-01-01' + CAST(bucket AS INTEGER) AS day,
+       count(*) AS machines, sum(covered) / 3600.0 AS active_hours
+FROM ({DAY_COVERAGE}) c WHERE covered > 0 GROUP BY bucket
+"""
+
 # Queries whose result the SQL above states, by query name.
 BY_QUERY: dict[str, str] = {
     "active_intervals": ACTIVE_INTERVALS,
@@ -552,6 +586,8 @@ BY_QUERY: dict[str, str] = {
     "stream_qualifying_machines": QUALIFYING_MACHINES,
     "stream_parse_trace_lines": PARSE_TRACE,
     "fleet_statistics_job": FLEET_STATISTICS_JOB,
+    "overlap_free_uptime": OVERLAP_FREE_UPTIME,
+    "daily_active_fleet": DAILY_ACTIVE_FLEET,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "machine_row_share": MACHINE_ROW_SHARE,
 }

@@ -202,6 +202,8 @@ def uptime_sign_audit(intervals: DataFrame) -> DataFrame:
 
 
 UNION_BUCKET_S = SECONDS_PER_DAY
+# Start-time ranges per bucket for the sweep (minutes of a day bucket).
+SWEEP_SLICES = 1440
 
 
 def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
@@ -213,9 +215,10 @@ def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) ->
     all rows is spread over all of its days. A bucket that one piece covers
     entirely counts in full without any ordering; only the remaining
     buckets, which hold just the pieces where intervals start or end, are
-    ordered, and each piece adds the length not already reached by an
-    earlier piece. Output: ``node_id, bucket, covered`` (bucket = epoch
-    seconds // bucket_s).
+    swept, and each piece adds the length not already reached by an earlier
+    piece. The sweep itself is split by start time (minutes of a day), so
+    no task orders more than the pieces starting in one such range. Output:
+    ``node_id, bucket, covered`` (bucket = epoch seconds // bucket_s).
     """
     b = F.lit(bucket_s).cast("bigint")
     positive = intervals.where(F.col("end_s") > F.col("start_s"))
@@ -242,18 +245,31 @@ def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) ->
     # A piece covering its whole bucket makes that bucket full, so only the
     # shorter pieces (where intervals start or end) are shuffled for the sweep.
     short = pieces.where(F.col("e") - F.col("s") < b)
-    partial = short.join(partial_keys, ["node_id", "bucket"], "left_semi")
-    earlier = Window.partitionBy("node_id", "bucket").orderBy("s", "e").rowsBetween(
+    partial = short.join(partial_keys, ["node_id", "bucket"], "left_semi").withColumn(
+        "slice", F.floor((F.col("s") - F.col("bucket") * b) * SWEEP_SLICES / b)
+    )
+    # The sweep needs, for each piece, the furthest end reached by the pieces
+    # before it in start order. Start times are cut into SWEEP_SLICES ranges
+    # per bucket: each range runs its own window, and the ranges before it
+    # contribute only their furthest end (at most SWEEP_SLICES rows per group).
+    group = ["node_id", "bucket"]
+    within = Window.partitionBy(*group, "slice").orderBy("s", "e").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    reach = F.max("e").over(earlier)
-    gained = partial.select(
-        "node_id",
-        "bucket",
+    local = partial.withColumn("local_reach", F.max("e").over(within))
+    slice_reach = partial.groupBy(*group, "slice").agg(F.max("e").alias("slice_max"))
+    before = Window.partitionBy(*group).orderBy("slice").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = slice_reach.select(*group, "slice", F.max("slice_max").over(before).alias("prior"))
+    swept = local.join(offsets, [*group, "slice"])
+    reach = F.greatest(F.col("local_reach"), F.col("prior"))
+    gained = swept.select(
+        *group,
         F.greatest(
             F.col("e") - F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))), F.lit(0)
         ).alias("covered"),
-    ).groupBy("node_id", "bucket").agg(F.sum("covered").alias("covered"))
+    ).groupBy(*group).agg(F.sum("covered").alias("covered"))
     return full.unionByName(gained)
 
 

@@ -211,3 +211,7 @@ def test_exact_percentile_paths_agree_with_numpy(spark):
         assert np.allclose(wide[g][1], want, rtol=1e-12, atol=1e-12)
     empty = exact_percentiles(df.where("g > 10"), "v", ps, distributed=True).collect()
     assert [(r.n, r.q) for r in empty] == [(0, None)]
+    whole = exact_percentiles(df, "v", ps, distributed=True).collect()[0]
+    every = [v for xs in values.values() for v in xs]
+    assert whole.n == len(every)
+    assert np.allclose(whole.q, np.percentile(every, [p * 100 for p in ps]), rtol=1e-12)

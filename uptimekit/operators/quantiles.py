@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sketch accuracy for approximate quantiles: relative rank error is about
@@ -57,12 +57,14 @@ def running_counts(
     keys = list(by)
     if slices > 1:
         ps = [i / slices for i in range(1, slices)]
-        bounds = counted.groupBy(*keys).agg(
-            F.percentile_approx(value, ps, RANGE_SKETCH_ACCURACY).alias("_bounds")
-        )
-        joined = counted.join(F.broadcast(bounds), keys) if keys else counted.join(
-            F.broadcast(bounds)
-        )
+        sketch = F.percentile_approx(value, ps, RANGE_SKETCH_ACCURACY)
+        if keys:
+            # One row of range bounds per group, broadcast: its size is the
+            # number of groups times the number of ranges.
+            bounds = counted.groupBy(*keys).agg(sketch.alias("_bounds"))
+            joined = counted.join(F.broadcast(bounds), keys)
+        else:
+            joined = counted.withColumn("_bounds", counted.agg(sketch).scalar())
         sliced = joined.withColumn(
             "_slice", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
         ).drop("_bounds")
@@ -162,8 +164,3 @@ def percentile_rows(table: DataFrame, ps: Sequence[float], name: str = "value")
 def median_of(df: DataFrame, value: str, alias: str) -> DataFrame:
     """One row: the exact median of ``value`` (null when there are no values)."""
     return exact_percentiles(df, value, [0.5]).select(F.col("q")[0].alias(alias))
-
-
-def scalar(df: DataFrame) -> Column:
-    """A one-row, one-column DataFrame as a scalar subquery expression."""
-    return df.scalar()

@@ -534,6 +534,25 @@ SELECT DATE '1970-01-01' + CAST(bucket AS INTEGER) AS day,
 FROM ({DAY_COVERAGE}) c WHERE covered > 0 GROUP BY bucket
 """
 
+# Files whose numbered lines are an exact copy of another file's, with the
+# copy's original: the unmarked file of the group, else the smallest name.
+RESENT_TRACE_FILES = f"""
+WITH per_file AS (
+  SELECT file_name, count(*) AS n_lines,
+         count(*) FILTER (WHERE reason IS NULL AND event_type = '1') AS n_active_lines,
+         md5(string_agg(CAST(line_no AS VARCHAR) || chr(10) || line, chr(0) ORDER BY line_no))
+           AS content
+  FROM ({TRACE_CLASSIFIED}) c GROUP BY file_name),
+originals AS (
+  SELECT content, n_lines,
+         arg_min(file_name, (contains(file_name, '.resent-'), file_name)) AS original_file,
+         count(*) AS copies
+  FROM per_file GROUP BY content, n_lines)
+SELECT f.file_name, o.original_file, f.n_lines, f.n_active_lines
+FROM per_file f JOIN originals o USING (content, n_lines)
+WHERE o.copies > 1 AND f.file_name <> o.original_file
+"""
+
 # Queries whose result the SQL above states, by query name.
 BY_QUERY: dict[str, str] = {
     "active_intervals": ACTIVE_INTERVALS,
@@ -587,6 +606,7 @@ BY_QUERY: dict[str, str] = {
     "stream_parse_trace_lines": PARSE_TRACE,
     "fleet_statistics_job": FLEET_STATISTICS_JOB,
     "overlap_free_uptime": OVERLAP_FREE_UPTIME,
+    "resent_trace_files": RESENT_TRACE_FILES,
     "daily_active_fleet": DAILY_ACTIVE_FLEET,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "machine_row_share": MACHINE_ROW_SHARE,

@@ -418,6 +418,45 @@ FROM f, s WHERE n >= 5
 """
 
 
+# Eigenvalues of the 3x3 covariance matrix of the z-scores, C = Z'Z / (n - 1),
+# in closed form for a symmetric matrix (trigonometric solution of the cubic).
+PCA_VARIANCE = f"""
+WITH c AS (
+  SELECT count(*) AS n,
+         sum(z_span * z_span) / (count(*) - 1) AS a11,
+         sum(z_util * z_util) / (count(*) - 1) AS a22,
+         sum(z_start * z_start) / (count(*) - 1) AS a33,
+         sum(z_span * z_util) / (count(*) - 1) AS a12,
+         sum(z_span * z_start) / (count(*) - 1) AS a13,
+         sum(z_util * z_start) / (count(*) - 1) AS a23
+  FROM ({STANDARDIZE_FEATURES}) z),
+m AS (
+  SELECT *, (a11 + a22 + a33) / 3 AS q,
+         sqrt(((a11 - (a11 + a22 + a33) / 3) ^ 2 + (a22 - (a11 + a22 + a33) / 3) ^ 2
+               + (a33 - (a11 + a22 + a33) / 3) ^ 2
+               + 2 * (a12 * a12 + a13 * a13 + a23 * a23)) / 6) AS p
+  FROM c WHERE n >= 5),
+r AS (
+  SELECT *,
+         CASE WHEN p = 0 THEN 0 ELSE
+           ((a11 - q) * ((a22 - q) * (a33 - q) - a23 * a23)
+            - a12 * (a12 * (a33 - q) - a23 * a13)
+            + a13 * (a12 * a23 - (a22 - q) * a13)) / (2 * p * p * p) END AS det_half
+  FROM m),
+e AS (
+  SELECT q, p, acos(least(1.0, greatest(-1.0, det_half))) / 3 AS phi FROM r),
+l AS (
+  SELECT q + 2 * p * cos(phi) AS l1,
+         3 * q - (q + 2 * p * cos(phi)) - (q + 2 * p * cos(phi + 2 * pi() / 3)) AS l2,
+         q + 2 * p * cos(phi + 2 * pi() / 3) AS l3
+  FROM e)
+SELECT 1 AS component, l1 AS eigenvalue, l1 / (l1 + l2 + l3) AS variance_ratio,
+       l1 / (l1 + l2 + l3) AS cumulative_ratio FROM l
+UNION ALL
+SELECT 2, l2, l2 / (l1 + l2 + l3), (l1 + l2) / (l1 + l2 + l3) FROM l
+"""
+
+
 def _profile_csv_kinds() -> str:
     def f(i: int) -> str:
         return f"trim(fl[{i}], ' ')"
@@ -594,6 +633,7 @@ BY_QUERY: dict[str, str] = {
     "linear_fit": LINEAR_FIT,
     "feature_rows": FEATURE_ROWS,
     "standardize_features": STANDARDIZE_FEATURES,
+    "pca_variance": PCA_VARIANCE,
     "read_profile_csv": READ_PROFILE_CSV,
     "quarantine_profile_lines": QUARANTINE_PROFILE_LINES,
     "write_profile_csv": WRITE_PROFILE_CSV,

@@ -420,7 +420,7 @@ FROM f, s WHERE n >= 5
 
 # Eigenvalues of the 3x3 covariance matrix of the z-scores, C = Z'Z / (n - 1),
 # in closed form for a symmetric matrix (trigonometric solution of the cubic).
-PCA_VARIANCE = f"""
+_PCA_EIGEN = f"""
 WITH c AS (
   SELECT count(*) AS n,
          sum(z_span * z_span) / (count(*) - 1) AS a11,
@@ -444,16 +444,76 @@ r AS (
             + a13 * (a12 * a23 - (a22 - q) * a13)) / (2 * p * p * p) END AS det_half
   FROM m),
 e AS (
-  SELECT q, p, acos(least(1.0, greatest(-1.0, det_half))) / 3 AS phi FROM r),
-l AS (
-  SELECT q + 2 * p * cos(phi) AS l1,
-         3 * q - (q + 2 * p * cos(phi)) - (q + 2 * p * cos(phi + 2 * pi() / 3)) AS l2,
-         q + 2 * p * cos(phi + 2 * pi() / 3) AS l3
-  FROM e)
+  SELECT *, acos(least(1.0, greatest(-1.0, det_half))) / 3 AS phi FROM r)
+SELECT *, q + 2 * p * cos(phi) AS l1,
+       3 * q - (q + 2 * p * cos(phi)) - (q + 2 * p * cos(phi + 2 * pi() / 3)) AS l2,
+       q + 2 * p * cos(phi + 2 * pi() / 3) AS l3
+FROM e
+"""
+
+PCA_VARIANCE = f"""
 SELECT 1 AS component, l1 AS eigenvalue, l1 / (l1 + l2 + l3) AS variance_ratio,
-       l1 / (l1 + l2 + l3) AS cumulative_ratio FROM l
+       l1 / (l1 + l2 + l3) AS cumulative_ratio FROM ({_PCA_EIGEN}) l
 UNION ALL
-SELECT 2, l2, l2 / (l1 + l2 + l3), (l1 + l2) / (l1 + l2 + l3) FROM l
+SELECT 2, l2, l2 / (l1 + l2 + l3), (l1 + l2) / (l1 + l2 + l3) FROM ({_PCA_EIGEN}) l
+"""
+
+# Unit eigenvectors of the first two eigenvalues: the longest cross product of
+# two rows of C - lI, normalized, signed so its largest-magnitude entry is positive.
+_PCA_VECTORS = f"""
+WITH lam AS (
+  SELECT 1 AS component, l1 AS l, a11, a22, a33, a12, a13, a23 FROM ({_PCA_EIGEN}) x
+  UNION ALL
+  SELECT 2, l2, a11, a22, a33, a12, a13, a23 FROM ({_PCA_EIGEN}) x),
+rows_ AS (
+  SELECT component, a11 - l AS r11, a12 AS r12, a13 AS r13,
+         a12 AS r21, a22 - l AS r22, a23 AS r23,
+         a13 AS r31, a23 AS r32, a33 - l AS r33 FROM lam),
+cand AS (
+  SELECT component,
+         [r12 * r23 - r13 * r22, r13 * r21 - r11 * r23, r11 * r22 - r12 * r21] AS c1,
+         [r12 * r33 - r13 * r32, r13 * r31 - r11 * r33, r11 * r32 - r12 * r31] AS c2,
+         [r22 * r33 - r23 * r32, r23 * r31 - r21 * r33, r21 * r32 - r22 * r31] AS c3
+  FROM rows_),
+best AS (
+  SELECT component,
+         CASE WHEN list_dot_product(c1, c1) >= list_dot_product(c2, c2)
+                   AND list_dot_product(c1, c1) >= list_dot_product(c3, c3) THEN c1
+              WHEN list_dot_product(c2, c2) >= list_dot_product(c3, c3) THEN c2
+              ELSE c3 END AS v
+  FROM cand),
+unit AS (
+  SELECT component, [v[1] / sqrt(list_dot_product(v, v)), v[2] / sqrt(list_dot_product(v, v)),
+                     v[3] / sqrt(list_dot_product(v, v))] AS u
+  FROM best)
+SELECT component,
+       CASE WHEN u[list_position([abs(u[1]), abs(u[2]), abs(u[3])],
+                                 greatest(abs(u[1]), abs(u[2]), abs(u[3])))] < 0
+            THEN [-u[1], -u[2], -u[3]] ELSE u END AS w
+FROM unit
+"""
+
+PCA_LOADINGS = f"""
+SELECT component, feature, w[i] AS loading
+FROM ({_PCA_VECTORS}) v,
+     (VALUES (1, 'active_span_days'), (2, 'utilization_pct'), (3, 'start_day_offset')) f(i, feature)
+"""
+
+PCA_SCORES = f"""
+SELECT z.node_id,
+       z.z_span * a.w[1] + z.z_util * a.w[2] + z.z_start * a.w[3] AS pc1,
+       z.z_span * b.w[1] + z.z_util * b.w[2] + z.z_start * b.w[3] AS pc2
+FROM ({STANDARDIZE_FEATURES}) z,
+     (SELECT w FROM ({_PCA_VECTORS}) v WHERE component = 1) a,
+     (SELECT w FROM ({_PCA_VECTORS}) v WHERE component = 2) b
+"""
+
+BIPLOT_DATA = f"""
+WITH s AS (SELECT 0.8 * max(greatest(abs(pc1), abs(pc2))) AS scale FROM ({PCA_SCORES}) x),
+lo AS ({PCA_LOADINGS})
+SELECT a.feature, a.loading AS loading1, b.loading AS loading2, s.scale,
+       a.loading * s.scale AS arrow_x, b.loading * s.scale AS arrow_y
+FROM lo a JOIN lo b ON a.feature = b.feature AND a.component = 1 AND b.component = 2, s
 """
 
 
@@ -634,6 +694,9 @@ BY_QUERY: dict[str, str] = {
     "feature_rows": FEATURE_ROWS,
     "standardize_features": STANDARDIZE_FEATURES,
     "pca_variance": PCA_VARIANCE,
+    "pca_loadings": PCA_LOADINGS,
+    "pca_scores": PCA_SCORES,
+    "biplot_data": BIPLOT_DATA,
     "read_profile_csv": READ_PROFILE_CSV,
     "quarantine_profile_lines": QUARANTINE_PROFILE_LINES,
     "write_profile_csv": WRITE_PROFILE_CSV,

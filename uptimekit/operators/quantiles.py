@@ -40,6 +40,15 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 RANGE_SKETCH_ACCURACY = 10_000
 
 
+DEFAULT_SLICES = 200
+
+
+def default_slices(spark) -> int:
+    """Number of value ranges for running counts: the session's shuffle partitions."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_SLICES))
+    return int(setting) if str(setting).isdigit() else DEFAULT_SLICES
+
+
 def running_counts(
     counted: DataFrame, value: str, by: Sequence[str] = (), slices: int | None = None
 ) -> DataFrame:
@@ -50,9 +59,8 @@ def running_counts(
     default the session's shuffle partitions); only one row per range and
     group is broadcast back.
     """
-    spark = counted.sparkSession
     if slices is None:
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = default_slices(counted.sparkSession)
     slices = max(slices, 1)
     keys = list(by)
     if slices > 1:

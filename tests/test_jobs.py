@@ -82,3 +82,16 @@ def test_fleet_statistics_job_empty_and_missing(spark, tmp_path):
     assert os.listdir(out) == ["fleet_count"]
     with pytest.raises(FileNotFoundError):
         jobs.fleet_statistics_job(spark, str(tmp_path / "nowhere"), out)
+
+
+def test_quarantine_command_writes_table(spark, tmp_path):
+    from tests.test_trace_text import EDGE_LINES
+
+    src = _write_traces(tmp_path / "q", {"a.trace": EDGE_LINES + ["0 abc 1 0 10"]})
+    out = str(tmp_path / "quarantine")
+    assert cli.main(["quarantine-traces", "--input", src, "--output", out]) == 0
+    rows = spark.read.parquet(out).collect()
+    got = sorted((r.line_no, r.reason) for r in rows)
+    assert (1, "comment") in got and (len(EDGE_LINES) + 1, "bad_id") in got
+    assert sorted(os.listdir(out))[:1] == ["_SUCCESS"] or any(
+        n.startswith("reason=") for n in os.listdir(out))

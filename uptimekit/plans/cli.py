@@ -10,6 +10,7 @@ Examples (with spark-submit, or plain ``python -m`` for a local session)::
     python -m uptimekit.plans.cli stream-trace --input lines/ --output out/parsed --checkpoint ckpt/parsed
 
     python -m uptimekit.plans.cli compact-state --output out/state
+    python -m uptimekit.plans.cli quarantine-traces --input traces/ --output out/trace_quarantine
 
 The streaming commands keep running with ``--trigger``; without it they
 process every file present and stop. Restarting with the same checkpoint
@@ -27,6 +28,7 @@ import sys
 
 from uptimekit.plans import jobs
 from uptimekit.session import build_session
+from uptimekit.sources import profile_csv, trace_text
 from uptimekit.streaming import trace_stream, uptime_stream
 
 
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
         "job",
         choices=[
             "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
-            "stream-uptime", "stream-trace", "compact-state",
+            "stream-uptime", "stream-trace", "compact-state", "quarantine-traces",
+            "quarantine-profiles",
         ],
     )
     parser.add_argument("--input", default=None, help="input lines table or text files")
@@ -64,6 +67,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--input is required")
     if args.job.startswith("stream-"):
         return _stream(spark, args)
+    if args.job.startswith("quarantine-"):
+        lines = jobs.load_lines(spark, args.input, args.input_format, line_numbers=True)
+        if args.job == "quarantine-traces":
+            rejected = trace_text.quarantine_trace_lines(lines)
+        else:
+            rejected = profile_csv.quarantine_profile_lines(lines)
+        n = trace_text.write_quarantine(rejected, args.output).count()
+        print(f"{args.job}: {n} rejected lines written to {args.output}")
+        return 0
     if args.job == "activity-profile":
         out = jobs.activity_profile_job(
             spark, args.input, args.output, args.input_format, args.num_files

@@ -130,8 +130,9 @@ def parse_trace_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace lines the lenient parse skips, each with the first reason that applies."""
-    return trace_text.quarantine_trace_lines(tables.trace_lines(spark, folder))
+    """Trace lines the lenient parse skips, with their reason, written as a quarantine table."""
+    rejected = trace_text.quarantine_trace_lines(tables.trace_lines(spark, folder))
+    return trace_text.write_quarantine(rejected, scratch_location(spark, "trace-quarantine"))
 
 
 def validate_trace_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,8 +474,10 @@ def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered profile CSV lines the loader rejects, with the reason."""
-    return profile_csv.quarantine_profile_lines(tables.profile_lines(spark, folder))
+    """Profile CSV lines the loader rejects, with their reason, written as a quarantine table."""
+    rejected = profile_csv.quarantine_profile_lines(tables.profile_lines(spark, folder))
+    path = scratch_location(spark, "profile-quarantine")
+    return trace_text.write_quarantine(rejected, path)
 
 
 # ------------------------------------------------------------------ reports

@@ -141,6 +141,17 @@ def quarantine_trace_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
+    """Write rejected lines as a Parquet quarantine table (replacing it); returns the table.
+
+    The table is partitioned by reason, so each kind of damage can be read
+    on its own.
+    """
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
+    spark = rejected.sparkSession
+    return spark.read.parquet(path).select(*rejected.columns)
+
+
 def _strict_failure(file_name: Column, line_no: Column, line: Column, reason: Column) -> Column:
     return F.raise_error(
         F.concat(

@@ -16,6 +16,7 @@ reruns produce the same files, so a stopped job is simply run again.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from uptimekit.sources import profile_csv, trace_text
 LOG = logging.getLogger(__name__)
 
 LINES_TABLE = "lines"
+# Report tables written at the same time by the statistics job.
+REPORT_WRITERS = 4
 TEXT_FILES = "text"
 
 
@@ -139,6 +142,15 @@ def fleet_statistics_job(
     if n == 0:
         LOG.warning("empty fleet: no profile rows in %s", input_path)
         return enriched
-    for name, table in reports.fleet_report_tables(enriched).items():
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, table = item
         table.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    # The summary tables are small jobs over the checkpointed rows: write
+    # them concurrently while the models are fitted, then write the models.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        models = pool.submit(reports.fleet_model_tables, enriched)
+        list(pool.map(write, reports.fleet_summary_tables(enriched).items()))
+        list(pool.map(write, models.result().items()))
     return enriched

@@ -137,10 +137,10 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
     return score_rows.unionByName(arrows).unionByName(variance)
 
 
-def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The statistics job's side outputs, each computed from the same enriched rows."""
+def fleet_summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The statistics job's distribution, ranking and fit tables (all lazy)."""
     values = dist.long_values(enriched, [UTILIZATION])
-    tables = {
+    return {
         "top_utilization": fleet.top_machines(enriched, UTILIZATION, [UTILIZATION, SPAN]),
         "utilization_histogram": dist.histogram(values).drop("variable"),
         "utilization_kde": dist.kde(values, overlay_bins=dist.HISTOGRAM_BINS).drop("variable"),
@@ -149,15 +149,30 @@ def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:
         "box_stats": dist.box_stats(enriched, "lifespan_quartile", UTILIZATION),
         "linear_fit": reg.linear_fit(enriched, SPAN, UTILIZATION),
     }
+
+
+def fleet_model_tables(enriched: DataFrame) -> dict[str, DataFrame]:
+    """PCA variance and loadings and k-means labels; empty under five complete feature rows.
+
+    The models are fitted here (PCA from one aggregation, k-means from ten
+    seeded runs); the returned tables hold their results.
+    """
+    spark = enriched.sparkSession
     features = enriched.select("node_id", SPAN, UTILIZATION, "start_day_offset").dropna()
     z = mv.standardize(features, mv.FEATURES, mv.Z_NAMES)
-    z_cols = [mv.Z_NAMES[f] for f in mv.FEATURES]
-    model = mv.fit_pca(z, z_cols, mv.FEATURES)
-    if model is not None:
-        spark = enriched.sparkSession
-        tables["pca_variance"] = mv.variance_frame(spark, model)
-        tables["pca_loadings"] = mv.loadings_frame(spark, model)
-        clusters = mv.kmeans(z, z_cols)
-        if clusters is not None:
-            tables["cluster_labels"] = clusters.select("node_id", "cluster")
+    model = mv.fit_pca(z, mv.Z_COLUMNS, mv.FEATURES)
+    if model is None:
+        return {}
+    tables = {
+        "pca_variance": mv.variance_frame(spark, model),
+        "pca_loadings": mv.loadings_frame(spark, model),
+    }
+    clusters = mv.kmeans(z, mv.Z_COLUMNS)
+    if clusters is not None:
+        tables["cluster_labels"] = clusters.select("node_id", "cluster")
     return tables
+
+
+def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:
+    """The statistics job's side outputs, each computed from the same enriched rows."""
+    return {**fleet_summary_tables(enriched), **fleet_model_tables(enriched)}

@@ -180,16 +180,14 @@ def fleet_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """The five machines with the highest utilization, ties by machine id."""
-    return fleet.top_machines(
-        events_utilization(spark, folder), "utilization_pct", ["utilization_pct", "active_span_days"]
-    )
+    columns = ["utilization_pct", "active_span_days"]
+    return fleet.top_machines(events_utilization(spark, folder), "utilization_pct", columns)
 
 
 def top_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The five machines with the highest average daily hours, ties by machine id."""
-    return fleet.top_machines(
-        events_profile(spark, folder), "avg_hours_per_day", ["avg_hours_per_day", "active_span_days"]
-    )
+    columns = ["avg_hours_per_day", "active_span_days"]
+    return fleet.top_machines(events_profile(spark, folder), "avg_hours_per_day", columns)
 
 
 def qualifying_top_daily_hours(spark: SparkSession, folder: str) -> DataFrame:

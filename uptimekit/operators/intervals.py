@@ -206,7 +206,9 @@ UNION_BUCKET_S = SECONDS_PER_DAY
 SWEEP_SLICES = 1440
 
 
-def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
+def covered_per_bucket(
+    intervals: DataFrame, bucket_s: int = UNION_BUCKET_S, with_gaps: bool = False
+):
     """Seconds of each (machine, bucket) covered by at least one active interval.
 
     Skew-aware union of intervals. Each positive interval is cut at bucket
@@ -218,7 +220,9 @@ def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) ->
     swept, and each piece adds the length not already reached by an earlier
     piece. The sweep itself is split by start time (minutes of a day), so
     no task orders more than the pieces starting in one such range. Output:
-    ``node_id, bucket, covered`` (bucket = epoch seconds // bucket_s).
+    ``node_id, bucket, covered`` (bucket = epoch seconds // bucket_s). With
+    ``with_gaps`` it returns the full buckets and the swept pieces
+    (``s, e, reach``) instead, for gap analysis.
     """
     b = F.lit(bucket_s).cast("bigint")
     positive = intervals.where(F.col("end_s") > F.col("start_s"))
@@ -262,12 +266,15 @@ def covered_per_bucket(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) ->
         Window.unboundedPreceding, -1
     )
     offsets = slice_reach.select(*group, "slice", F.max("slice_max").over(before).alias("prior"))
-    swept = local.join(offsets, [*group, "slice"])
-    reach = F.greatest(F.col("local_reach"), F.col("prior"))
+    swept = local.join(offsets, [*group, "slice"]).withColumn(
+        "reach", F.greatest(F.col("local_reach"), F.col("prior"))
+    )
+    if with_gaps:
+        return full, swept
     gained = swept.select(
         *group,
         F.greatest(
-            F.col("e") - F.greatest(F.col("s"), F.coalesce(reach, F.col("s"))), F.lit(0)
+            F.col("e") - F.greatest(F.col("s"), F.coalesce(F.col("reach"), F.col("s"))), F.lit(0)
         ).alias("covered"),
     ).groupBy(*group).agg(F.sum("covered").alias("covered"))
     return full.unionByName(gained)
@@ -321,3 +328,66 @@ def overlap_free_uptime(intervals: DataFrame) -> DataFrame:
             F.col("span_s") > 0, hours_per_day(F.col("merged_uptime_s"), F.col("span_s"))
         ).alias("merged_hours_per_day"),
     )
+
+
+def idle_spells(intervals: DataFrame) -> DataFrame:
+    """Per machine: idle time between its merged active intervals, and the longest idle spell.
+
+    Over positive intervals, with overlaps merged. ``covered_span_s`` runs
+    from the first active start to the last active end; ``idle_s`` is that
+    span minus the merged uptime; ``longest_idle_s`` is the longest stretch
+    inside it covered by no interval (0 when coverage is continuous).
+    Each (machine, day) is summarized by its first start, last end and
+    largest internal gap; gaps across days come from ordering a machine's
+    covered days, so the work per machine is bounded by its days, not rows.
+    """
+    full, swept = covered_per_bucket(intervals, with_gaps=True)
+    b = F.lit(UNION_BUCKET_S).cast("bigint")
+    full_days = full.select(
+        "node_id",
+        "bucket",
+        (F.col("bucket") * b).alias("first_s"),
+        ((F.col("bucket") + 1) * b).alias("last_e"),
+        F.lit(0).cast("bigint").alias("inner_gap"),
+    )
+    gap_before = F.when(
+        F.col("reach").isNotNull(), F.greatest(F.col("s") - F.col("reach"), F.lit(0))
+    )
+    partial_days = swept.groupBy("node_id", "bucket").agg(
+        F.min("s").alias("first_s"),
+        F.max("e").alias("last_e"),
+        F.coalesce(F.max(gap_before), F.lit(0)).cast("bigint").alias("inner_gap"),
+    )
+    days = full_days.unionByName(partial_days)
+    previous = Window.partitionBy("node_id").orderBy("bucket")
+    between = F.col("first_s") - F.lag("last_e").over(previous)
+    per_day = days.select(
+        "node_id",
+        "first_s",
+        "last_e",
+        F.greatest(F.col("inner_gap"), F.coalesce(between, F.lit(0))).alias("gap"),
+    )
+    spans = per_day.groupBy("node_id").agg(
+        F.min("first_s").alias("first_s"),
+        F.max("last_e").alias("last_e"),
+        F.max("gap").alias("longest_idle_s"),
+    )
+    gained = swept.select(
+        "node_id",
+        F.greatest(
+            F.col("e") - F.greatest(F.col("s"), F.coalesce(F.col("reach"), F.col("s"))), F.lit(0)
+        ).alias("covered"),
+    )
+    merged = (
+        full.select("node_id", "covered")
+        .unionByName(gained)
+        .groupBy("node_id")
+        .agg(checked_sum(F.col("covered")).alias("merged_uptime_s"))
+    )
+    return spans.join(merged, "node_id").select(
+        "node_id",
+        (F.col("last_e") - F.col("first_s")).alias("covered_span_s"),
+        "merged_uptime_s",
+        (F.col("last_e") - F.col("first_s") - F.col("merged_uptime_s")).alias("idle_s"),
+        "longest_idle_s",
+    )

@@ -566,3 +566,8 @@ def overlap_free_uptime(spark: SparkSession, folder: str) -> DataFrame:
 def daily_active_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the machines active that day and their active hours, overlaps counted once."""
     return intervals.daily_active_fleet(events_intervals(spark, folder))
+
+
+def idle_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine, idle time between merged active intervals and the longest idle spell."""
+    return intervals.idle_spells(events_intervals(spark, folder))

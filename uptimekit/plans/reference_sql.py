@@ -633,6 +633,26 @@ SELECT DATE '1970-01-01' + CAST(bucket AS INTEGER) AS day,
 FROM ({DAY_COVERAGE}) c WHERE covered > 0 GROUP BY bucket
 """
 
+# Idle time per machine from one sweep over its whole positive intervals in
+# start order: each interval adds what lies beyond the furthest end so far,
+# and a start beyond that end opens an idle gap.
+IDLE_SPELLS = f"""
+WITH o AS (
+  SELECT node_id, start_s, end_s,
+         max(end_s) OVER (PARTITION BY node_id ORDER BY start_s, end_s
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM ({EVENT_INTERVALS}) iv WHERE end_s > start_s)
+SELECT node_id,
+       max(end_s) - min(start_s) AS covered_span_s,
+       CAST(sum(greatest(end_s - greatest(start_s, coalesce(reach, start_s)), 0)) AS BIGINT)
+         AS merged_uptime_s,
+       max(end_s) - min(start_s)
+         - CAST(sum(greatest(end_s - greatest(start_s, coalesce(reach, start_s)), 0)) AS BIGINT)
+         AS idle_s,
+       coalesce(max(greatest(start_s - reach, 0)), 0) AS longest_idle_s
+FROM o GROUP BY node_id
+"""
+
 # Files whose numbered lines are an exact copy of another file's, with the
 # copy's original: the unmarked file of the group, else the smallest name.
 RESENT_TRACE_FILES = f"""
@@ -710,6 +730,7 @@ BY_QUERY: dict[str, str] = {
     "fleet_statistics_job": FLEET_STATISTICS_JOB,
     "overlap_free_uptime": OVERLAP_FREE_UPTIME,
     "resent_trace_files": RESENT_TRACE_FILES,
+    "idle_spells": IDLE_SPELLS,
     "daily_active_fleet": DAILY_ACTIVE_FLEET,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "machine_row_share": MACHINE_ROW_SHARE,

@@ -1,4 +1,4 @@
-"""Command-line entry for the batch jobs.
+"""Command-line entry for the batch jobs, the streaming jobs and the quarantine tables.
 
 Examples (with spark-submit, or plain ``python -m`` for a local session)::
 
@@ -48,8 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         "--input-format", choices=[jobs.LINES_TABLE, jobs.TEXT_FILES], default=jobs.TEXT_FILES
     )
     parser.add_argument("--num-files", type=int, default=None, help="number of output files")
-    parser.add_argument("--min-days", type=float, default=300.0)
-    parser.add_argument("--min-hours", type=float, default=1.0)
+    parser.add_argument("--min-days", type=float, default=300.0, help="least observed span")
+    parser.add_argument("--min-hours", type=float, default=1.0, help="least average hours a day")
     parser.add_argument("--checkpoint", default=None, help="streaming checkpoint folder")
     parser.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '1 minute'")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)

@@ -47,7 +47,9 @@ def test_machine_state_survives_restart(spark, sf0001, tmp_path):
     assert _sorted(uptime_stream.maintained_qualifying(spark, table)) == _sorted(
         intervals.qualifying_machines(seen_iv))
 
-    assert uptime_stream.compact_machine_state(spark, table) is not None
+    first = uptime_stream.compact_machine_state(spark, table)
+    assert first is not None
+    assert uptime_stream.compact_machine_state(spark, table) == first
     assert _sorted(uptime_stream.maintained_qualifying(spark, table)) == _sorted(
         intervals.qualifying_machines(seen_iv))
 

@@ -95,3 +95,17 @@ def test_quarantine_command_writes_table(spark, tmp_path):
     assert (1, "comment") in got and (len(EDGE_LINES) + 1, "bad_id") in got
     assert sorted(os.listdir(out))[:1] == ["_SUCCESS"] or any(
         n.startswith("reason=") for n in os.listdir(out))
+
+
+def test_cli_fleet_statistics_from_csv_text(spark, tmp_path):
+    from tests.test_profile_csv import LINES
+
+    src = tmp_path / "profiles"
+    src.mkdir()
+    (src / "a.csv").write_text("\n".join(LINES) + "\n")
+    (src / "b.csv").write_text("\n".join(LINES[:5]) + "\n")
+    out = str(tmp_path / "stats")
+    assert cli.main(["fleet-statistics", "--input", str(src), "--output", out]) == 0
+    assert spark.read.parquet(f"{out}/fleet_count").collect()[0].n == 5 + 4
+    assert spark.read.parquet(f"{out}/utilization_histogram").count() == 30
+    assert "pca_variance" in os.listdir(out)

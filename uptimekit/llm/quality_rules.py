@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from uptimekit.llm.frames import let, stored, unused_name
+from uptimekit.llm.frames import broadcast_if_small, let, stored, unused_name
 from uptimekit.session import reliable_checkpoint
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -141,10 +141,10 @@ def judge_documents(
     measured = reliable_checkpoint(
         docs.select(F.col(id_col), F.col(host_col).alias("host"), document_measures(docs, text_col).alias("m"))
     )
-    rates = host_rates(measured, "host", _rule_failed(F.col("m"))).select(
+    rates = reliable_checkpoint(host_rates(measured, "host", _rule_failed(F.col("m")))).select(
         "host", F.col("failure_rate").alias("host_failure_rate")
     )
-    return measured.join(rates, "host", "left").select(
+    return measured.join(broadcast_if_small(rates), "host", "left").select(
         id_col,
         "m.*",
         _base_failed(F.col("m")).alias("base_failed"),
@@ -165,7 +165,9 @@ def keep_good_documents(
     """The rows of ``docs`` that :func:`judge_documents` keeps, with their columns unchanged."""
     name = unused_name(docs, "measures")
     measured = stored(docs.withColumn(name, document_measures(docs, text_col)), "measured-documents")
-    rates = host_rates(measured, host_col, _rule_failed(F.col(name)))
+    rates = reliable_checkpoint(host_rates(measured, host_col, _rule_failed(F.col(name))))
     rejected = rates.where(F.col("failure_rate") > max_host_failure_rate).select(F.col("host").alias(name + "_host"))
     passed = measured.where(~_base_failed(F.col(name)))
-    return passed.join(rejected, passed[host_col] == rejected[name + "_host"], "left_anti").select(*docs.columns)
+    return passed.join(
+        broadcast_if_small(rejected), F.col(host_col) == F.col(name + "_host"), "left_anti"
+    ).select(*docs.columns)

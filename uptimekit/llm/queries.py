@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.llm import decontamination, quality_rules
+from uptimekit.llm import decontamination, packing, quality_rules, token_counts
 from uptimekit.sources.tables import load_table
 
 
@@ -26,3 +26,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, text measures, the base rule and the verdict with its host's record."""
     return quality_rules.judge_documents(load_table(spark, folder, "documents"))
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, counted within the whole text."""
+    return token_counts.count_section_tokens(load_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences, with a checksum of their ids."""
+    pieces = packing.pack_documents(load_table(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

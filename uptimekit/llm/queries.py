@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.llm import decontamination, packing, quality_rules, token_counts
+from uptimekit.llm import decontamination, main_text, packing, quality_rules, secret_scan, token_counts, warc
+from uptimekit.session import scratch_location
 from uptimekit.sources.tables import load_table
 
 
@@ -45,3 +46,38 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back by index, and describe each record."""
+    location = scratch_location(spark, "warc")
+    index = warc.write_archives(load_table(spark, folder, "pages"), location)
+    return warc.read_records(index, location).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = load_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, out_col="text").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.scan_documents(load_table(spark, folder, "documents"))
+
+    def of(*kinds: str):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    def places(secrets):
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS),
+        F.sha2(places(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )

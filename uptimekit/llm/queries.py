@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.llm import decontamination, main_text, packing, quality_rules, secret_scan, token_counts, warc
+from uptimekit.llm import decontamination, main_text, near_duplicates, packing, quality_rules, secret_scan, token_counts, warc
 from uptimekit.session import scratch_location
 from uptimekit.sources.tables import load_table
 
@@ -81,3 +81,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(places(of("assign", "access", "hex")), 256).alias("base_sha256"),
         places(F.col("secrets")).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its near-duplicate group and whether it stands for it."""
+    return near_duplicates.group_near_duplicates(load_table(spark, folder, "documents"))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.llm import decontamination, main_text, near_duplicates, packing, quality_rules, secret_scan, token_counts, warc
+from uptimekit.llm import (
+    decontamination,
+    main_text,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    token_counts,
+    warc,
+)
 from uptimekit.session import scratch_location
 from uptimekit.sources.tables import load_table
 
@@ -86,3 +96,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate group and whether it stands for it."""
     return near_duplicates.group_near_duplicates(load_table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What repeated passages take from every document, with a digest of the bytes that stay."""
+    rest = repeated_passages.remove_repeated_passages(load_table(spark, folder, "documents"))
+    return rest.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -8,9 +8,10 @@ estimated from all registers, corrected for chance collisions, and candidates
 that may reach the threshold are confirmed on their full sets.
 
 Within a bucket, members are first compared with two hubs only. Once the links
-found so far have been merged into groups, only members of different groups
-are compared with each other. So a large group of copies costs comparisons in
-proportion to its size, and no link between groups is lost.
+found so far have been merged into groups, members of different groups are
+compared where their distances to the bucket's hub leave a link possible. So a
+large group of copies costs comparisons in proportion to its size, and no link
+between groups is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptimekit.llm.byte_hashing import mix, shingle_sets, text_blocks
@@ -43,6 +44,11 @@ _BAND_FACTORS = _draw.integers(0, 1 << 64, BAND_REGISTERS, np.uint64) | np.uint6
 _BAND_SALTS = _draw.integers(0, 1 << 64, BANDS, np.uint64)
 
 
+def text_shingles(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return next(shingle_sets(data, np.array([0, len(data)]), SHINGLE_WORDS))
+
+
 def registers(shingles: np.ndarray) -> np.ndarray:
     """HyperMinHash registers of a non-empty set of 64-bit hashes."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -127,8 +133,7 @@ def confirmed_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, perc
             if text not in sets:
                 if len(sets) >= 64:
                     sets.clear()
-                data = np.frombuffer(text.encode(), np.uint8)
-                sets[text] = next(shingle_sets(data, np.array([0, len(data)]), SHINGLE_WORDS))
+                sets[text] = text_shingles(text)
             return sets[text]
 
         for first, second in batches:
@@ -167,24 +172,69 @@ def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent:
         F.max_by("doc", F.struct("met", F.xxhash64("doc"))).alias("origin"),
         F.min_by("doc", F.xxhash64("doc", "key")).alias("other"),
     )
-    around = members.join(hubs, "key")
+    around = reliable_checkpoint(members.join(hubs, "key").select("key", "doc", "origin", "other"))
     near_hubs = reliable_checkpoint(_pairs(around, "origin").union(_pairs(around, "other")).distinct())
     links = confirmed_links(near_hubs, sketches, docs, percent)
     groups = connected_components(links)
-    labelled = members.join(groups, members["doc"] == groups["node"], "left").select(
-        "key", "doc", F.coalesce("component", "doc").alias("component")
+    labelled = around.join(groups, around["doc"] == groups["node"], "left").select(
+        "key", "doc", "origin", F.coalesce("component", "doc").alias("component")
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where(F.col("low") < F.col("high")).select("key")
-    open_members = reliable_checkpoint(labelled.join(mixed, "key"))
-    left, right = open_members.alias("l"), open_members.alias("r")
-    across = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component")))
-    rest = across.select(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).distinct()
-    rest = reliable_checkpoint(rest.join(near_hubs, ["a", "b"], "left_anti"))
-    more = confirmed_links(rest, sketches, docs, percent)
+    apart = labelled.join(mixed.where("low < high").select("key"), "key").select("doc", "origin", "component").distinct()
+    rest = _possible_links(reliable_checkpoint(apart), docs, percent).join(near_hubs, ["a", "b"], "left_anti")
+    more = confirmed_links(reliable_checkpoint(rest), sketches, docs, percent)
     return connected_components(links.union(more))
 
 
+def _possible_links(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups around one origin that can still be similar enough.
+
+    Two sets share at most what both have in common with the origin, plus what
+    is new in both. So a document too far from the origin can only be linked to
+    one that is small enough, or that shares something the origin lacks. Both
+    cases are equality joins that leave out nearly all members of a large group.
+    """
+
+    @F.pandas_udf("struct<n:long,common:long,added:array<long>>")
+    def against_origin(first: pd.Series, second: pd.Series) -> pd.DataFrame:
+        rows, sets = [], {}
+        for text, origin in zip(first, second):
+            if origin not in sets:
+                sets = {origin: text_shingles(origin)}
+            own = text_shingles(text)
+            added = np.setdiff1d(own, sets[origin], assume_unique=True)
+            rows.append((len(own), len(own) - len(added), added.view(np.int64)))
+        return pd.DataFrame(rows, columns=["n", "common", "added"])
+
+    pairs = apart.select(F.col("doc").alias("a"), F.col("origin").alias("b"), "component")
+    origins = apart.where("doc = origin").select("origin", F.col("component").alias("home")).distinct()
+    placed = reliable_checkpoint(
+        _join_both(broadcast_if_small(pairs), docs)
+        .select(F.col("a").alias("doc"), F.col("b").alias("origin"), "component", against_origin("text_a", "text_b").alias("m"))
+        .select("doc", "origin", "component", "m.*")
+        .join(origins, "origin")
+    )
+    step = lambda size: F.floor(F.log(size) / np.log(1.05)).cast("int")
+    least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
+    outside = placed.where("component != home")
+    small = outside.where(most >= least).withColumn("size_step", F.explode(F.sequence(step(least), step(most))))
+    by_size = placed.withColumn("size_step", step(F.col("n")))
+    by_added = [x.withColumn("added_one", F.explode("added")) for x in (outside, placed)]
+
+    def meet(x: DataFrame, y: DataFrame, on: str, both_new: Column) -> DataFrame:
+        shared = F.least("x.common", "y.common") + both_new
+        enough = (100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n"))
+        same = (F.col("x.origin") == F.col("y.origin")) & (F.col(f"x.{on}") == F.col(f"y.{on}"))
+        return (
+            x.alias("x")
+            .join(y.alias("y"), same & enough & (F.col("x.component") != F.col("y.component")))
+            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+        )
+
+    new = F.least(F.size("x.added"), F.size("y.added"))
+    return meet(small, by_size, "size_step", F.lit(0)).union(meet(*by_added, "added_one", new)).distinct()
+
+
 def group_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = MIN_SIMILARITY_PERCENT
 ) -> DataFrame:

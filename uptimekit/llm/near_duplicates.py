@@ -166,13 +166,17 @@ def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent:
     shared = banded.groupBy("key").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("doc").alias("high"))
     shared = shared.where(F.col("low") < F.col("high")).select("key", "n")
     members = reliable_checkpoint(banded.join(shared, "key"))
-    # The document that meets most others is the likeliest origin of a group.
-    ranked = members.join(members.groupBy("doc").agg(F.sum("n").alias("met")), "doc")
-    hubs = ranked.groupBy("key").agg(
-        F.max_by("doc", F.struct("met", F.xxhash64("doc"))).alias("origin"),
-        F.min_by("doc", F.xxhash64("doc", "key")).alias("other"),
+    # The document that meets most others is the likeliest origin of a group. Buckets of one
+    # group share it through their own busiest members, so few documents serve as hubs.
+    met = members.groupBy("doc").agg(F.sum("n").alias("met"))
+    busiest = members.join(met, "doc").groupBy("key").agg(
+        F.max(F.struct("met", "doc")).alias("top"), F.min_by("doc", F.xxhash64("doc", "key")).alias("other")
+    )
+    around = reliable_checkpoint(members.join(busiest, "key").select("key", "doc", "top", "other"))
+    origins = around.groupBy(F.col("doc").alias("busy")).agg(F.max("top")["doc"].alias("origin"))
+    around = reliable_checkpoint(
+        around.join(origins, around["top"]["doc"] == origins["busy"]).select("key", "doc", "origin", "other")
     )
-    around = reliable_checkpoint(members.join(hubs, "key").select("key", "doc", "origin", "other"))
     near_hubs = reliable_checkpoint(_pairs(around, "origin").union(_pairs(around, "other")).distinct())
     links = confirmed_links(near_hubs, sketches, docs, percent)
     groups = connected_components(links)
@@ -181,12 +185,12 @@ def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent:
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = labelled.join(mixed.where("low < high").select("key"), "key").select("doc", "origin", "component").distinct()
-    rest = _possible_links(reliable_checkpoint(apart), docs, percent).join(near_hubs, ["a", "b"], "left_anti")
+    rest = _possible_links(reliable_checkpoint(apart), groups, docs, percent).join(near_hubs, ["a", "b"], "left_anti")
     more = confirmed_links(reliable_checkpoint(rest), sketches, docs, percent)
     return connected_components(links.union(more))
 
 
-def _possible_links(apart: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _possible_links(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs of different groups around one origin that can still be similar enough.
 
     Two sets share at most what both have in common with the origin, plus what
@@ -207,12 +211,13 @@ def _possible_links(apart: DataFrame, docs: DataFrame, percent: int) -> DataFram
         return pd.DataFrame(rows, columns=["n", "common", "added"])
 
     pairs = apart.select(F.col("doc").alias("a"), F.col("origin").alias("b"), "component")
-    origins = apart.where("doc = origin").select("origin", F.col("component").alias("home")).distinct()
+    homes = groups.select(F.col("node").alias("origin"), F.col("component").alias("home"))
     placed = reliable_checkpoint(
         _join_both(broadcast_if_small(pairs), docs)
         .select(F.col("a").alias("doc"), F.col("b").alias("origin"), "component", against_origin("text_a", "text_b").alias("m"))
         .select("doc", "origin", "component", "m.*")
-        .join(origins, "origin")
+        .join(homes, "origin", "left")
+        .withColumn("home", F.coalesce("home", "origin"))
     )
     step = lambda size: F.floor(F.log(size) / np.log(1.05)).cast("int")
     least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")

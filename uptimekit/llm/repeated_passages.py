@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from uptimekit.session import reliable_checkpoint
 LENGTH = 200
 ANCHOR_BYTES = 40
 RANGE_SIZES = (16, 1)
+# Rows of one or a few numbers, some 50 MB at most; more are joined by shuffle.
+MAX_BROADCAST_NUMBERS = 2_000_000
 RANGE_SCHEMA = "doc long, place long, start long, n long, core long, whole long"
 _NAMES = ["doc", "place", "start", "n", "core", "whole"]
 # Low bits of an anchor's rank hold its place, so the leftmost of equal hashes wins.
@@ -104,13 +107,31 @@ def _cut(ranges: DataFrame, docs: DataFrame, size: int, length: int) -> DataFram
                 yield _batch(pa.array(np.full(len(out[0]), doc.as_py())), *out)
 
     by_doc = ranges.groupBy("doc").agg(F.collect_list(F.struct("place", "start", "n")).alias("ranges"))
-    return _texts_of(docs, ranges).join(by_doc, "doc").mapInArrow(cut, RANGE_SCHEMA)
+    return _with_ranges(docs.select("doc", "text"), by_doc).mapInArrow(cut, RANGE_SCHEMA)
 
 
-def _texts_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """One (doc, text) for each document that ``rows`` names."""
-    named = reliable_checkpoint(rows.select("doc").distinct())
-    return docs.select("doc", "text").join(broadcast_if_small(named), "doc", "left_semi").dropDuplicates(["doc"])
+def _with_ranges(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
+    """Documents that have ranges, with these; texts move only if the ranges are too many to broadcast."""
+    by_doc = reliable_checkpoint(by_doc)
+    total = by_doc.agg(F.sum(F.size("ranges"))).first()[0] or 0
+    if total <= MAX_BROADCAST_NUMBERS:
+        return docs.join(F.broadcast(by_doc), "doc")
+    named = broadcast_if_small(by_doc.select("doc"), MAX_BROADCAST_NUMBERS)
+    return docs.join(named, "doc", "left_semi").join(by_doc, "doc")
+
+
+def merged(ranges: pd.Series) -> pd.Series:
+    """Ranges sorted, with those that touch or overlap made one."""
+    out = []
+    for spans in ranges:
+        joined: list[list[int]] = []
+        for start, n in sorted((s["start"], s["n"]) for s in spans):
+            if joined and start <= joined[-1][1]:
+                joined[-1][1] = max(joined[-1][1], start + n)
+            else:
+                joined.append([start, start + n])
+        out.append([{"start": a, "n": b - a} for a, b in joined])
+    return pd.Series(out, dtype=object)
 
 
 def _judge(ranges: DataFrame) -> DataFrame:
@@ -131,7 +152,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = _find_ranges(docs, length).groupBy(F.col("core").alias("anchor")).agg(F.count("*").alias("n_anchor"))
     found = _find_ranges(docs, length)
     repeated = anchors.where("n_anchor > 1").select("anchor")
-    ranges = stored(found.join(repeated, found["core"] == repeated["anchor"], "left_semi"), "ranges")
+    repeated = broadcast_if_small(reliable_checkpoint(repeated), MAX_BROADCAST_NUMBERS)
+    ranges = stored(found.join(repeated, F.col("core") == F.col("anchor"), "left_semi"), "ranges")
     parts = []
     for size in (*RANGE_SIZES, None):
         judged = _judge(ranges)
@@ -168,8 +190,10 @@ def remove_repeated_passages(
     text = F.coalesce(F.col(text_col), F.lit(""))
     wanted = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("doc"))
     ranges = reliable_checkpoint(repeated_ranges(wanted, length))
-    by_doc = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
-    named = broadcast_if_small(reliable_checkpoint(ranges.select("doc").distinct()))
+    merge = F.pandas_udf(merged, "array<struct<start:long,n:long>>")
+    by_doc = ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
+    by_doc = reliable_checkpoint(by_doc.withColumn("ranges", merge("ranges")))
+    named = broadcast_if_small(by_doc.select("doc"), MAX_BROADCAST_NUMBERS)
     id_type = wanted.schema["id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +210,7 @@ def remove_repeated_passages(
                 names=["id", "kept", "n_bytes", "n_spans"],
             )
 
-    touched = wanted.join(named, "doc", "left_semi").join(by_doc, "doc").select("id", "text", "ranges")
+    touched = _with_ranges(wanted, by_doc).select("id", "text", "ranges")
     whole = wanted.join(named, "doc", "left_anti").select(
         "id",
         F.encode("text", "UTF-8").alias("kept"),

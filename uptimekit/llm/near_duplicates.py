@@ -8,10 +8,10 @@ estimated from all registers, corrected for chance collisions, and candidates
 that may reach the threshold are confirmed on their full sets.
 
 Within a bucket, members are first compared with two hubs only. Once the links
-found so far have been merged into groups, members of different groups are
-compared where their distances to the bucket's hub leave a link possible. So a
+found so far have been merged into groups, the members left outside the hub's
+group are compared with all others in blocks, on their full sets. So most of a
 large group of copies costs comparisons in proportion to its size, and no link
-between groups is lost.
+between documents that met in a bucket is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptimekit.llm.byte_hashing import mix, shingle_sets, text_blocks
@@ -36,6 +36,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 # Four standard deviations of an estimate at the threshold.
 ESTIMATE_MARGIN = 0.115
+BLOCK_DOCS = 500
 
 _draw = np.random.Generator(np.random.PCG64(7))
 _FACTORS = _draw.integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
@@ -185,59 +186,62 @@ def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent:
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = labelled.join(mixed.where("low < high").select("key"), "key").select("doc", "origin", "component").distinct()
-    rest = _possible_links(reliable_checkpoint(apart), groups, docs, percent).join(near_hubs, ["a", "b"], "left_anti")
-    more = confirmed_links(reliable_checkpoint(rest), sketches, docs, percent)
+    more = _links_across(reliable_checkpoint(apart), groups, docs, percent)
     return connected_components(links.union(more))
 
 
-def _possible_links(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups around one origin that can still be similar enough.
+def _links_across(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different groups that met around one origin.
 
-    Two sets share at most what both have in common with the origin, plus what
-    is new in both. So a document too far from the origin can only be linked to
-    one that is small enough, or that shares something the origin lacks. Both
-    cases are equality joins that leave out nearly all members of a large group.
+    Members outside the origin's own group are compared with all others around
+    it. Both sides are split into blocks of about ``BLOCK_DOCS`` documents; one
+    task takes a pair of blocks, and one link per document and group leaves it.
     """
-
-    @F.pandas_udf("struct<n:long,common:long,added:array<long>>")
-    def against_origin(first: pd.Series, second: pd.Series) -> pd.DataFrame:
-        rows, sets = [], {}
-        for text, origin in zip(first, second):
-            if origin not in sets:
-                sets = {origin: text_shingles(origin)}
-            own = text_shingles(text)
-            added = np.setdiff1d(own, sets[origin], assume_unique=True)
-            rows.append((len(own), len(own) - len(added), added.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "common", "added"])
-
-    pairs = apart.select(F.col("doc").alias("a"), F.col("origin").alias("b"), "component")
     homes = groups.select(F.col("node").alias("origin"), F.col("component").alias("home"))
-    placed = reliable_checkpoint(
-        _join_both(broadcast_if_small(pairs), docs)
-        .select(F.col("a").alias("doc"), F.col("b").alias("origin"), "component", against_origin("text_a", "text_b").alias("m"))
-        .select("doc", "origin", "component", "m.*")
-        .join(homes, "origin", "left")
-        .withColumn("home", F.coalesce("home", "origin"))
+    placed = apart.join(homes, "origin", "left").withColumn(
+        "outside", F.col("component") != F.coalesce("home", "origin")
+    )
+    blocks = lambda rows: F.ceil(rows / BLOCK_DOCS).cast("int")
+    sizes = placed.groupBy("origin").agg(
+        blocks(F.count("*")).alias("n_all"), blocks(F.count_if("outside")).alias("n_outside")
     )
-    step = lambda size: F.floor(F.log(size) / np.log(1.05)).cast("int")
-    least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("common") * (100 + percent) / percent) - F.col("n")
-    outside = placed.where("component != home")
-    small = outside.where(most >= least).withColumn("size_step", F.explode(F.sequence(step(least), step(most))))
-    by_size = placed.withColumn("size_step", step(F.col("n")))
-    by_added = [x.withColumn("added_one", F.explode("added")) for x in (outside, placed)]
-
-    def meet(x: DataFrame, y: DataFrame, on: str, both_new: Column) -> DataFrame:
-        shared = F.least("x.common", "y.common") + both_new
-        enough = (100 + percent) * shared >= percent * (F.col("x.n") + F.col("y.n"))
-        same = (F.col("x.origin") == F.col("y.origin")) & (F.col(f"x.{on}") == F.col(f"y.{on}"))
-        return (
-            x.alias("x")
-            .join(y.alias("y"), same & enough & (F.col("x.component") != F.col("y.component")))
-            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-        )
-
-    new = F.least(F.size("x.added"), F.size("y.added"))
-    return meet(small, by_size, "size_step", F.lit(0)).union(meet(*by_added, "added_one", new)).distinct()
+    placed = placed.join(sizes.where("n_outside > 0"), "origin").select("doc", "origin", "component", "outside", "n_all", "n_outside")
+    texts = docs.join(broadcast_if_small(reliable_checkpoint(placed)), "doc")
+    own = lambda n: F.pmod(F.xxhash64("doc"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["origin", "doc", "component", "text"]
+    left = texts.where("outside").select(*columns, F.lit(True).alias("asks"), own("n_outside").alias("i"), every("n_all").alias("j"))
+    right = texts.select(*columns, F.lit(False).alias("asks"), own("n_all").alias("j"), every("n_outside").alias("i"))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates(["asks", "doc", "text"])
+        asks = block["asks"].to_numpy()
+        common, size = common_shingles([text_shingles(t) for t in block["text"]], asks)
+        group = block["component"].to_numpy()
+        enough = (100 + percent) * common >= percent * (size[asks][:, None] + size[~asks])
+        x, y = np.nonzero(enough & (group[asks][:, None] != group[~asks]))
+        doc = block["doc"].to_numpy()
+        found = pd.DataFrame({"a": doc[asks][x], "b": doc[~asks][y], "group": group[~asks][y]})
+        return found.drop_duplicates(["a", "group"])[["a", "b"]]
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    pairs = left.unionByName(right).groupBy("origin", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}")
+    return reliable_checkpoint(pairs.distinct())
+
+
+def common_shingles(sets: list[np.ndarray], asks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that each asking set shares with each other one, and the size of every set."""
+    size = np.array([len(s) for s in sets])
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    shingle, row = shingle[order], np.repeat(np.arange(len(sets)), size)[order]
+    common = np.zeros((asks.sum(), (~asks).sum()), np.float32)
+    for first in range(0, int(shingle[-1]) + 1, 4096):
+        part = slice(*np.searchsorted(shingle, [first, first + 4096]))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[row[part], shingle[part] - first] = 1
+        common += held[asks] @ held[~asks].T
+    return common, size
 
 
 def group_near_duplicates(

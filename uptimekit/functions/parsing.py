@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 TRACE_SEPARATOR = "[ \\t\\n\\r\\x0B\\f]+"
 
 # An integer token: optional sign, then ASCII digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 # A decimal token: optional sign, ASCII digits with an optional fraction,
 # optional exponent. NaN, Infinity, hex, commas and colons do not match.
-DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 # A line whose characters are all at or below U+0020 counts as blank.
-BLANK_PATTERN = "^[\\x00-\\x20]*$"
+BLANK_PATTERN = "^[\\x00-\\x20]*\\z"
 
 # The value of an event type token (or column) that marks an active interval.
 ACTIVE_EVENT_TYPE = "1"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uptimekit.session import reliable_checkpoint
 from uptimekit.functions.parsing import ACTIVE_EVENT_TYPE, truncate_seconds
 from uptimekit.operators.fleet import top_machines
 from uptimekit.operators.intervals import is_active
@@ -106,11 +107,7 @@ def machine_row_share(events: DataFrame, k: int = MACHINE_SHARE_TOP) -> DataFram
     share tells how much skew a per-machine shuffle would face without
     map-side aggregation.
     """
-    total = events.agg(F.count("*")).scalar()
-    per_machine = (
-        events.where(F.col("node_id").isNotNull())
-        .groupBy("node_id")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("share", F.col("n_rows") / total)
-    )
+    counts = reliable_checkpoint(events.groupBy("node_id").agg(F.count("*").alias("n_rows")))
+    total = counts.agg(F.sum("n_rows")).scalar()
+    per_machine = counts.where(F.col("node_id").isNotNull()).withColumn("share", F.col("n_rows") / total)
     return top_machines(per_machine, "n_rows", ["n_rows", "share"], k)

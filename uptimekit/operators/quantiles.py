@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 # Sketch accuracy for approximate quantiles: relative rank error is about
 # 1 / accuracy, so 10,000 keeps answers well inside one percent of rank.
 APPROX_ACCURACY = 10_000
+APPROX_GRID = 1_000
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -153,12 +154,30 @@ def exact_percentiles(
 def approx_percentiles(
     df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Approximate percentiles per group from a Greenwald-Khanna sketch: ``by..., n, q``."""
-    return df.where(F.col(value).isNotNull()).groupBy(*by).agg(
+    """Approximate percentiles per group from a Greenwald-Khanna sketch: ``by..., n, q``.
+
+    The sketch returns elements, which in a small group lie far from the
+    percentile between them. So it is asked for a fixed grid of ranks, and the
+    elements around rank ``p * (n - 1)`` are interpolated.
+    """
+    grid = [i / APPROX_GRID for i in range(1, APPROX_GRID + 1)]
+    sketched = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.percentile_approx(F.col(value), list(ps), APPROX_ACCURACY).alias("q"),
+        F.percentile_approx(F.col(value), grid, APPROX_ACCURACY).alias("_grid"),
     )
 
+    def element(rank):
+        at = F.round((rank + 0.5) / F.col("n") * APPROX_GRID).cast("int")
+        return F.get("_grid", F.greatest(F.least(at, F.lit(APPROX_GRID)), F.lit(1)) - 1)
+
+    def interpolated(p: float):
+        rank = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = element(F.floor(rank)), element(F.ceil(rank))
+        return low + (high - low) * (rank - F.floor(rank))
+
+    found = F.array(*[interpolated(p) for p in ps])
+    return sketched.select(*by, "n", F.when(F.col("n") > 0, found).alias("q"))
+
 
 def percentile_rows(table: DataFrame, ps: Sequence[float], name: str = "value") -> DataFrame:
     """One row per requested ``p`` from an ``exact_percentiles``/``approx_percentiles`` row."""

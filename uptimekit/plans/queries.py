@@ -36,6 +36,11 @@ def events_profile(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.activity_profile(events_intervals(spark, folder))
 
 
+def stored_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity profile, written once for queries that pass over it more than once."""
+    return reliable_checkpoint(events_profile(spark, folder))
+
+
 def events_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.with_utilization(events_profile(spark, folder))
 
@@ -156,21 +161,21 @@ def with_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_start_offset(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's first start as days after the earliest start in the fleet."""
-    return fleet.with_start_offset(events_profile(spark, folder)).select(
+    return fleet.with_start_offset(stored_profile(spark, folder)).select(
         "node_id", "start_epoch", "start_day_offset"
     )
 
 
 def lifespan_quartile(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's lifespan group, cut at the quartiles of the span in days."""
-    return fleet.with_lifespan_quartile(events_profile(spark, folder)).select(
+    return fleet.with_lifespan_quartile(stored_profile(spark, folder)).select(
         "node_id", "active_span_days", "lifespan_quartile", "quartile_no"
     )
 
 
 def enriched_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The activity profile with utilization and lifespan group, as the statistics read it."""
-    return fleet.enriched_profile(events_profile(spark, folder))
+    return fleet.enriched_profile(stored_profile(spark, folder))
 
 
 def fleet_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,38 +326,38 @@ def fit_band_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Span, utilization and start offset per machine, complete rows only."""
-    return mv.feature_rows(events_profile(spark, folder))
+    return mv.feature_rows(stored_profile(spark, folder))
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """Z-scores of the three features with the population deviation."""
-    return mv.standardized_features(events_profile(spark, folder)).select(
+    return mv.standardized_features(stored_profile(spark, folder)).select(
         "node_id", *mv.Z_COLUMNS
     )
 
 
 def pca_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Eigenvalue and variance share of the first two principal components."""
-    _, model = mv.pca_of(events_profile(spark, folder))
+    _, model = mv.pca_of(stored_profile(spark, folder))
     return mv.variance_frame(spark, model)
 
 
 def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of the three features in the first two principal components."""
-    _, model = mv.pca_of(events_profile(spark, folder))
+    _, model = mv.pca_of(stored_profile(spark, folder))
     return mv.loadings_frame(spark, model)
 
 
 def pca_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's coordinates on the first two principal components."""
-    z, model = mv.pca_of(events_profile(spark, folder))
+    z, model = mv.pca_of(stored_profile(spark, folder))
     if model is None:
         return mv.empty(spark, mv.SCORES_SCHEMA)
     return mv.pca_scores(z, model, mv.Z_COLUMNS)
 
 
 def _clustered(spark: SparkSession, folder: str) -> DataFrame | None:
-    return mv.kmeans(mv.standardized_features(events_profile(spark, folder)), mv.Z_COLUMNS)
+    return mv.kmeans(mv.standardized_features(stored_profile(spark, folder)), mv.Z_COLUMNS)
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,7 +378,7 @@ def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def biplot_data(spark: SparkSession, folder: str) -> DataFrame:
     """Loading arrows of the features, scaled to the spread of the PCA scores."""
-    z, model = mv.pca_of(events_profile(spark, folder))
+    z, model = mv.pca_of(stored_profile(spark, folder))
     if model is None:
         return mv.empty(spark, mv.BIPLOT_SCHEMA)
     return mv.biplot_frame(mv.pca_scores(z, model, mv.Z_COLUMNS), model)
@@ -483,7 +488,7 @@ def quarantine_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def utilization_distribution_report(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram, density, ECDF and median of utilization, stacked as one table."""
-    return reports.utilization_distribution_report(events_utilization(spark, folder))
+    return reports.utilization_distribution_report(fleet.with_utilization(stored_profile(spark, folder)))
 
 
 def lifespan_boxplot_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,12 +498,12 @@ def lifespan_boxplot_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def joint_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fit line with band plus marginal histograms and densities of span and utilization."""
-    return reports.joint_analysis_report(events_utilization(spark, folder))
+    return reports.joint_analysis_report(fleet.with_utilization(stored_profile(spark, folder)))
 
 
 def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     """PCA scores with clusters, loading arrows and variance shares, as one table."""
-    return reports.pca_cluster_report(events_profile(spark, folder))
+    return reports.pca_cluster_report(stored_profile(spark, folder))
 
 
 # ---------------------------------------------------------------- streaming
@@ -510,7 +515,7 @@ def pca_cluster_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_machine_state(spark: SparkSession, folder: str) -> str:
     base = scratch_location(spark, "uptime-stream")
-    events = uptime_stream.event_stream(spark, folder, f"{TRACE_EVENTS}.parquet")
+    events = uptime_stream.event_stream(spark, tables.stream_path(folder, TRACE_EVENTS))
     query = uptime_stream.start_machine_state(events, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return f"{base}/table"
@@ -534,7 +539,7 @@ def stream_qualifying_machines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Trace text parsed by a streaming run, skipped lines quarantined."""
     base = scratch_location(spark, "trace-stream")
-    lines = trace_stream.line_stream(spark, folder, f"{TRACE_LINES}.parquet")
+    lines = trace_stream.line_stream(spark, tables.stream_path(folder, TRACE_LINES))
     query = trace_stream.start_trace_parsing(lines, f"{base}/out", f"{base}/checkpoint")
     query.awaitTermination()
     return trace_stream.parsed_events(spark, f"{base}/out")

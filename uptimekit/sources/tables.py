@@ -22,6 +22,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Pattern for streaming a stored table, be it one file or a folder of part files.
+
+    File streams take a folder or a pattern. This pattern matches the table
+    itself, so the files inside it count whatever their names are.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def trace_events(spark: SparkSession, folder: str) -> DataFrame:
     """Structured events: event_id, node_id, event_type, start_time, end_time, source_file, received_at."""
     return load_table(spark, folder, TRACE_EVENTS)

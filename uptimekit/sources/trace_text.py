@@ -22,7 +22,7 @@ from uptimekit.functions.parsing import (
     parse_seconds,
     trace_tokens,
 )
-from uptimekit.session import reliable_checkpoint
+from uptimekit.session import scratch_location
 
 REASON_COMMENT = "comment"
 REASON_BLANK = "blank"
@@ -35,11 +35,6 @@ MALFORMED_REASONS = (REASON_BAD_ID, REASON_BAD_START, REASON_BAD_END)
 EVENT_COLUMNS = ["file_name", "line_no", "node_id", "event_type", "start_s", "end_s"]
 
 
-# Largest per-split table (one row per file split) that is broadcast when
-# numbering lines; beyond it the split table is joined by a shuffle.
-MAX_BROADCAST_SPLITS = 200_000
-
-
 def read_trace_files(
     spark: SparkSession, paths: str | list[str], line_numbers: bool = False
 ) -> DataFrame:
@@ -48,10 +43,9 @@ def read_trace_files(
     Returns ``file_name, line_no, line``. Without ``line_numbers`` this is a
     single pass and ``line_no`` is null. With them, line numbers come from
     each split's byte offset and the row order inside the split, so no file
-    is read whole by one task: a first pass counts lines per split (one row
-    per split, checkpointed), and a second pass adds the counts of the
-    file's earlier splits. The split table is broadcast when it is small
-    enough, and joined by a shuffle otherwise.
+    is read whole by one task. Spark may split files differently each time it
+    plans a scan, so the lines are read once and written to scratch space with
+    their split; counting and numbering both start from that copy.
     """
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -61,6 +55,9 @@ def read_trace_files(
     )
     if not line_numbers:
         return raw.select("file_name", F.lit(None).cast("int").alias("line_no"), "line")
+    copy = scratch_location(spark, "trace-lines")
+    raw.write.parquet(copy)
+    raw = spark.read.parquet(copy)
     blocks = raw.groupBy("file_name", "block_start").agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("n_lines")
     )
@@ -70,9 +67,6 @@ def read_trace_files(
     blocks = blocks.withColumn(
         "lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0))
     )
-    blocks = reliable_checkpoint(blocks)
-    if blocks.count() <= MAX_BROADCAST_SPLITS:
-        blocks = F.broadcast(blocks)
     return raw.join(blocks, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_row_id") + F.col("lines_before") + 1)

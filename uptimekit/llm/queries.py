@@ -9,6 +9,7 @@ from uptimekit.llm import (
     decontamination,
     main_text,
     near_duplicates,
+    ngram_model,
     packing,
     quality_rules,
     repeated_passages,
@@ -108,3 +109,8 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under the n-grams of the rest of the corpus."""
+    return ngram_model.score_documents(load_table(spark, folder, "documents"))

@@ -30,17 +30,3 @@ def fixed_decimals(value: Column, places: int) -> Column:
     grouping, so the text is built from the rounded value as a decimal.
     """
     return F.round(value, places).cast(f"decimal(38,{places})").cast("string")
-
-
-def profile_line(df_cols: dict[str, Column] | None = None) -> Column:
-    """One comma-separated profile line from the five profile columns."""
-    c = df_cols or {name: F.col(name) for name in PROFILE_COLUMNS}
-    fields = [
-        c["node_id"].cast("string"),
-        fixed_decimals(c["avg_hours_per_day"], 4),
-        fixed_decimals(c["active_span_days"], 2),
-        c["start_epoch"].cast("string"),
-        c["end_epoch"].cast("string"),
-    ]
-    # A missing value is written as an empty field, so the field count stays 5.
-    return F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])

@@ -171,8 +171,3 @@ def fleet_model_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     if clusters is not None:
         tables["cluster_labels"] = clusters.select("node_id", "cluster")
     return tables
-
-
-def fleet_report_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The statistics job's side outputs, each computed from the same enriched rows."""
-    return {**fleet_summary_tables(enriched), **fleet_model_tables(enriched)}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import audits, fleet, intervals, quantiles
+from uptimekit.operators import audits, fleet, fleet_trends, intervals, quantiles
 from uptimekit.operators import distribution as dist
 from uptimekit.operators import multivariate as mv
 from uptimekit.operators import regression as reg
@@ -576,3 +576,21 @@ def daily_active_fleet(spark: SparkSession, folder: str) -> DataFrame:
 def idle_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine, idle time between merged active intervals and the longest idle spell."""
     return intervals.idle_spells(events_intervals(spark, folder))
+
+
+# -------------------------------------------------------------- fleet trends
+
+
+def collector_lag_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector and month, the median and 95th percentile delay from interval end to arrival."""
+    return fleet_trends.collector_lag_trend(tables.trace_events(spark, folder))
+
+
+def weekly_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Active machine seconds in each hour of the week, to schedule work when most machines are on."""
+    return fleet_trends.weekly_availability(events_intervals(spark, folder))
+
+
+def session_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated share of sessions that outlast each number of hours, open sessions included."""
+    return fleet_trends.session_survival(tables.trace_events(spark, folder))

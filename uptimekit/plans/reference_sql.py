@@ -672,6 +672,43 @@ FROM per_file f JOIN originals o USING (content, n_lines)
 WHERE o.copies > 1 AND f.file_name <> o.original_file
 """
 
+COLLECTOR_LAG_TREND = """
+SELECT collector, month, count(*) AS n_rows,
+       quantile_cont(delay_s, 0.5) AS median_delay_s, quantile_cont(delay_s, 0.95) AS p95_delay_s
+FROM (SELECT nullif(regexp_extract(source_file, '(?:^|/)(collector-[0-9]+)/', 1), '') AS collector,
+             strftime(received_at, '%Y-%m') AS month,
+             floor(epoch(received_at)) - trunc(end_time) AS delay_s
+      FROM trace_events WHERE end_time IS NOT NULL) d
+GROUP BY collector, month
+"""
+
+# Every interval is cut at whole hours here; the Spark query never cuts one.
+WEEKLY_AVAILABILITY = f"""
+SELECT CAST(slot // 24 + 1 AS INTEGER) AS weekday, CAST(slot % 24 AS INTEGER) AS hour, active_s,
+       CASE WHEN sum(active_s) OVER () > 0 THEN active_s / sum(active_s) OVER () END AS share
+FROM (SELECT slot, CAST(coalesce(sum(least(end_s, (h + 1) * 3600) - greatest(start_s, h * 3600)), 0) AS BIGINT) AS active_s
+      FROM range(168) slots(slot)
+      LEFT JOIN (SELECT start_s, end_s, unnest(range(start_s // 3600, (end_s - 1) // 3600 + 1)) AS h
+                 FROM ({EVENT_INTERVALS}) i WHERE start_s > 0 AND end_s > start_s) p
+             ON (h + 72) % 168 = slot
+      GROUP BY slot) s
+"""
+
+SESSION_SURVIVAL = """
+WITH sessions AS (
+    SELECT CAST(floor((CASE WHEN end_time IS NULL THEN floor(epoch(received_at)) ELSE trunc(end_time) END
+                       - trunc(start_time)) / 3600) AS BIGINT) AS hours,
+           end_time IS NOT NULL AS ended
+    FROM trace_events WHERE event_type = '1' AND node_id IS NOT NULL AND start_time > 0),
+per_hour AS (
+    SELECT hours, count(*) AS n, count(*) FILTER (WHERE ended) AS n_ended
+    FROM sessions WHERE hours >= 0 GROUP BY hours),
+steps AS (
+    SELECT hours, CAST(sum(n) OVER (ORDER BY hours DESC) AS BIGINT) AS n_at_risk, n_ended FROM per_hour)
+SELECT hours, n_at_risk, n_ended, product(1 - n_ended / n_at_risk) OVER (ORDER BY hours) AS survival
+FROM steps WHERE n_ended > 0
+"""
+
 # Queries whose result the SQL above states, by query name.
 BY_QUERY: dict[str, str] = {
     "active_intervals": ACTIVE_INTERVALS,
@@ -734,4 +771,7 @@ BY_QUERY: dict[str, str] = {
     "daily_active_fleet": DAILY_ACTIVE_FLEET,
     "late_arrival_audit": LATE_ARRIVAL_AUDIT,
     "machine_row_share": MACHINE_ROW_SHARE,
+    "collector_lag_trend": COLLECTOR_LAG_TREND,
+    "weekly_availability": WEEKLY_AVAILABILITY,
+    "session_survival": SESSION_SURVIVAL,
 }

@@ -11,12 +11,31 @@ from uptimekit.session import reliable_checkpoint
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from every node of ``links`` (a, b): (node, component).
 
+    Every node first joins its smallest neighbour, its head. Links inside one
+    head's group are then settled and dropped, so the later passes see few
+    links even where thousands of nodes are densely linked.
+    """
+    links = reliable_checkpoint(links.select("a", "b").distinct())
+    both = links.union(links.select("b", "a"))
+    heads = reliable_checkpoint(
+        both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("head"))
+    )
+    for end in ("a", "b"):
+        links = links.join(heads.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("head", f"head_{end}")
+    between = links.where("head_a != head_b").select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
+    settled = _spread_labels(between).withColumnRenamed("node", "head")
+    return heads.join(settled, "head", "left").select("node", F.coalesce("component", "head").alias("component"))
+
+
+def _spread_labels(links: DataFrame) -> DataFrame:
+    """Components by passing the smallest label along links until none changes.
+
     Every pass takes the smallest label among a node's neighbours and then the
     label of that label, which halves the distance left, so long chains need
     few passes. Neighbours are reduced before the shuffle, so a node with very
     many links costs no more than others.
     """
-    both = reliable_checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
+    both = reliable_checkpoint(links.union(links.select("b", "a")).distinct())
     labels = reliable_checkpoint(
         both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
     )

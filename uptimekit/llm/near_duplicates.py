@@ -180,14 +180,15 @@ def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent:
     )
     near_hubs = reliable_checkpoint(_pairs(around, "origin").union(_pairs(around, "other")).distinct())
     links = confirmed_links(near_hubs, sketches, docs, percent)
-    groups = connected_components(links)
+    groups = reliable_checkpoint(connected_components(links))
     labelled = around.join(groups, around["doc"] == groups["node"], "left").select(
         "key", "doc", "origin", F.coalesce("component", "doc").alias("component")
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = labelled.join(mixed.where("low < high").select("key"), "key").select("doc", "origin", "component").distinct()
     more = _links_across(reliable_checkpoint(apart), groups, docs, percent)
-    return connected_components(links.union(more))
+    known = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.union(more))
 
 
 def _links_across(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:

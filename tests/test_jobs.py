@@ -68,7 +68,8 @@ def test_fleet_statistics_job(spark, sf0001, tmp_path):
     assert rows.count() > 0
     written = set(os.listdir(out))
     assert {"fleet_count", "top_utilization", "utilization_histogram", "box_stats",
-            "linear_fit", "pca_variance", "pca_loadings", "cluster_labels"} <= written
+            "linear_fit", "pca_variance", "pca_loadings", "cluster_labels", "box_points", "fit_band",
+            "marginals", "marginal_densities", "biplot_arrows"} <= written
     assert spark.read.parquet(f"{out}/utilization_histogram").count() == 30
 
 
@@ -109,3 +110,65 @@ def test_cli_fleet_statistics_from_csv_text(spark, tmp_path):
     assert spark.read.parquet(f"{out}/fleet_count").collect()[0].n == 5 + 4
     assert spark.read.parquet(f"{out}/utilization_histogram").count() == 30
     assert "pca_variance" in os.listdir(out)
+
+
+def test_clean_trace_job_keeps_each_event_once(spark, tmp_path):
+    # Made-up lines: one event in three notations, a fraction that differs, damaged and odd types.
+    first = ["# header", "0 7 1 100.5 200", "1\t7  1 1.005e2 200.0 extra", "2 7 ON 100.5 200", "3 x 1 1 2", ""]
+    second = ["0 7 1 100.5 200", "1 7 1 100.2504 200", "2 8 1 50 20", "3 9 -1 0 0"]
+    src = _write_traces(tmp_path / "raw", {"a.trace": first, "b.trace": second})
+    out = str(tmp_path / "clean")
+    for _ in range(2):  # a rerun replaces the output
+        assert cli.main(["clean-trace", "--input", src, "--output", out]) == 0
+    events = {tuple(r) for r in spark.read.parquet(f"{out}/events").collect()}
+    assert events == {(7, "1", 100.5, 200.0, 3), (7, "ON", 100.5, 200.0, 1), (7, "1", 100.2504, 200.0, 1),
+                      (8, "1", 50.0, 20.0, 1), (9, "-1", 0.0, 0.0, 1)}
+    text = _part_lines(f"{out}/trace")
+    assert text[0].startswith("#") and len(text) == 6
+    again = jobs.clean_trace_job(spark, f"{out}/trace", str(tmp_path / "again"), jobs.TEXT_FILES)
+    assert {tuple(r)[:4] for r in again.collect()} == {e[:4] for e in events}
+    totals = jobs.total_uptime_job(spark, f"{out}/trace", str(tmp_path / "totals"), jobs.TEXT_FILES)
+    assert dict(totals.collect()) == {7: 200, 8: -30}
+    reasons = {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert reasons == {"comment", "bad_id", "blank"}
+
+
+def test_merge_profiles_job_takes_latest_report_whole(spark, tmp_path):
+    files = {
+        "a.csv": [PROFILE_HEADER, "1,2.0000,10.00,0,900", "2,NaN,5.00,3,800", "3,1.0000,1.00,9,50", "bad"],
+        "b.csv": ["1,9.0000,99.00,0,899", "2,0.0000,4.00,1,800", "3,1.0000,1.00,-9,50", "3,1.0000,,-99,50",
+                  "4,,1.23456,-5,7"],
+    }
+    src = _write_traces(tmp_path / "runs", files)
+    out = str(tmp_path / "merged")
+    want = {(1, 2.0, 10.0, 0, 900), (2, 0.0, 4.0, 1, 800), (3, 1.0, 1.0, -9, 50), (4, None, 1.23456, -5, 7)}
+    rows = jobs.merge_profiles_job(spark, src, out, jobs.TEXT_FILES).collect()
+    assert {tuple(r)[:5] for r in rows} == want and {r.node_id: r.n_reports for r in rows} == {1: 2, 2: 2, 3: 3, 4: 1}
+    assert [r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["field_count"]
+    again = jobs.merge_profiles_job(spark, f"{out}/profile", str(tmp_path / "again"), jobs.TEXT_FILES)
+    assert {tuple(r)[:5] for r in again.collect()} == want
+
+
+def test_fleet_figures_job_scores_every_reported_row(spark, tmp_path):
+    data = [f"{1 + i % 4},{2 + i}.0000,{10 * i + 10}.00,{86400 * (i * i % 7)},99" for i in range(8)]
+    src = _write_traces(tmp_path / "p", {"a.csv": [PROFILE_HEADER, *data, data[0], "9,NaN,30.00,0,9"]})
+    out = str(tmp_path / "figures")
+    points = jobs.fleet_figures_job(spark, src, out, jobs.TEXT_FILES).collect()
+    assert len(points) == 10
+    empty = [p for p in points if p.node_id == 9][0]
+    assert empty.is_outlier is None and empty.pc1 is None and empty.cluster is None and empty.lifespan_quartile
+    scored = [p for p in points if p.node_id != 9]
+    assert {p.cluster for p in scored} == {0, 1, 2} and None not in {p.is_outlier for p in scored}
+    ones = [p for p in scored if p.node_id == 1]
+    assert len(ones) == 3 and len({round(p.pc1, 9) for p in ones}) == 2
+    assert abs(sum(p.pc1 for p in scored)) < 1e-9
+    arrows = spark.read.parquet(f"{out}/biplot_arrows").collect()
+    assert abs(arrows[0].scale - 0.8 * max(max(abs(p.pc1), abs(p.pc2)) for p in scored)) < 1e-12
+    assert spark.read.parquet(f"{out}/box_points").count() == 10
+    assert spark.read.parquet(f"{out}/fit_band").count() == 100
+
+
+def test_fleet_figures_job_of_one_machine_reported_often(spark, tmp_path):
+    src = _write_traces(tmp_path / "p", {"a.csv": [PROFILE_HEADER, *["5,2.0000,10.00,0,99"] * 6]})
+    points = jobs.fleet_figures_job(spark, src, str(tmp_path / "figures"), jobs.TEXT_FILES).collect()
+    assert len(points) == 6 and {p.cluster for p in points} == {0, 1, 2} and {p.pc1 for p in points} == {0.0}

@@ -153,6 +153,16 @@ def test_fit_band_bootstrap_reproducible(spark):
     assert mid.y_lo < mid.y_fit < mid.y_hi
 
 
+def test_fit_band_bootstrap_is_as_wide_as_the_analytic_band(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, float(a), float(2 * a + rng.normal(0, 3))) for i, a in enumerate(rng.uniform(0, 10, 3000))]
+    df = spark.createDataFrame(rows, "node_id bigint, x double, y double")
+    exact = {r.point: r.y_hi - r.y_lo for r in regression.fit_band_analytic(df, "x", "y").collect()}
+    for blocks in (300, regression.BOOTSTRAP_BLOCKS):
+        for r in regression.fit_band_bootstrap(df, "x", "y", blocks=blocks).collect():
+            assert 0.85 < (r.y_hi - r.y_lo) / exact[r.point] < 1.15
+
+
 def _exact_bounds(xs, p):
     return np.percentile(xs, max(p - 0.01, 0) * 100), np.percentile(xs, min(p + 0.01, 1) * 100)
 

@@ -23,10 +23,12 @@ def span_days(span_s: Column) -> Column:
     return F.round(span_s / SECONDS_PER_DAY, 2)
 
 
-def fixed_decimals(value: Column, places: int) -> Column:
-    """Text with exactly ``places`` decimals and a decimal point, whatever the locale.
+def full_decimals(value: Column, places: int) -> Column:
+    """Text with ``places`` decimals and a decimal point, whatever the locale.
 
-    ``format_number`` and ``format_string`` follow the JVM locale or add
-    grouping, so the text is built from the rounded value as a decimal.
+    A value with more decimals keeps them all, so reading the text back gives
+    the same double. ``format_number`` and ``format_string`` follow the JVM
+    locale or add grouping, so the text is built from a decimal.
     """
-    return F.round(value, places).cast(f"decimal(38,{places})").cast("string")
+    fixed = F.when(F.round(value, places) == value, value.try_cast(f"decimal(38,{places})"))
+    return F.coalesce(fixed.cast("string"), value.cast("string"))

@@ -6,6 +6,9 @@ Examples (with spark-submit, or plain ``python -m`` for a local session)::
     python -m uptimekit.plans.cli total-uptime --input lines.parquet --output out/totals --num-files 10
     python -m uptimekit.plans.cli qualifying --input traces/ --input-format text --output out/result
     python -m uptimekit.plans.cli fleet-statistics --input profiles/ --input-format text --output out/stats
+    python -m uptimekit.plans.cli fleet-figures --input profiles/ --output out/figures
+    python -m uptimekit.plans.cli clean-trace --input traces/ --output out/clean
+    python -m uptimekit.plans.cli merge-profiles --input profiles/ --output out/merged
     python -m uptimekit.plans.cli stream-uptime --input events/ --output out/state --checkpoint ckpt/state --trigger "1 minute"
     python -m uptimekit.plans.cli stream-trace --input lines/ --output out/parsed --checkpoint ckpt/parsed
 
@@ -38,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
         "job",
         choices=[
             "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
+            "fleet-figures", "clean-trace", "merge-profiles",
             "stream-uptime", "stream-trace", "compact-state", "quarantine-traces",
             "quarantine-profiles",
         ],
@@ -87,6 +91,12 @@ def main(argv: list[str] | None = None) -> int:
             spark, args.input, args.output, args.input_format, args.min_days, args.min_hours,
             args.num_files,
         )
+    elif args.job == "merge-profiles":
+        out = jobs.merge_profiles_job(spark, args.input, args.output, args.input_format, args.num_files)
+    elif args.job == "clean-trace":
+        out = jobs.clean_trace_job(spark, args.input, args.output, args.input_format)
+    elif args.job == "fleet-figures":
+        out = jobs.fleet_figures_job(spark, args.input, args.output, args.input_format)
     else:
         out = jobs.fleet_statistics_job(spark, args.input, args.output, args.input_format)
     print(f"{args.job}: {out.count()} rows written to {args.output}")

@@ -7,6 +7,9 @@
   A malformed active line fails the job before anything is committed.
 * ``fleet_statistics_job``: delivered profile CSV -> enriched fleet table ->
   statistical report tables written beside it.
+* ``fleet_figures_job``: the same tables plus every row as the figures show it.
+* ``clean_trace_job``: trace text -> each event once, as a table and as trace text.
+* ``merge_profiles_job``: profile CSV of many runs -> each machine's latest report.
 
 Inputs are either a table of lines (Parquet with ``file_name, line_no,
 line``) or raw text files. Writes replace earlier output at the target, and
@@ -119,29 +122,25 @@ def enrich_fleet(rows: DataFrame) -> DataFrame:
     )
 
 
-def fleet_statistics_job(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    input_format: str = LINES_TABLE,
-) -> DataFrame:
-    """Load delivered profile CSV, enrich it and write the fleet's report tables.
+def _write_fleet_tables(
+    spark: SparkSession, input_path: str, out: str, input_format: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Write the report tables of delivered profiles; returns the enriched rows and their scores.
 
     The enriched table is checkpointed once (to the session's checkpoint
     folder) and every report table is computed from that copy. An empty
     fleet writes only its count. PCA and clustering need at least 5 complete
-    feature rows. Returns the enriched rows.
+    feature rows.
     """
     lines = load_lines(spark, input_path, input_format)
-    rows = profile_csv.read_profile_csv(lines)
-    enriched = reliable_checkpoint(enrich_fleet(rows))
+    rows = enrich_fleet(profile_csv.read_profile_csv(lines))
+    enriched = reliable_checkpoint(rows.withColumn("row_id", F.monotonically_increasing_id()))
     n = enriched.count()
-    out = output_path.rstrip("/")
     count = enriched.agg(F.count("*").alias("n"))
     count.write.mode("overwrite").parquet(f"{out}/fleet_count")
     if n == 0:
         LOG.warning("empty fleet: no profile rows in %s", input_path)
-        return enriched
+        return enriched, None
 
     def write(item: tuple[str, DataFrame]) -> None:
         name, table = item
@@ -153,4 +152,73 @@ def fleet_statistics_job(
         models = pool.submit(reports.fleet_model_tables, enriched)
         list(pool.map(write, reports.fleet_summary_tables(enriched).items()))
         list(pool.map(write, models.result().items()))
-    return enriched
+    return enriched, models.result().get("cluster_labels")
+
+
+def fleet_statistics_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = LINES_TABLE,
+) -> DataFrame:
+    """Load delivered profile CSV, enrich it and write the fleet's report tables; returns the enriched rows."""
+    enriched, _ = _write_fleet_tables(spark, input_path, output_path.rstrip("/"), input_format)
+    return enriched.drop("row_id")
+
+
+def fleet_figures_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = LINES_TABLE,
+) -> DataFrame:
+    """Write every table behind the fleet figures, and ``figure_points`` with one row per delivered row.
+
+    A machine reported twice is two points. Returns the written points.
+    """
+    out = output_path.rstrip("/")
+    enriched, scores = _write_fleet_tables(spark, input_path, out, input_format)
+    reports.figure_points(enriched, scores).write.mode("overwrite").parquet(f"{out}/figure_points")
+    return spark.read.parquet(f"{out}/figure_points")
+
+
+def clean_trace_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = LINES_TABLE,
+) -> DataFrame:
+    """Turn raw trace files into one cleaned trace that the strict parse accepts.
+
+    Writes three folders below ``output_path``: ``quarantine`` (skipped lines
+    by reason), ``events`` (each event once, with its number of lines) and
+    ``trace`` (the same events as trace text). Returns the written events.
+    """
+    out = output_path.rstrip("/")
+    lines = load_lines(spark, input_path, input_format, line_numbers=True)
+    trace_text.write_quarantine(trace_text.quarantine_trace_lines(lines), f"{out}/quarantine")
+    trace_text.distinct_events(lines).write.mode("overwrite").parquet(f"{out}/events")
+    events = spark.read.parquet(f"{out}/events")
+    trace_text.write_events(events, f"{out}/trace")
+    return events
+
+
+def merge_profiles_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    input_format: str = LINES_TABLE,
+    num_files: int | None = None,
+) -> DataFrame:
+    """Combine the profile files of all runs into one profile with each machine's latest report.
+
+    Writes ``quarantine`` (rejected lines by reason) and ``profile`` (headered
+    CSV) below ``output_path``. Returns the merged rows with their number of
+    reports.
+    """
+    out = output_path.rstrip("/")
+    lines = load_lines(spark, input_path, input_format, line_numbers=True)
+    trace_text.write_quarantine(profile_csv.quarantine_profile_lines(lines), f"{out}/quarantine")
+    merged = reliable_checkpoint(profile_csv.latest_reports(profile_csv.read_profile_csv(lines)))
+    profile_csv.write_profile(merged, f"{out}/profile", num_files)
+    return merged

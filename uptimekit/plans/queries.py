@@ -471,6 +471,25 @@ def fleet_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fleet_figures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole figures job over the delivered profile CSV; returns every row as a figure point."""
+    return jobs.fleet_figures_job(
+        spark, table_path(folder, PROFILE_LINES), scratch_location(spark, "fleet-figures-job")
+    )
+
+
+def clean_trace_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cleaning job over the stored trace text; returns each event once."""
+    return jobs.clean_trace_job(spark, table_path(folder, TRACE_LINES), scratch_location(spark, "clean-trace-job"))
+
+
+def merge_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole merge job over the delivered profile CSV; returns each machine's latest report."""
+    return jobs.merge_profiles_job(
+        spark, table_path(folder, PROFILE_LINES), scratch_location(spark, "merge-profiles-job")
+    )
+
+
 def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered profile CSV lines loaded with the fixed profile schema."""
     return profile_csv.read_profile_csv(tables.profile_lines(spark, folder))

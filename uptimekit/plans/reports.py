@@ -112,8 +112,8 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
     clusters = mv.kmeans(z, z_cols) if model is not None else None
     if model is None or clusters is None:
         return spark.createDataFrame([], PCA_REPORT_SCHEMA)
-    scores = mv.pca_scores(z, model, z_cols)
-    score_rows = scores.join(clusters.select("node_id", "cluster"), "node_id").select(
+    scores = mv.pca_scores(clusters, model, z_cols, keep=("node_id", "cluster"))
+    score_rows = scores.select(
         F.lit("score").alias("section"), "node_id", "cluster", _null("string").alias("feature"),
         _null("int").alias("component"), F.col("pc1").alias("x"), F.col("pc2").alias("y"),
         _null("double").alias("value"), _null("double").alias("ratio"),
@@ -138,8 +138,9 @@ def pca_cluster_report(profile: DataFrame) -> DataFrame:
 
 
 def fleet_summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """The statistics job's distribution, ranking and fit tables (all lazy)."""
+    """The distribution, ranking, box and fit tables of a fleet (all lazy)."""
     values = dist.long_values(enriched, [UTILIZATION])
+    both = dist.long_values(enriched, [SPAN, UTILIZATION])
     return {
         "top_utilization": fleet.top_machines(enriched, UTILIZATION, [UTILIZATION, SPAN]),
         "utilization_histogram": dist.histogram(values).drop("variable"),
@@ -147,27 +148,53 @@ def fleet_summary_tables(enriched: DataFrame) -> dict[str, DataFrame]:
         "utilization_ecdf": dist.ecdf(values).drop("variable"),
         "median_utilization": median_of(enriched, UTILIZATION, "median_pct"),
         "box_stats": dist.box_stats(enriched, "lifespan_quartile", UTILIZATION),
+        "box_points": dist.box_points(enriched, "lifespan_quartile", UTILIZATION),
         "linear_fit": reg.linear_fit(enriched, SPAN, UTILIZATION),
+        "marginals": dist.auto_histogram(both),
+        "marginal_densities": dist.kde(both),
     }
 
 
 def fleet_model_tables(enriched: DataFrame) -> dict[str, DataFrame]:
-    """PCA variance and loadings and k-means labels; empty under five complete feature rows.
+    """Fitted line with its band, PCA tables, and every row's scores with its cluster.
 
-    The models are fitted here (PCA from one aggregation, k-means from ten
-    seeded runs); the returned tables hold their results.
+    ``enriched`` has a unique ``row_id``, since a machine may be reported more
+    than once. The models are fitted here; the returned tables hold their
+    results. Under five complete feature rows only the band is returned.
     """
     spark = enriched.sparkSession
-    features = enriched.select("node_id", SPAN, UTILIZATION, "start_day_offset").dropna()
-    z = mv.standardize(features, mv.FEATURES, mv.Z_NAMES)
+    tables = {"fit_band": reg.fit_band_analytic(enriched, SPAN, UTILIZATION)}
+    features = enriched.select("row_id", "node_id", *mv.FEATURES).dropna(subset=mv.FEATURES)
+    z = reliable_checkpoint(mv.standardize(features, mv.FEATURES, mv.Z_NAMES))
     model = mv.fit_pca(z, mv.Z_COLUMNS, mv.FEATURES)
     if model is None:
-        return {}
-    tables = {
+        return tables
+    clusters = mv.kmeans(z, mv.Z_COLUMNS, key="row_id")
+    scores = mv.pca_scores(clusters, model, mv.Z_COLUMNS, keep=("row_id", "node_id", "cluster"))
+    return tables | {
         "pca_variance": mv.variance_frame(spark, model),
         "pca_loadings": mv.loadings_frame(spark, model),
+        "cluster_labels": scores,
+        "biplot_arrows": mv.biplot_frame(scores, model),
     }
-    clusters = mv.kmeans(z, mv.Z_COLUMNS)
-    if clusters is not None:
-        tables["cluster_labels"] = clusters.select("node_id", "cluster")
-    return tables
+
+
+def figure_points(enriched: DataFrame, scores: DataFrame | None) -> DataFrame:
+    """Every row as the figures show it: outlier flag, component scores and cluster.
+
+    The flag is null without a utilization or a lifespan group, scores and
+    cluster are null for incomplete rows.
+    """
+    fences = dist.box_fences(enriched, "lifespan_quartile", UTILIZATION)
+    points = enriched.join(
+        F.broadcast(fences.select("lifespan_quartile", "fence_lo", "fence_hi")), "lifespan_quartile", "left"
+    )
+    if scores is None:
+        points = points.withColumns({"pc1": _null("double"), "pc2": _null("double"), "cluster": _null("int")})
+    else:
+        points = points.join(scores.drop("node_id"), "row_id", "left")
+    value = F.col(UTILIZATION)
+    return points.select(
+        "node_id", SPAN, UTILIZATION, "start_day_offset", "lifespan_quartile",
+        ((value < F.col("fence_lo")) | (value > F.col("fence_hi"))).alias("is_outlier"), "pc1", "pc2", "cluster",
+    )

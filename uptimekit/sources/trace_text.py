@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from uptimekit.functions.formatting import full_decimals
 from uptimekit.functions.parsing import (
     ACTIVE_EVENT_TYPE,
     is_blank,
     is_comment,
+    parse_double,
     parse_long,
     parse_seconds,
     trace_tokens,
@@ -32,6 +34,7 @@ REASON_BAD_START = "bad_start"
 REASON_BAD_END = "bad_end"
 MALFORMED_REASONS = (REASON_BAD_ID, REASON_BAD_START, REASON_BAD_END)
 
+TRACE_HEADER = "# index\tnode_id\tevent_type\tstart_time\tend_time"
 EVENT_COLUMNS = ["file_name", "line_no", "node_id", "event_type", "start_s", "end_s"]
 
 
@@ -84,9 +87,10 @@ def read_trace_lines(lines: DataFrame) -> DataFrame:
 def classify_trace_lines(lines: DataFrame) -> DataFrame:
     """Parse every line once and name its outcome.
 
-    Output: ``file_name, line_no, line, node_id, event_type, start_s, end_s,
-    reason``, where reason is null for a kept line and otherwise the first of
-    comment, blank, short, bad_id, bad_start, bad_end that applies.
+    Output: ``file_name, line_no, line, node_id, event_type, start_time,
+    end_time, start_s, end_s, reason``: times as written and in whole seconds.
+    Reason is null for a kept line and otherwise the first of comment, blank,
+    short, bad_id, bad_start, bad_end that applies.
     """
     # Split once per line: the generator keeps Catalyst from inlining the
     # split into every later predicate and projection.
@@ -106,6 +110,8 @@ def classify_trace_lines(lines: DataFrame) -> DataFrame:
         "line",
         node_id.alias("node_id"),
         F.get(tok, 2).alias("event_type"),
+        parse_double(F.get(tok, 3)).alias("start_time"),
+        parse_double(F.get(tok, 4)).alias("end_time"),
         start_s.alias("start_s"),
         end_s.alias("end_s"),
         F.coalesce(F.get(tok, 4) != "", F.lit(False)).alias("has_end_token"),
@@ -126,6 +132,31 @@ def parse_trace(lines: DataFrame) -> DataFrame:
     return classify_trace_lines(lines).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
+def distinct_events(lines: DataFrame) -> DataFrame:
+    """Each event of the lenient parse once, with the number of lines that carry it.
+
+    Lines equal in machine, type and both times (fractions included) are one
+    event, whichever files hold them: ``node_id, event_type, start_time,
+    end_time, n_lines``.
+    """
+    kept = classify_trace_lines(lines).where(F.col("reason").isNull())
+    return kept.groupBy("node_id", "event_type", "start_time", "end_time").agg(F.count("*").alias("n_lines"))
+
+
+def write_events(events: DataFrame, path: str) -> None:
+    """Write events as trace text under one ``#`` header line, replacing earlier output.
+
+    Fields are separated by tabs and the index is always 0. Times keep their
+    full value, so a later parse gives the same events.
+    """
+    header = events.sparkSession.range(0, 1, 1, 1).select(F.lit(TRACE_HEADER).alias("value"))
+    text = F.concat_ws(
+        "\t", F.lit("0"), F.col("node_id").cast("string"), "event_type",
+        full_decimals(F.col("start_time"), 3), full_decimals(F.col("end_time"), 3),
+    )
+    header.union(events.select(text.alias("value"))).write.mode("overwrite").text(path)
+
+
 def quarantine_trace_lines(lines: DataFrame) -> DataFrame:
     """Every line the lenient parse skips, with the first reason that applies."""
     return (
@@ -143,7 +174,7 @@ def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """
     rejected.write.mode("overwrite").partitionBy("reason").parquet(path)
     spark = rejected.sparkSession
-    return spark.read.parquet(path).select(*rejected.columns)
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 def _strict_failure(file_name: Column, line_no: Column, line: Column, reason: Column) -> Column:

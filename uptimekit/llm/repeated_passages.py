@@ -135,16 +135,19 @@ def merged(ranges: pd.Series) -> pd.Series:
 
 
 def _judge(ranges: DataFrame) -> DataFrame:
-    """Ranges with a repeated core: ``copies`` of the whole range, ``variants`` of wholes around the core."""
+    """Ranges with a repeated core: whether the whole range is ``repeated``, and whether to look ``closer``.
+
+    Ranges whose core has several surroundings may still share strings. One
+    copy of each repeated range is looked at too, as a partner for the others.
+    """
     here = F.struct("doc", "start")
     wholes = ranges.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(here).alias("first"))
     cores = wholes.groupBy("core").agg(F.count("*").alias("variants"), F.sum("copies").alias("total"))
     states = wholes.join(cores.where("total > 1"), "core").drop("total")
-    return reliable_checkpoint(
-        ranges.join(states, ["core", "whole"]).select(
-            "doc", "place", "start", "n", "copies", "variants", (F.col("first") == here).alias("is_first")
-        )
-    )
+    repeated = F.col("copies") > 1
+    closer = (F.col("variants") > 1) & (~repeated | (F.col("first") == here))
+    judged = ranges.join(states, ["core", "whole"])
+    return stored(judged.select("doc", "place", "start", "n", repeated.alias("repeated"), closer.alias("closer")), "judged")
 
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -157,11 +160,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = []
     for size in (*RANGE_SIZES, None):
         judged = _judge(ranges)
-        parts.append(judged.where("copies > 1").select("doc", "start", "n"))
+        parts.append(judged.where("repeated").select("doc", "start", "n"))
         if size:
-            # One copy of each repeated range stays in, as a partner for the undecided ones.
-            undecided = judged.where("variants > 1 and (copies = 1 or is_first)")
-            ranges = reliable_checkpoint(_cut(undecided, docs, size, length))
+            ranges = reliable_checkpoint(_cut(judged.where("closer"), docs, size, length))
     return parts[0].union(parts[1]).union(parts[2])
 
 
@@ -189,7 +190,7 @@ def remove_repeated_passages(
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     wanted = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("doc"))
-    ranges = reliable_checkpoint(repeated_ranges(wanted, length))
+    ranges = repeated_ranges(wanted, length)
     merge = F.pandas_udf(merged, "array<struct<start:long,n:long>>")
     by_doc = ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
     by_doc = reliable_checkpoint(by_doc.withColumn("ranges", merge("ranges")))

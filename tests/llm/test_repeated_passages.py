@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from uptimekit.llm import queries, repeated_passages
@@ -62,3 +63,10 @@ def test_rows_without_or_with_repeated_ids(spark):
     got = repeated_passages.remove_repeated_passages(frame).collect()
     assert sorted((str(r["doc_id"]), len(r["kept"])) for r in got) == [("1", 0), ("1", 5), ("2", 0), ("None", len(long) - 300)]
     assert repeated_passages.remove_repeated_passages(frame.limit(0)).count() == 0
+
+
+def test_merge_ranges_joins_within_each_text_only():
+    start, n = np.array([5, 0, 7, 3, 9, 9]), np.array([2, 2, 1, 1, 5, 1])
+    low, size, offsets = repeated_passages.merge_ranges(start, n, np.array([0, 3, 3, 6]))
+    assert (low.tolist(), size.tolist(), offsets.tolist()) == ([0, 5, 3, 9], [2, 3, 1, 5], [0, 2, 2, 4])
+    assert [len(x) for x in repeated_passages.merge_ranges(start[:0], n[:0], np.array([0]))] == [0, 0, 1]

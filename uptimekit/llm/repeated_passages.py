@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,18 +119,34 @@ def _with_ranges(docs: DataFrame, by_doc: DataFrame) -> DataFrame:
     return docs.join(named, "doc", "left_semi").join(by_doc, "doc")
 
 
-def merged(ranges: pd.Series) -> pd.Series:
-    """Ranges sorted, with those that touch or overlap made one."""
-    out = []
-    for spans in ranges:
-        joined: list[list[int]] = []
-        for start, n in sorted((s["start"], s["n"]) for s in spans):
-            if joined and start <= joined[-1][1]:
-                joined[-1][1] = max(joined[-1][1], start + n)
-            else:
-                joined.append([start, start + n])
-        out.append([{"start": a, "n": b - a} for a, b in joined])
-    return pd.Series(out, dtype=object)
+def merge_ranges(start: np.ndarray, n: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges of every text sorted, with those that touch or overlap made one.
+
+    The ranges of text k lie between ``offsets`` k and k + 1, before and after.
+    """
+    # Texts are set 4 GB apart, so one pass over all never joins ranges of two.
+    start = start + np.repeat(np.arange(len(offsets) - 1) << 32, np.diff(offsets))
+    order = np.argsort(start)
+    low = start[order]
+    high = np.maximum.accumulate(low + n[order])
+    first = np.flatnonzero(np.append(True, low[1:] > high[:-1])[: len(low)])
+    low, high = low[first], high[np.append(first, len(low))[1:] - 1]
+    return low & 0xFFFFFFFF, high - low, np.searchsorted(low >> 32, np.arange(len(offsets)))
+
+
+def _merged(by_doc: DataFrame) -> DataFrame:
+    """``by_doc`` (doc, ranges) with the ranges of every document merged."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = batch.column(1).offsets.to_numpy().astype(np.int64)
+            spans = batch.column(1).values.slice(offsets[0], offsets[-1] - offsets[0])
+            start, n, offsets = merge_ranges(*(spans.field(k).to_numpy() for k in range(2)), offsets - offsets[0])
+            spans = pa.StructArray.from_arrays([pa.array(start), pa.array(n)], names=["start", "n"])
+            ranges = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
+            yield pa.RecordBatch.from_arrays([batch.column(0), ranges], names=["doc", "ranges"])
+
+    return by_doc.mapInArrow(merge, "doc long, ranges array<struct<start:long,n:long>>")
 
 
 def _judge(ranges: DataFrame) -> DataFrame:
@@ -191,9 +206,8 @@ def remove_repeated_passages(
     text = F.coalesce(F.col(text_col), F.lit(""))
     wanted = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("doc"))
     ranges = repeated_ranges(wanted, length)
-    merge = F.pandas_udf(merged, "array<struct<start:long,n:long>>")
-    by_doc = ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("ranges"))
-    by_doc = reliable_checkpoint(by_doc.withColumn("ranges", merge("ranges")))
+    by_doc = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    by_doc = reliable_checkpoint(_merged(by_doc))
     named = broadcast_if_small(by_doc.select("doc"), MAX_BROADCAST_NUMBERS)
     id_type = wanted.schema["id"].dataType.simpleString()
 

@@ -4,7 +4,8 @@ Each document is measured on its whole text. Hosts are then judged by the
 share of their documents that break a rule. A host with few documents says
 little, so its rate is shrunk towards the rate of all hosts with a beta prior
 whose strength is fitted to the spread between hosts. A document stays when it
-passes the base rule and its host's shrunk rate is within bounds.
+breaks no rule itself and its host's shrunk rate neither stands out from that
+prior nor exceeds a fixed bound.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOL_PERCENT = 10
+MAX_DUPLICATE_LINE_PERCENT = 30
 MAX_HOST_FAILURE_RATE = 0.5
+MAX_HOST_DEVIATIONS = 2  # of the fitted prior above its mean
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _words(text: Column) -> Column:
@@ -81,6 +85,7 @@ def document_measures(docs: DataFrame, text_col: str = "text") -> Column:
             F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             let(windows, _repeated_words).cast("long").alias("n_repeat_words"),
+            F.size(lines).cast("long").alias("n_lines"),
         )
 
     return let(_words(text), measured)
@@ -91,16 +96,21 @@ def _base_failed(m: Column) -> Column:
 
 
 def _rule_failed(m: Column) -> Column:
-    """Breaks any rule that counts against the host: the base rule or too many symbols."""
-    return _base_failed(m) | (100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["word_chars"])
+    """Breaks any rule: the base rule, too many symbols or too many repeated lines."""
+    return (
+        _base_failed(m)
+        | (100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["word_chars"])
+        | (100 * m["n_dup_lines"] > MAX_DUPLICATE_LINE_PERCENT * m["n_lines"])
+    )
 
 
 def host_rates(measured: DataFrame, host: str, failed: Column) -> DataFrame:
-    """Per host: documents, failures and the failure rate after shrinkage.
+    """Per host: documents, failures, the failure rate after shrinkage and the rate that stands out.
 
     The beta prior has the mean of the hosts' rates; its strength comes from
     their variance less what sampling alone explains. Where nothing remains of
-    the variance, every host gets the mean. Rows without a host are left out.
+    the variance, every host gets the mean and none stands out. Rows without a
+    host are left out.
     """
     hosts = (
         measured.where(F.col(host).isNotNull())
@@ -114,14 +124,19 @@ def host_rates(measured: DataFrame, host: str, failed: Column) -> DataFrame:
     own = F.col("mean") * (1 - F.col("mean"))
     between = F.col("var") - own * F.col("noise")
     strength = F.when(between > 0, F.greatest(own / F.nullif(between, F.lit(0.0)) - 1, F.lit(0.0)))
-    prior = spread.select("mean", strength.alias("strength"))
+    outlying = F.col("mean") + MAX_HOST_DEVIATIONS * F.sqrt(F.greatest(between, F.lit(0.0)))
+    prior = spread.select("mean", strength.alias("strength"), outlying.alias("outlying_rate"))
     shrunk = (F.col("n_failed") + F.col("strength") * F.col("mean")) / (F.col("n_docs") + F.col("strength"))
-    # The prior is a single row, so this join adds two columns and no rows.
+    # The prior is a single row, so this join adds columns and no rows.
     return hosts.join(F.broadcast(prior)).select(
-        "host", "n_docs", "n_failed", F.coalesce(shrunk, F.col("mean")).alias("failure_rate")
+        "host", "n_docs", "n_failed", F.coalesce(shrunk, F.col("mean")).alias("failure_rate"), "outlying_rate"
     )
 
 
+def _host_rejected(max_host_failure_rate: float) -> Column:
+    return F.col("failure_rate") > F.least(F.col("outlying_rate"), F.lit(max_host_failure_rate))
+
+
 def judge_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -133,8 +148,9 @@ def judge_documents(
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` describe the whole text; ``base_failed`` is the
-    document's own rule; ``host_failure_rate`` is its host's shrunk rate;
-    ``kept`` is false if either is out of bounds. A null or empty text has no
+    document's length and repetition rule; ``host_failure_rate`` is its host's
+    shrunk rate; ``kept`` is false if the document breaks any rule or its host
+    is rejected. A null or empty text has no
     words and fails. A null host gets no host verdict. Repeated rows are
     judged alike, and other columns of ``docs`` are ignored.
     """
@@ -142,16 +158,13 @@ def judge_documents(
         docs.select(F.col(id_col), F.col(host_col).alias("host"), document_measures(docs, text_col).alias("m"))
     )
     rates = reliable_checkpoint(host_rates(measured, "host", _rule_failed(F.col("m")))).select(
-        "host", F.col("failure_rate").alias("host_failure_rate")
+        "host", F.col("failure_rate").alias("host_failure_rate"), _host_rejected(max_host_failure_rate).alias("rejected")
     )
     return measured.join(broadcast_if_small(rates), "host", "left").select(
         id_col,
-        "m.*",
+        *(f"m.{name}" for name in MEASURES),
         _base_failed(F.col("m")).alias("base_failed"),
-        (
-            ~_base_failed(F.col("m"))
-            & F.coalesce(F.col("host_failure_rate") <= max_host_failure_rate, F.lit(True))
-        ).alias("kept"),
+        (~_rule_failed(F.col("m")) & ~F.coalesce("rejected", F.lit(False))).alias("kept"),
         "host_failure_rate",
     )
 
@@ -166,8 +179,8 @@ def keep_good_documents(
     name = unused_name(docs, "measures")
     measured = stored(docs.withColumn(name, document_measures(docs, text_col)), "measured-documents")
     rates = reliable_checkpoint(host_rates(measured, host_col, _rule_failed(F.col(name))))
-    rejected = rates.where(F.col("failure_rate") > max_host_failure_rate).select(F.col("host").alias(name + "_host"))
-    passed = measured.where(~_base_failed(F.col(name)))
+    rejected = rates.where(_host_rejected(max_host_failure_rate)).select(F.col("host").alias(name + "_host"))
+    passed = measured.where(~_rule_failed(F.col(name)))
     return passed.join(
         broadcast_if_small(rejected), F.col(host_col) == F.col(name + "_host"), "left_anti"
     ).select(*docs.columns)

@@ -17,47 +17,48 @@ def plain_scores(docs):
     """docs: (id, fold, text)."""
     out = {}
     for f in (0, 1):
-        tri = Counter()
+        pairs, words = Counter(), Counter()
         for _, fold, text in docs:
-            t = "\x02\x02" + (text or "").lower()
-            tri.update(t[i : i + 3] for i in range(len(t) - 2) if fold != f)
-        sums = [Counter() for _ in range(4)]
-        for g, n in tri.items():
-            for s, key in zip(sums, (g[:2], g[1:], g[1], g[2])):
-                s[key] += n
-        context, pair, middle, last = sums
-        total = sum(tri.values())
+            if fold != f and (text or "").split():
+                t = ["", *text.lower().split()]
+                words.update(t)
+                pairs.update(zip(t, t[1:]))
+        total = sum(words.values()) - words[""]
         for doc, fold, text in docs:
             if fold == f:
-                t, score = "\x02\x02" + (text or "").lower(), 0.0
-                for g in (t[i : i + 3] for i in range(len(t) - 2)):
-                    score += math.log(
-                        tri[g] / context[g[:2]] if tri[g]
-                        else 0.4 * pair[g[1:]] / middle[g[1]] if pair[g[1:]]
-                        else 0.16 * last[g[2]] / total if last[g[2]]
-                        else 0.16 / (total + 1)
+                t = ["", *(text or "").lower().split()]
+                score = sum(
+                    math.log(
+                        pairs[a, b] / words[a] if pairs[a, b]
+                        else 0.4 * words[b] / total if words[b]
+                        else 0.4 / (total + 1)
                     )
-                out[doc] = (len(t) - 2, pytest.approx(score))
+                    for a, b in zip(t, t[1:])
+                )
+                out[doc] = (len(t) - 1, pytest.approx(score))
     return out
 
 
 def test_scores_of_odd_texts(spark):
-    texts = [None, "", "a", "Abc abd", "abc abc 😀", "the cat sat", "THE CAT", "zzz", "x" * 5000]
+    texts = [None, "", "a", "Abc abd", "abc abc 😀", "the cat sat", "THE CAT", "zzz", "x" * 5000, " the cat sat\non THE mat ", "É é the cat"]
+    texts += [f"the cat number {i % 7} sat" for i in range(1500)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
     folds = {r[0]: r[1] for r in docs.select("doc_id", F.expr("cast(pmod(xxhash64(doc_id), 2) as int)")).collect()}
-    got = {r["doc_id"]: (r["n_chars"], r["log_score"]) for r in ngram_model.score_documents(docs).collect()}
+    got = {r["doc_id"]: (r["n_words"], r["log_score"]) for r in ngram_model.score_documents(docs).collect()}
     assert got == plain_scores([(i, folds[i], t) for i, t in enumerate(texts)])
     assert ngram_model.score_documents(docs.limit(0)).count() == 0
 
 
-def test_shuffled_texts_score_lower(spark, odd):
-    docs = [(r["doc_id"], r["text"]) for r in load_table(spark, odd, "documents").collect() if r["text"] and len(r["text"]) > 200]
-    draw, mixed = random.Random(1), []
-    for i, text in docs[:50]:
-        mixed.append((10**9 + i, "".join(draw.sample(text, len(text)))))
-    frame = spark.createDataFrame(docs + mixed, "doc_id long, text string")
+def test_texts_with_shuffled_words_score_lower(spark, sf001):
+    docs = load_table(spark, sf001, "documents").select("doc_id", "text")
+    good = load_table(spark, sf001, "labels").where("quality = 1").select("doc_id")
+    texts = [(r["doc_id"], r["text"].split()) for r in docs.join(good, "doc_id").orderBy("doc_id").limit(200).collect()]
+    texts = [(i, words) for i, words in texts if len(words) > 100][:50]
+    draw = random.Random(1)
+    mixed = [(10**9 + i, " ".join(draw.sample(words, len(words)))) for i, words in texts]
+    frame = docs.union(spark.createDataFrame(mixed, "doc_id long, text string"))
     mean = {r["doc_id"]: r["mean_log_score"] for r in ngram_model.score_documents(frame).collect()}
-    assert sum(mean[i] > mean[10**9 + i] for i, _ in docs[:50]) >= 48
+    assert sum(mean[i] > mean[10**9 + i] for i, _ in texts) >= 48
 
 
 def test_query_covers_all_documents(spark, odd):

@@ -1,12 +1,11 @@
-"""How likely a text is under the character n-grams of the rest of the corpus.
+"""How likely a text is under the word pairs of the rest of the corpus.
 
 Documents are dealt into two folds by id, and each is scored with the counts of
 the other fold, so a text never vouches for itself. Scores are stupid backoff:
-the share of a character after the two before it; where that trigram is
-unseen, 0.4 times its share after one character; then 0.16 times its share of
-all characters. Counts are tables keyed by n-gram: blocks of documents are
-counted first, their counts are summed by key, and the scores made from them
-are joined to each document's trigrams and summed per document.
+the share of a word after the one before it; where that pair is unseen, 0.4
+times the word's share of all words. Every document's pairs are counted first,
+then dealt by pair, so that each pair meets its counts in one place. Pairs that
+many documents have would crowd there; their few counts go to the documents.
 """
 
 from __future__ import annotations
@@ -15,114 +14,154 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptimekit.llm.byte_hashing import text_blocks
+from uptimekit.llm.byte_hashing import mix, text_blocks, word_hashes
 from uptimekit.llm.frames import broadcast_if_small
 from uptimekit.session import reliable_checkpoint
 
 BACKOFF = 0.4
 FOLDS = 2
-_BITS = 21  # of one code point, so a trigram fits a long without loss
-START = 2  # stands twice before every text
+START = 0  # stands before the first word of every text
+SAMPLE_ONE_IN = 64
+COMMON_SHARE = 0.02  # of the sampled documents
+_HASH_BITS = 48  # of one word; two words fill a long and an int
+PAIR = ["head", "tail"]
 
 
-def text_trigrams(text: str) -> np.ndarray:
-    """One packed trigram per character of the lower-cased text."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le"), np.uint32).astype(np.int64)
-    codes = np.concatenate(([START, START], codes))
-    return (codes[:-2] << 2 * _BITS) | (codes[1:-1] << _BITS) | codes[2:]
+def _fingerprints(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    return mix(head.astype(np.int64).view(np.uint64) + tail.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _trigram_counts(docs: DataFrame, per_document: bool) -> DataFrame:
-    """(doc, fold, gram, n) per document, or (fold, gram, n) per block of documents."""
+def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks of texts as (first row, word hashes, each text's first word)."""
+    for row, offsets, data in text_blocks(pc.utf8_lower(column)):
+        words, first = word_hashes(data, offsets)
+        yield row, words >> np.uint64(64 - _HASH_BITS), first
+
+
+def _document_pairs(docs: DataFrame, common: np.ndarray, keep_common: bool) -> DataFrame:
+    """(doc, head, tail, n) per document and distinct pair, for the common pairs or all others."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folds = batch.column(1).to_numpy()
-            for row, offsets, data in text_blocks(batch.column(2)):
-                raw = data.tobytes()
-                rows = np.arange(row, row + len(offsets) - 1)
-                grams = [text_trigrams(raw[a:b].decode()) for a, b in zip(offsets[:-1], offsets[1:])]
-                if not per_document:
-                    of = folds[rows]
-                    grams = [np.concatenate([g for g, f in zip(grams, of) if f == k] or [grams[0][:0]]) for k in range(FOLDS)]
-                counted = [np.unique(g, return_counts=True) for g in grams]
-                owner = np.repeat(np.arange(len(counted)), [len(g) for g, _ in counted])
-                columns = [pa.array(np.concatenate([c[k] for c in counted]).astype(np.int64)) for k in (0, 1)]
-                if per_document:
-                    owner = pa.array(owner + row)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(owner), batch.column(1).take(owner), *columns], names=["doc", "fold", "gram", "n"]
-                    )
-                else:
-                    yield pa.RecordBatch.from_arrays([pa.array(owner.astype(np.int32)), *columns], names=["fold", "gram", "n"])
+            for row, words, first in _words(batch.column(1)):
+                before = np.append(np.uint64(START), words[:-1])[: len(words)]
+                before[first[:-1][np.diff(first) > 0]] = START
+                head = ((before << np.uint64(16)) | (words >> np.uint64(32))).view(np.int64)
+                tail = words.astype(np.uint32).view(np.int32)
+                owner, prints = np.repeat(np.arange(len(first) - 1), np.diff(first)), _fingerprints(head, tail)
+                wanted = np.flatnonzero(np.isin(prints, common) == keep_common)
+                order = wanted[np.lexsort((prints[wanted], owner[wanted]))]
+                owner, prints = owner[order], prints[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (prints[1:] != prints[:-1])
+                at = np.flatnonzero(new)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(owner[at] + row)),
+                        pa.array(head[order[at]]),
+                        pa.array(tail[order[at]]),
+                        pa.array(np.diff(np.append(at, len(order))).astype(np.int32)),
+                    ],
+                    names=["doc", *PAIR, "n"],
+                )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(count, f"doc {kind}, fold int, gram long, n long" if per_document else "fold int, gram long, n long")
+    return docs.select("doc", "text").mapInArrow(count, f"doc {kind}, head long, tail int, n int")
 
 
-def backoff_scores(counts: DataFrame) -> DataFrame:
-    """(fold, gram, score): natural log of the backoff score of every trigram, by the other folds' counts.
+def _common_pairs(docs: DataFrame) -> np.ndarray:
+    """Fingerprints of pairs that many sampled documents have. They decide how pairs travel, not their counts."""
+    sample = docs.where(F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(SAMPLE_ONE_IN)) == 0)
+    found = _document_pairs(sample, np.zeros(0, np.uint64), False).groupBy(*PAIR).agg(F.count("*").alias("n_docs"))
+    least = max(COMMON_SHARE * sample.count(), 10)
+    rows = found.where(F.col("n_docs") >= least).select(*PAIR).collect()
+    return _fingerprints(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64))
 
-    ``counts`` has (fold, gram, n). The counts of shorter n-grams are sums of
-    the trigram counts, so all orders agree.
-    """
-    seen = [F.coalesce(F.sum(F.when(F.col("fold") != f, F.col("n"))), F.lit(0)).alias(f"c{f}") for f in range(FOLDS)]
-    table = reliable_checkpoint(counts.groupBy("gram").agg(*seen))
-    low = (1 << _BITS) - 1
-    keys = {
-        "context": F.shiftright("gram", _BITS),
-        "pair": F.col("gram").bitwiseAND((low << _BITS) | low),
-        "middle": F.shiftright("gram", _BITS).bitwiseAND(low),
-        "last": F.col("gram").bitwiseAND(low),
-    }
-    full = table.select("*", *(k.alias(name) for name, k in keys.items()))
-    for name in keys:
-        sums = full.groupBy(name).agg(*(F.sum(f"c{f}").alias(f"{name}{f}") for f in range(FOLDS)))
-        full = full.join(sums, name)
-    total = table.agg(*(F.sum(f"c{f}").alias(f"total{f}") for f in range(FOLDS)))
-    full = full.join(F.broadcast(total))  # one row
-
-    def score(f: int) -> Column:
-        share = lambda a, b: F.col(f"{a}{f}") / F.col(f"{b}{f}")
-        unseen = F.lit(BACKOFF**2) / (F.col(f"total{f}") + 1)
-        return F.log(
-            F.when(F.col(f"c{f}") > 0, share("c", "context"))
-            .when(F.col(f"pair{f}") > 0, BACKOFF * share("pair", "middle"))
-            .when(F.col(f"last{f}") > 0, BACKOFF**2 * share("last", "total"))
-            .otherwise(unseen)
-        )
 
-    each = F.explode(F.array(*(F.struct(F.lit(f).alias("fold"), score(f).alias("score")) for f in range(FOLDS))))
-    return full.select("gram", each.alias("s")).select("s.fold", "gram", "s.score")
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """(word, c0, c1): how often each fold has the word; the start counts once a text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folds = batch.column(1).to_numpy()
+            for row, words, first in _words(batch.column(2)):
+                sizes = np.diff(first)
+                own = folds[row : row + len(sizes)]
+                words = np.append(words, np.full(np.count_nonzero(sizes), START, np.uint64))
+                distinct, at = np.unique(words, return_inverse=True)
+                fold = np.append(np.repeat(own, sizes), own[sizes > 0])
+                counts = [np.bincount(at[fold == f], minlength=len(distinct)).astype(np.int64) for f in range(FOLDS)]
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), *map(pa.array, counts)], names=["word", "c0", "c1"])
+
+    blocks = docs.select("doc", "fold", "text").mapInArrow(count, "word long, c0 long, c1 long")
+    return blocks.groupBy("word").agg(F.sum("c0").alias("c0"), F.sum("c1").alias("c1"))
+
+
+def _of_other_fold(zero: Column, one: Column) -> Column:
+    return F.when(_fold(F.col("doc")) == 0, one).otherwise(zero)
+
+
+def _fold(doc: Column) -> Column:
+    return F.pmod(F.xxhash64(doc), F.lit(FOLDS)).cast("int")
+
+
+def _pairs_with_counts(docs: DataFrame) -> DataFrame:
+    """(doc, head, tail, n, seen): every document's pairs and how often the other fold has them."""
+    common = _common_pairs(docs)
+    in_fold = [F.sum(F.when(_fold(F.col("doc")) == f, F.col("n")).otherwise(0)) for f in range(FOLDS)]
+    together = Window.partitionBy(*PAIR)
+    rare = _document_pairs(docs, common, False).withColumn("seen", _of_other_fold(*(c.over(together) for c in in_fold)))
+    if not len(common):
+        return rare
+    rows = _document_pairs(docs, common, True)
+    counts = reliable_checkpoint(rows.groupBy(*PAIR).agg(in_fold[0].alias("p0"), in_fold[1].alias("p1")))
+    spread = rows.join(broadcast_if_small(counts), PAIR).withColumn("seen", _of_other_fold(F.col("p0"), F.col("p1")))
+    return rare.unionByName(spread.drop("p0", "p1"))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document its characters, the log score of the whole text, and the mean per character.
+    """Per document its words, the log score of the whole text, and the mean per word.
 
-    A null or empty text has 0 characters, a log score of 0 and a null mean.
-    Rows that repeat an id give one row for all their texts, as do rows
-    without an id. Other columns are ignored.
+    Words are lower-cased and end at ASCII white space. A null or empty text
+    has 0 words, a log score of 0 and a null mean. Rows that repeat an id give
+    one row for all their texts, as do rows without an id. Other columns are
+    ignored.
     """
-    fold = F.pmod(F.xxhash64(F.col(id_col)), F.lit(FOLDS)).cast("int")
-    wanted = docs.select(F.col(id_col).alias("doc"), fold.alias("fold"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    scores = reliable_checkpoint(backoff_scores(_trigram_counts(wanted, per_document=False)))
+    wanted = docs.select(
+        F.col(id_col).alias("doc"), _fold(F.col(id_col)).alias("fold"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    )
+    words = reliable_checkpoint(_word_counts(wanted))
+    totals = words.where(F.col("word") != START).agg(
+        *(F.coalesce(F.sum(f"c{f}"), F.lit(0)).alias(f"total{f}") for f in range(FOLDS))
+    )
+    before = F.shiftrightunsigned("head", 16)
+    word = F.shiftleft(F.col("head").bitwiseAND(0xFFFF), 32).bitwiseOR(F.col("tail").cast("long").bitwiseAND(0xFFFFFFFF))
+    # A seen pair is measured against the word before it, an unseen one by its own word.
+    pairs = _pairs_with_counts(wanted).select("doc", "n", "seen", F.when(F.col("seen") > 0, before).otherwise(word).alias("word"))
+    count, total = _of_other_fold(F.col("c0"), F.col("c1")), _of_other_fold(F.col("total0"), F.col("total1"))
+    score = F.log(
+        F.when(F.col("seen") > 0, F.col("seen") / count)
+        .when(count > 0, BACKOFF * count / total)
+        .otherwise(F.lit(BACKOFF) / (total + 1))
+    )
     scored = (
-        _trigram_counts(wanted, per_document=True)
-        .join(broadcast_if_small(scores, 2_000_000), ["fold", "gram"])
-        .select("doc", "n", (F.col("n") * F.col("score")).alias("log_score"))
+        pairs.join(broadcast_if_small(words, 2_000_000), "word")
+        .join(F.broadcast(totals))  # one row
+        .select("doc", F.col("n").cast("long").alias("n"), (F.col("n") * score).alias("log_score"))
     )
     none = wanted.select("doc", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("log_score"))
     return (
         scored.unionByName(none)
         .groupBy("doc")
-        .agg(F.sum("n").alias("n_chars"), F.sum("log_score").alias("log_score"))
+        .agg(F.sum("n").alias("n_words"), F.sum("log_score").alias("log_score"))
         .select(
             F.col("doc").alias(id_col),
-            "n_chars",
+            "n_words",
             "log_score",
-            F.when(F.col("n_chars") > 0, F.col("log_score") / F.nullif("n_chars", F.lit(0))).alias("mean_log_score"),
+            F.when(F.col("n_words") > 0, F.col("log_score") / F.nullif("n_words", F.lit(0))).alias("mean_log_score"),
         )
     )

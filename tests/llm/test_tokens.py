@@ -113,6 +113,21 @@ def test_neighbours_share_a_sequence(spark):
     assert sum(len(m) == 1 for m in members.values()) >= 0.7 * len(members)
 
 
+def test_neighbours_are_ranked_by_all_shared_terms():
+    draw = np.random.default_rng(3)
+    docs = [np.minimum(draw.zipf(1.3, 300), 2000) for _ in range(60)]
+    held = [dict(zip(*np.unique(d, return_counts=True))) for d in docs]
+    found_in = {t: sum(t in h for h in held) for h in held for t in h}
+    index = packing.Bm25Index(docs)
+    for seed in range(10):
+        unused = np.arange(60) != seed
+        score = np.zeros(60)
+        for t in held[seed]:
+            idf = np.log(1 + (60 - found_in[t] + 0.5) / (found_in[t] + 0.5))
+            score += [idf * h.get(t, 0) * 2.2 / (h.get(t, 0) + 1.2) for h in held]
+        assert index.neighbours(docs[seed], unused).tolist() == np.argsort(-score * unused)[:59].tolist()
+
+
 def test_very_long_runs(tokenizer):
     for text in (" " * 200_000, "a" * 200_000, "\n" * 50_000 + "x"):
         assert vocabulary.encode(vocabulary.default_folder(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids

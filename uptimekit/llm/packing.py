@@ -21,7 +21,6 @@ from uptimekit.llm import vocabulary
 
 WINDOW = 2048
 SHARD_TOKENS = 4_000_000
-QUERY_TERMS = 16
 END_TOKEN = 1
 K1, B = 1.2, 0.75
 PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -45,14 +44,14 @@ class Bm25Index:
         self.size = len(docs)
 
     def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share one of the rarest terms of ``ids``, best first."""
+        """Unused documents that share a term with ``ids``, best first by all shared terms."""
         rows = np.searchsorted(self.terms, np.unique(ids))
         rows = rows[self.found_in[rows] > 1]
-        rows = rows[np.argsort(self.found_in[rows], kind="stable")[:QUERY_TERMS]]
         if not len(rows):
             return rows
-        at = np.concatenate([np.arange(self.first[r], self.first[r] + self.found_in[r]) for r in rows])
-        score = np.bincount(self.owner[at], self.weight[at], self.size) * unused
+        lists = [slice(a, b) for a, b in zip(self.first[rows].tolist(), (self.first[rows] + self.found_in[rows]).tolist())]
+        owner, weight = (np.concatenate([x[part] for part in lists]) for x in (self.owner, self.weight))
+        score = np.bincount(owner, weight, self.size) * unused
         best = np.argsort(-score, kind="stable")
         return best[: np.count_nonzero(score)]
 

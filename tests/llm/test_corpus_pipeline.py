@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from uptimekit.llm import near_duplicates
 from uptimekit.sources.tables import load_table
 
 
@@ -30,6 +31,13 @@ def test_stages_over_made_up_documents(spark, tmp_path):
     assert "hunter22abc" not in kept[-1][23]
 
 
+def test_near_duplicates_are_judged_by_five_words(spark, tmp_path):
+    text = prose("w", 41)  # with another word in its middle: 81 % of four-word shingles, 76 % of five-word ones
+    docs = spark.createDataFrame([(1, text), (2, text.replace("w20 ", "other ")), (3, text)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.group_near_duplicates(docs).collect()} == {1}
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_run_over_stored_documents(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     total = load_table(spark, odd, "documents").count()

@@ -45,9 +45,9 @@ _BAND_FACTORS = _draw.integers(0, 1 << 64, BAND_REGISTERS, np.uint64) | np.uint6
 _BAND_SALTS = _draw.integers(0, 1 << 64, BANDS, np.uint64)
 
 
-def text_shingles(text: str) -> np.ndarray:
+def text_shingles(text: str, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     data = np.frombuffer(text.encode(), np.uint8)
-    return next(shingle_sets(data, np.array([0, len(data)]), SHINGLE_WORDS))
+    return next(shingle_sets(data, np.array([0, len(data)]), shingle_words))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -77,14 +77,14 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> fl
     return (np.count_nonzero(a == b) / REGISTERS - chance) / (1 - chance)
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc, text) as doc, n_shingles, two halves of a set fingerprint, band keys and registers."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, offsets, data in text_blocks(batch.column(1)):
                 sizes, prints, keys, sketches = [], [], [], []
-                for s in shingle_sets(data, offsets, SHINGLE_WORDS):
+                for s in shingle_sets(data, offsets, shingle_words):
                     sizes.append(len(s))
                     prints.append((s.sum(dtype=np.uint64), mix(s ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64)))
                     r = registers(s) if len(s) else np.zeros(0, np.uint16)
@@ -118,7 +118,9 @@ def _join_both(pairs: DataFrame, sides: DataFrame) -> DataFrame:
     return pairs
 
 
-def confirmed_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def confirmed_links(
+    pairs: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The candidate pairs whose full sets reach the threshold."""
 
     @F.pandas_udf("double")
@@ -134,7 +136,7 @@ def confirmed_links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, perc
             if text not in sets:
                 if len(sets) >= 64:
                     sets.clear()
-                sets[text] = text_shingles(text)
+                sets[text] = text_shingles(text, shingle_words)
             return sets[text]
 
         for first, second in batches:
@@ -160,7 +162,7 @@ def _pairs(members: DataFrame, hub: str) -> DataFrame:
     )
 
 
-def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Components over one document of every distinct set: (node, component)."""
     own = sets.select(F.col("first").alias("doc"))
     banded = sketches.join(own, "doc", "left_semi").select("doc", F.explode("keys").alias("key"))
@@ -179,19 +181,19 @@ def _group_sets(sketches: DataFrame, sets: DataFrame, docs: DataFrame, percent:
         around.join(origins, around["top"]["doc"] == origins["busy"]).select("key", "doc", "origin", "other")
     )
     near_hubs = reliable_checkpoint(_pairs(around, "origin").union(_pairs(around, "other")).distinct())
-    links = confirmed_links(near_hubs, sketches, docs, percent)
+    links = confirmed_links(near_hubs, sketches, docs, percent, shingle_words)
     groups = reliable_checkpoint(connected_components(links))
     labelled = around.join(groups, around["doc"] == groups["node"], "left").select(
         "key", "doc", "origin", F.coalesce("component", "doc").alias("component")
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = labelled.join(mixed.where("low < high").select("key"), "key").select("doc", "origin", "component").distinct()
-    more = _links_across(reliable_checkpoint(apart), groups, docs, percent)
+    more = _links_across(reliable_checkpoint(apart), groups, docs, percent, shingle_words)
     known = groups.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
     return connected_components(known.union(more))
 
 
-def _links_across(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _links_across(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Links between members of different groups that met around one origin.
 
     Members outside the origin's own group are compared with all others around
@@ -217,7 +219,7 @@ def _links_across(apart: DataFrame, groups: DataFrame, docs: DataFrame, percent:
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates(["asks", "doc", "text"])
         asks = block["asks"].to_numpy()
-        common, size = common_shingles([text_shingles(t) for t in block["text"]], asks)
+        common, size = common_shingles([text_shingles(t, shingle_words) for t in block["text"]], asks)
         group = block["component"].to_numpy()
         enough = (100 + percent) * common >= percent * (size[asks][:, None] + size[~asks])
         x, y = np.nonzero(enough & (group[asks][:, None] != group[~asks]))
@@ -246,23 +248,27 @@ def common_shingles(sets: list[np.ndarray], asks: np.ndarray) -> tuple[np.ndarra
 
 
 def group_near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = MIN_SIMILARITY_PERCENT
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    percent: int = MIN_SIMILARITY_PERCENT,
+    shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """One row per input row with its group of near-duplicates.
 
-    Documents are linked when their shingle sets share ``percent`` percent of
-    their union or more. ``component_id`` is the smallest id reachable over
+    Documents are linked when their sets of ``shingle_words``-word shingles
+    share ``percent`` percent of their union or more. ``component_id`` is the smallest id reachable over
     links, ``n_shingles`` the size of the set, and ``kept`` marks the document
     that stands for its group. Null, empty and blank texts have no shingles and
     no links. A row without an id is kept, with a null group. Rows that repeat
     an id are one document with several texts. Other columns are ignored.
     """
     wanted = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sketches = stored(sketch_documents(wanted), "sketches")
+    sketches = stored(sketch_documents(wanted, shingle_words), "sketches")
     linkable = sketches.where(F.col("doc").isNotNull() & (F.col("n_shingles") > 0))
     same = ["low", "high", "n_shingles"]
     sets = reliable_checkpoint(linkable.groupBy(*same).agg(F.min("doc").alias("first")))
-    groups = _group_sets(linkable, sets, wanted.where(F.col("doc").isNotNull()), percent)
+    groups = _group_sets(linkable, sets, wanted.where(F.col("doc").isNotNull()), percent, shingle_words)
     by_set = sets.join(groups, sets["first"] == groups["node"], "left").select(
         *same, F.coalesce("component", "first").alias("component")
     )

@@ -34,6 +34,23 @@ def test_parts_of_a_page():
     ]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article></div>",
+        "<div class='layout sidebar-right'><article>{}</article><div class=related><article><p>Teaser.</p></article></div></div>",
+        "<article class='post comments-open'>{}</article><div id=comments><p>Nice text, thank you for it.</p></div>",
+        "<form id=page><div>{}</div><div class=footer><p>Imprint.</p></div></form>",
+        "<form id=page><div class=sidebar-left><main>{}</main></div></form>",
+        "<article>{}<form><p>Leave your address here.</p></form></article>",
+        "<div class=sidebar-right><article>{}<form><p>Leave your address here.</p></form></article></div>",
+    ],
+)
+def test_layout_around_an_article_does_not_hide_it(page):
+    parts = [f"Sentence number {i} says something about the subject at hand, with some detail." for i in range(4)]
+    assert main_text.main_text(page.format("".join(f"<p>{x}</p>" for x in parts))).split("\n\n") == parts
+
+
 def test_page_without_semantic_elements():
     body = "".join(f"<p>Sentence number {i} says something about the subject at hand, with some detail.</p>" for i in range(5))
     page = f'<div class="menu"><a href=1>One</a> <a href=2>Two</a></div><div id=text>{body}<p>Yes.</p></div><div class="footer">Imprint</div>'

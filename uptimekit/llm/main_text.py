@@ -39,7 +39,8 @@ ENDS_PARAGRAPH = frozenset(
 )
 TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption".split())
 CONTENT_PARENTS = frozenset("article main".split())
-BOILERPLATE_PARENTS = frozenset("head nav footer aside form menu button dialog".split())
+BOILERPLATE_PARENTS = frozenset("head nav footer aside menu button dialog".split())
+PARAGRAPHS = frozenset("p blockquote pre".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar aside menu nav "
     "navbar navigation breadcrumb breadcrumbs footer header masthead cookie cookies consent gdpr notice notification "
@@ -47,6 +48,8 @@ BOILERPLATE_NAMES = frozenset(
     "related recommended newsletter subscribe subscription signup login search form toolbar pagination pager widget "
     "complementary contentinfo".split()
 )
+# Names such as "has-sidebar" or "comments-open" tell what an element has, not what it is.
+STATE_NAMES = frozenset("has no with without open closed enabled disabled".split())
 CONTENT_NAMES = frozenset("article content main post entry story body articlebody".split())
 
 # Classifier weights: positive speaks for content.
@@ -64,6 +67,8 @@ class Element:
     content: bool = False
     boilerplate: bool = False
     named: bool = False
+    certain: bool = False  # boilerplate by element or hidden, not by name
+    doubted: int = 0  # the form, or the article below a boilerplate name, that may hold the page's text
 
 
 @dataclass
@@ -75,28 +80,51 @@ class Block:
 
 
 def _element(name: str, attrs: str, parent: Element, number: int) -> Element:
-    words = set()
+    words, own_names = set(), set()
     if attrs:
         for found in ATTRIBUTE.findall(attrs):
-            words.update(re.split(r"[^a-z0-9]+", "".join(found).lower()))
+            for token in "".join(found).lower().split():
+                parts = re.split(r"[^a-z0-9]+", token)
+                words.update(parts)
+                if STATE_NAMES.isdisjoint(parts):
+                    own_names.update(parts)
     content = parent.content or name in CONTENT_PARENTS
     # The heading part of an article belongs to it; that of a page does not.
     own_header = content or bool(words & CONTENT_NAMES)
-    suspicious = words & BOILERPLATE_NAMES - ({"header"} if own_header else set())
+    suspicious = own_names & BOILERPLATE_NAMES - ({"header"} if own_header else set())
+    certain = (
+        parent.certain
+        or name in BOILERPLATE_PARENTS
+        or (name == "header" and not own_header)
+        or bool(attrs and HIDDEN.search(attrs))
+    )
+    by_name = name not in ("html", "body", "main", "form") and bool(suspicious)
+    by_name = by_name or (name == "form" and parent.doubted > 0)
+    reopened = parent.boilerplate and name in CONTENT_PARENTS and not certain and not by_name
     return Element(
         name,
         number,
         parent.number if name in TEXT_ELEMENTS else number,
         content,
-        parent.boilerplate
-        or name in BOILERPLATE_PARENTS
-        or (name == "header" and not own_header)
-        or (name not in ("html", "body", "main") and bool(suspicious))
-        or bool(attrs and HIDDEN.search(attrs)),
+        certain or by_name or (parent.boilerplate and not reopened),
         parent.named or bool(words & CONTENT_NAMES),
+        certain,
+        number if reopened or (name == "form" and not parent.doubted) else parent.doubted,
     )
 
 
+def _settle_doubts(blocks: list[Block]) -> None:
+    """Mark doubted elements as boilerplate unless they hold at least half of the page's paragraphs."""
+    held: dict[int, int] = {}
+    for b in blocks:
+        if b.parent.name in PARAGRAPHS and not b.parent.boilerplate:
+            held[b.parent.doubted] = held.get(b.parent.doubted, 0) + len(b.text)
+    total = sum(held.values())
+    for b in blocks:
+        if b.parent.doubted and not 0 < total <= 2 * held.get(b.parent.doubted, 0):
+            b.parent.boilerplate = True
+
+
 def page_blocks(page: str) -> list[Block]:
     """Text blocks in page order; block-level elements separate them, inline ones do not."""
     root = Element("", 0)
@@ -141,7 +169,9 @@ def page_blocks(page: str) -> list[Block]:
         blocks.append(block)
     for b in blocks:
         b.text = " ".join("".join(b.parts).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _settle_doubts(blocks)
+    return blocks
 
 
 def score(block: Block) -> float:

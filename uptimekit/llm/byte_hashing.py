@@ -17,8 +17,11 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20_240_101)).integers(0, 1 << 64, 256, np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
+# Everything but ASCII letters, ASCII digits and the bytes of other characters.
+PUNCTUATION = np.ones(256, bool)
+PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -70,10 +73,12 @@ def stretch_hash(prefix: np.ndarray, start: np.ndarray | slice, end: np.ndarray
     return mix((prefix[end] - prefix[start]) * down[start])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased (A-Z) words between ASCII white space, and each text's first word."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased (A-Z) words between ``breaks``, and each text's first word."""
     data = _LOWER[data]
-    word = ~_SPACE[data]
+    word = ~breaks[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]

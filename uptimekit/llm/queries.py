@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from uptimekit.llm import (
     decontamination,
+    licence_scan,
     main_text,
     near_duplicates,
     ngram_model,
@@ -14,6 +15,7 @@ from uptimekit.llm import (
     quality_rules,
     repeated_passages,
     secret_scan,
+    source_divergence,
     token_counts,
     warc,
 )
@@ -114,3 +116,25 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_fluency(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is under the n-grams of the rest of the corpus."""
     return ngram_model.score_documents(load_table(spark, folder, "documents"))
+
+
+def licence_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or states, and how fully it states one."""
+    found = licence_scan.scan_licences(load_table(spark, folder, "documents"))
+    named, stated = F.col("phrases.label"), F.filter("statements", lambda s: s["found"])["label"]
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, stated)).alias("labels"),
+        F.coalesce(F.array_max("statements.share"), F.lit(0.0)).alias("score"),
+    )
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the words typical of each source."""
+    return source_divergence.source_divergences(load_table(spark, folder, "documents"))

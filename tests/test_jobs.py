@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.helpers import lines_frame
+from tests.helpers import events_frame, lines_frame
 from tests.test_trace_text import EDGE_LINES, SAMPLE_LINES
 from uptimekit.functions.formatting import PROFILE_HEADER
 from uptimekit.plans import cli, jobs
@@ -172,3 +172,17 @@ def test_fleet_figures_job_of_one_machine_reported_often(spark, tmp_path):
     src = _write_traces(tmp_path / "p", {"a.csv": [PROFILE_HEADER, *["5,2.0000,10.00,0,99"] * 6]})
     points = jobs.fleet_figures_job(spark, src, str(tmp_path / "figures"), jobs.TEXT_FILES).collect()
     assert len(points) == 6 and {p.cluster for p in points} == {0, 1, 2} and {p.pc1 for p in points} == {0.0}
+
+
+def test_cli_machine_timeline(spark, tmp_path):
+    events = events_frame(spark, [(1, 7, "1", 100, 200), (2, 7, "0", 150, 260), (3, 7, "1", 300, 310), (4, None, "1", 1, 2), (5, 7, "2", 1, 2)])
+    events.write.parquet(str(tmp_path / "events"))
+    out = str(tmp_path / "out")
+    for _ in range(2):  # a second run replaces the first
+        assert cli.main(["machine-timeline", "--input", str(tmp_path / "events"), "--output", out]) == 0
+    rows = spark.read.parquet(f"{out}/timeline").orderBy("start_s").collect()
+    assert [tuple(r)[1:] for r in rows] == [("on", 100, 200), ("off", 200, 260), ("unknown", 260, 300), ("on", 300, 310)]
+    left_out = spark.read.parquet(f"{out}/quarantine").select("event_id", "reason").collect()
+    assert {tuple(r) for r in left_out} == {(4, "no_machine"), (5, "unknown_type")}
+    with pytest.raises(FileNotFoundError):
+        jobs.machine_timeline_job(spark, str(tmp_path / "missing"), out)

@@ -176,6 +176,26 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     assert got == [(i + 1, t) for i, t in enumerate(lines)]
 
 
+def test_only_rejected_lines_are_numbered_across_splits(spark, tmp_path):
+    kept = "7 500000001 1 1500000000 1500000100"
+    lines = [kept if i % 97 else ["# comment", "", "short", kept.replace("1500000100", "x")][i % 4] for i in range(6000)]
+    for name in ("a.trace", "b.trace"):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    want = [(name, i + 1, t) for name in ("a.trace", "b.trace") for i, t in enumerate(lines) if t != kept]
+    found = []
+    for size in ("4096", "50000"):
+        previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rejected = trace_text.quarantine_trace_lines(trace_text.read_placed_lines(spark, str(tmp_path)))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        # By now the files would be split in another way.
+        found.append(sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.line) for r in rejected.collect()))
+        assert rejected.schema["line_no"].dataType.simpleString() == "int"
+    assert found == [want, want]
+
+
 def test_resent_files_found_by_content(spark):
     original = lines_frame(spark, SAMPLE_LINES, "h/1/availability.trace")
     copy = lines_frame(spark, SAMPLE_LINES, "h/9/availability.resent-0.trace")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptimekit.functions.formatting import SECONDS_PER_DAY
 from uptimekit.functions.parsing import ACTIVE_EVENT_TYPE, truncate_seconds
+from uptimekit.operators.intervals import active_intervals
 from uptimekit.operators.quantiles import exact_percentiles
 
 SECONDS_PER_HOUR = 3600
@@ -17,6 +19,27 @@ EPOCH_WEEKDAY_S = 72 * SECONDS_PER_HOUR
 COLLECTOR_FOLDER = r"(?:^|/)(collector-[0-9]+)/"
 
 
+def collector(source_file: str = "source_file") -> Column:
+    """The collector whose folder a file lies in, else null."""
+    return F.nullif(F.regexp_extract(source_file, COLLECTOR_FOLDER, 1), F.lit(""))
+
+
+def month_of(seconds: Column) -> Column:
+    """UTC month (``YYYY-MM``) of epoch seconds, whatever the session's time zone."""
+    return F.date_format(F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")), "yyyy-MM")
+
+
+def settled_intervals(events: DataFrame, *extra: Column, settled: bool = True) -> DataFrame:
+    """Active intervals of some length that start after the epoch.
+
+    A start at the epoch or before marks a reset clock. If ``settled``, an end
+    after the row's arrival is a clock error too, and the row is left out.
+    """
+    kept = active_intervals(events, F.unix_seconds("received_at").alias("received_s"), *extra)
+    kept = kept.where((F.col("start_s") > 0) & (F.col("end_s") > F.col("start_s")))
+    return kept.where("end_s <= received_s") if settled else kept
+
+
 def collector_lag_trend(events: DataFrame) -> DataFrame:
     """Per collector and month of arrival: rows, and the median and 95th percentile delay.
 
@@ -26,10 +49,9 @@ def collector_lag_trend(events: DataFrame) -> DataFrame:
     collector. Delays spread over months of seconds, so their ranks come from
     running counts over value ranges, not from one task per group.
     """
-    folder = F.regexp_extract("source_file", COLLECTOR_FOLDER, 1)
     delays = events.select(
-        F.when(folder != "", folder).alias("collector"),
-        F.date_format("received_at", "yyyy-MM").alias("month"),
+        collector().alias("collector"),
+        month_of(F.unix_seconds("received_at")).alias("month"),
         F.try_subtract(F.unix_seconds("received_at"), truncate_seconds(F.col("end_time"))).alias("delay_s"),
     )
     # Joins inside the percentiles don't match null keys, so null is an empty name there.

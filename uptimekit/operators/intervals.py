@@ -21,6 +21,7 @@ from uptimekit.functions.parsing import (
     checked_sum,
     truncate_seconds,
 )
+from uptimekit.operators.timeline import coverage, covered_runs
 
 PROFILE_COLUMNS = ["node_id", "avg_hours_per_day", "active_span_days", "start_epoch", "end_epoch"]
 
@@ -33,11 +34,12 @@ def is_active(event_type: Column) -> Column:
     return F.coalesce(event_type == ACTIVE_EVENT_TYPE, F.lit(False))
 
 
-def active_intervals(events: DataFrame) -> DataFrame:
+def active_intervals(events: DataFrame, *extra: str | Column) -> DataFrame:
     """Active intervals of structured events, times truncated toward zero to whole seconds.
 
     Rows with a null id or time are dropped; repeated rows, reversed and
-    zero-length intervals are kept as they are.
+    zero-length intervals are kept as they are. ``extra`` names further
+    columns to keep.
     """
     start_s = truncate_seconds(F.col("start_time"))
     end_s = truncate_seconds(F.col("end_time"))
@@ -48,7 +50,7 @@ def active_intervals(events: DataFrame) -> DataFrame:
             & F.col("start_time").isNotNull()
             & F.col("end_time").isNotNull()
         )
-        .select("event_id", "node_id", start_s.alias("start_s"), end_s.alias("end_s"))
+        .select("event_id", "node_id", start_s.alias("start_s"), end_s.alias("end_s"), *extra)
         .where(F.col("start_s").isNotNull() & F.col("end_s").isNotNull())
     )
 
@@ -201,108 +203,60 @@ def uptime_sign_audit(intervals: DataFrame) -> DataFrame:
     )
 
 
-UNION_BUCKET_S = SECONDS_PER_DAY
-# Start-time ranges per bucket for the sweep (minutes of a day bucket).
-SWEEP_SLICES = 1440
-
-
-def covered_per_bucket(
-    intervals: DataFrame, bucket_s: int = UNION_BUCKET_S, with_gaps: bool = False
-):
-    """Seconds of each (machine, bucket) covered by at least one active interval.
-
-    Skew-aware union of intervals. Each positive interval is cut at bucket
-    boundaries (a day by default), so work is spread over (machine, bucket)
-    groups rather than over machines; a machine holding a large share of
-    all rows is spread over all of its days. A bucket that one piece covers
-    entirely counts in full without any ordering; only the remaining
-    buckets, which hold just the pieces where intervals start or end, are
-    swept, and each piece adds the length not already reached by an earlier
-    piece. The sweep itself is split by start time (minutes of a day), so
-    no task orders more than the pieces starting in one such range. Output:
-    ``node_id, bucket, covered`` (bucket = epoch seconds // bucket_s). With
-    ``with_gaps`` it returns the full buckets and the swept pieces
-    (``s, e, reach``) instead, for gap analysis.
-    """
-    b = F.lit(bucket_s).cast("bigint")
-    positive = intervals.where(F.col("end_s") > F.col("start_s"))
-    pieces = positive.select(
-        "node_id",
-        "start_s",
-        "end_s",
-        F.explode(
-            F.sequence(F.floor(F.col("start_s") / b), F.floor((F.col("end_s") - 1) / b))
-        ).alias("bucket"),
-    ).select(
-        "node_id",
-        "bucket",
-        F.greatest(F.col("start_s"), F.col("bucket") * b).alias("s"),
-        F.least(F.col("end_s"), (F.col("bucket") + 1) * b).alias("e"),
-    )
-    longest = pieces.groupBy("node_id", "bucket").agg(
-        F.max(F.col("e") - F.col("s")).alias("longest")
-    )
-    full = longest.where(F.col("longest") == b).select(
-        "node_id", "bucket", F.lit(bucket_s).cast("bigint").alias("covered")
-    )
-    partial_keys = longest.where(F.col("longest") < b).select("node_id", "bucket")
-    # A piece covering its whole bucket makes that bucket full, so only the
-    # shorter pieces (where intervals start or end) are shuffled for the sweep.
-    short = pieces.where(F.col("e") - F.col("s") < b)
-    partial = short.join(partial_keys, ["node_id", "bucket"], "left_semi").withColumn(
-        "slice", F.floor((F.col("s") - F.col("bucket") * b) * SWEEP_SLICES / b)
-    )
-    # The sweep needs, for each piece, the furthest end reached by the pieces
-    # before it in start order. Start times are cut into SWEEP_SLICES ranges
-    # per bucket: each range runs its own window, and the ranges before it
-    # contribute only their furthest end (at most SWEEP_SLICES rows per group).
-    group = ["node_id", "bucket"]
-    within = Window.partitionBy(*group, "slice").orderBy("s", "e").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = partial.withColumn("local_reach", F.max("e").over(within))
-    slice_reach = partial.groupBy(*group, "slice").agg(F.max("e").alias("slice_max"))
-    before = Window.partitionBy(*group).orderBy("slice").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = slice_reach.select(*group, "slice", F.max("slice_max").over(before).alias("prior"))
-    swept = local.join(offsets, [*group, "slice"]).withColumn(
-        "reach", F.greatest(F.col("local_reach"), F.col("prior"))
-    )
-    if with_gaps:
-        return full, swept
-    gained = swept.select(
-        *group,
-        F.greatest(
-            F.col("e") - F.greatest(F.col("s"), F.coalesce(F.col("reach"), F.col("s"))), F.lit(0)
-        ).alias("covered"),
-    ).groupBy(*group).agg(F.sum("covered").alias("covered"))
-    return full.unionByName(gained)
-
-
-def merged_uptime(intervals: DataFrame, bucket_s: int = UNION_BUCKET_S) -> DataFrame:
+# Days that a date can name: 0001-01-01 to 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
+def merged_uptime(intervals: DataFrame) -> DataFrame:
     """Seconds per machine covered by at least one active interval: ``node_id, merged_uptime_s``."""
-    return (
-        covered_per_bucket(intervals, bucket_s)
-        .groupBy("node_id")
-        .agg(checked_sum(F.col("covered")).alias("merged_uptime_s"))
-    )
+    length = F.col("end_s") - F.col("start_s")
+    return covered_runs(intervals).groupBy("node_id").agg(checked_sum(length).alias("merged_uptime_s"))
 
 
 def daily_active_fleet(intervals: DataFrame) -> DataFrame:
     """Per UTC day: machines with any active time that day and their active hours.
 
     Hours count each machine's overlapping intervals once. Output: ``day``
-    (date), ``machines``, ``active_hours``.
+    (date), ``machines``, ``active_hours``. Days beyond the year 9999 are left
+    out. A run adds its first and last day to its machine; the whole days in
+    between go to the fleet as a change at either end, so a run costs the same
+    however many days it lasts.
     """
-    covered = covered_per_bucket(intervals, SECONDS_PER_DAY).where(F.col("covered") > 0)
-    return covered.groupBy("bucket").agg(
-        F.count("*").alias("machines"),
-        (F.sum("covered") / 3600.0).alias("active_hours"),
-    ).select(
-        F.date_from_unix_date(F.col("bucket").cast("int")).alias("day"),
-        "machines",
-        "active_hours",
+    day_s = F.lit(SECONDS_PER_DAY).cast("bigint")
+    runs = covered_runs(intervals).select(
+        "node_id", "start_s", "end_s", F.floor(F.col("start_s") / day_s).alias("first"), F.floor((F.col("end_s") - 1) / day_s).alias("last")
+    )
+    first_part = F.least(F.col("end_s"), (F.col("first") + 1) * day_s) - F.col("start_s")
+    last_part = F.when(F.col("last") > F.col("first"), F.col("end_s") - F.col("last") * day_s)
+    part = lambda day, covered: F.struct(F.col(day).alias("day"), covered.alias("covered"))
+    parts = (
+        runs.select("node_id", F.inline(F.array(part("first", first_part), part("last", last_part))))
+        .where("covered > 0")
+        .groupBy("day", "node_id")
+        .agg(F.sum("covered").alias("covered"))
+        .groupBy("day")
+        .agg(F.count("*").alias("machines"), F.sum("covered").alias("covered"))
+    )
+    change = lambda day, n: F.struct(day.alias("day"), F.lit(n).cast("bigint").alias("change"))
+    changes = (
+        runs.where("last > first + 1")
+        .select(F.inline(F.array(change(F.col("first") + 1, 1), change(F.col("last"), -1))))
+        .groupBy("day")
+        .agg(F.sum("change").alias("change"))
+    )
+    by_day = Window.orderBy("day")  # one row per day in all
+    days = F.sequence(F.greatest("day", F.lit(FIRST_DAY)), F.least("until", F.lit(LAST_DAY + 1)) - 1)
+    whole = (
+        changes.select("day", F.sum("change").over(by_day).alias("machines"), F.lead("day").over(by_day).alias("until"))
+        .where((F.col("machines") > 0) & (F.col("day") <= LAST_DAY) & (F.col("until") > FIRST_DAY))
+        .select(F.explode(days).alias("day"), "machines", (F.col("machines") * day_s).alias("covered"))
+    )
+    return (
+        parts.where(F.col("day").between(FIRST_DAY, LAST_DAY))
+        .unionByName(whole)
+        .groupBy("day")
+        .agg(F.sum("machines").alias("machines"), (F.sum("covered") / 3600.0).alias("active_hours"))
+        .select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "machines", "active_hours")
     )
 
 
@@ -337,57 +291,23 @@ def idle_spells(intervals: DataFrame) -> DataFrame:
     from the first active start to the last active end; ``idle_s`` is that
     span minus the merged uptime; ``longest_idle_s`` is the longest stretch
     inside it covered by no interval (0 when coverage is continuous).
-    Each (machine, day) is summarized by its first start, last end and
-    largest internal gap; gaps across days come from ordering a machine's
-    covered days, so the work per machine is bounded by its days, not rows.
     """
-    full, swept = covered_per_bucket(intervals, with_gaps=True)
-    b = F.lit(UNION_BUCKET_S).cast("bigint")
-    full_days = full.select(
-        "node_id",
-        "bucket",
-        (F.col("bucket") * b).alias("first_s"),
-        ((F.col("bucket") + 1) * b).alias("last_e"),
-        F.lit(0).cast("bigint").alias("inner_gap"),
-    )
-    gap_before = F.when(
-        F.col("reach").isNotNull(), F.greatest(F.col("s") - F.col("reach"), F.lit(0))
-    )
-    partial_days = swept.groupBy("node_id", "bucket").agg(
-        F.min("s").alias("first_s"),
-        F.max("e").alias("last_e"),
-        F.coalesce(F.max(gap_before), F.lit(0)).cast("bigint").alias("inner_gap"),
-    )
-    days = full_days.unionByName(partial_days)
-    previous = Window.partitionBy("node_id").orderBy("bucket")
-    between = F.col("first_s") - F.lag("last_e").over(previous)
-    per_day = days.select(
-        "node_id",
-        "first_s",
-        "last_e",
-        F.greatest(F.col("inner_gap"), F.coalesce(between, F.lit(0))).alias("gap"),
-    )
-    spans = per_day.groupBy("node_id").agg(
-        F.min("first_s").alias("first_s"),
-        F.max("last_e").alias("last_e"),
-        F.max("gap").alias("longest_idle_s"),
-    )
-    gained = swept.select(
-        "node_id",
-        F.greatest(
-            F.col("e") - F.greatest(F.col("s"), F.coalesce(F.col("reach"), F.col("s"))), F.lit(0)
-        ).alias("covered"),
-    )
-    merged = (
-        full.select("node_id", "covered")
-        .unionByName(gained)
+    length = F.col("end_s") - F.col("start_s")
+    active = F.col("state")
+    spans = (
+        coverage(intervals)
+        .where("end_s is not null")
         .groupBy("node_id")
-        .agg(checked_sum(F.col("covered")).alias("merged_uptime_s"))
+        .agg(
+            (F.max("end_s") - F.min("start_s")).alias("covered_span_s"),
+            checked_sum(F.when(active, length).otherwise(0)).alias("merged_uptime_s"),
+            F.max(F.when(active, 0).otherwise(length)).alias("longest_idle_s"),
+        )
     )
-    return spans.join(merged, "node_id").select(
+    return spans.select(
         "node_id",
-        (F.col("last_e") - F.col("first_s")).alias("covered_span_s"),
+        "covered_span_s",
         "merged_uptime_s",
-        (F.col("last_e") - F.col("first_s") - F.col("merged_uptime_s")).alias("idle_s"),
+        (F.col("covered_span_s") - F.col("merged_uptime_s")).alias("idle_s"),
         "longest_idle_s",
     )

@@ -9,6 +9,7 @@ Examples (with spark-submit, or plain ``python -m`` for a local session)::
     python -m uptimekit.plans.cli fleet-figures --input profiles/ --output out/figures
     python -m uptimekit.plans.cli clean-trace --input traces/ --output out/clean
     python -m uptimekit.plans.cli merge-profiles --input profiles/ --output out/merged
+    python -m uptimekit.plans.cli machine-timeline --input trace_events.parquet --output out/timeline
     python -m uptimekit.plans.cli stream-uptime --input events/ --output out/state --checkpoint ckpt/state --trigger "1 minute"
     python -m uptimekit.plans.cli stream-trace --input lines/ --output out/parsed --checkpoint ckpt/parsed
 
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
         "job",
         choices=[
             "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
-            "fleet-figures", "clean-trace", "merge-profiles",
+            "fleet-figures", "clean-trace", "merge-profiles", "machine-timeline",
             "stream-uptime", "stream-trace", "compact-state", "quarantine-traces",
             "quarantine-profiles",
         ],
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job.startswith("stream-"):
         return _stream(spark, args)
     if args.job.startswith("quarantine-"):
-        lines = jobs.load_lines(spark, args.input, args.input_format, line_numbers=True)
+        lines = jobs.load_lines(spark, args.input, args.input_format, for_quarantine=True)
         if args.job == "quarantine-traces":
             rejected = trace_text.quarantine_trace_lines(lines)
         else:
@@ -95,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.merge_profiles_job(spark, args.input, args.output, args.input_format, args.num_files)
     elif args.job == "clean-trace":
         out = jobs.clean_trace_job(spark, args.input, args.output, args.input_format)
+    elif args.job == "machine-timeline":
+        out = jobs.machine_timeline_job(spark, args.input, args.output)
     elif args.job == "fleet-figures":
         out = jobs.fleet_figures_job(spark, args.input, args.output, args.input_format)
     else:

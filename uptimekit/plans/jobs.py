@@ -10,6 +10,7 @@
 * ``fleet_figures_job``: the same tables plus every row as the figures show it.
 * ``clean_trace_job``: trace text -> each event once, as a table and as trace text.
 * ``merge_profiles_job``: profile CSV of many runs -> each machine's latest report.
+* ``machine_timeline_job``: structured events -> one gap-free row of states per machine.
 
 Inputs are either a table of lines (Parquet with ``file_name, line_no,
 line``) or raw text files. Writes replace earlier output at the target, and
@@ -25,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import fleet, intervals
+from uptimekit.operators import fleet, intervals, timeline
 from uptimekit.plans import reports
 from uptimekit.session import reliable_checkpoint
 from uptimekit.sources import profile_csv, trace_text
@@ -39,18 +40,19 @@ TEXT_FILES = "text"
 
 
 def load_lines(
-    spark: SparkSession, path: str, input_format: str = LINES_TABLE, line_numbers: bool = False
+    spark: SparkSession, path: str, input_format: str = LINES_TABLE, for_quarantine: bool = False
 ) -> DataFrame:
     """Lines from a Parquet lines table or from raw text files; a missing input fails clearly.
 
-    Text files are read in one pass without line numbers unless asked for;
-    the jobs' results do not depend on them.
+    Text files are read in one pass without line numbers. For a quarantine,
+    lines keep their places, from which rejected ones get their numbers.
     """
     try:
         if input_format == LINES_TABLE:
             lines = spark.read.parquet(path).select("file_name", "line_no", "line")
         elif input_format == TEXT_FILES:
-            lines = trace_text.read_trace_files(spark, path, line_numbers)
+            read = trace_text.read_placed_lines if for_quarantine else trace_text.read_trace_files
+            lines = read(spark, path)
         else:
             raise ValueError(f"unknown input format {input_format!r}")
     except AnalysisException as err:
@@ -60,6 +62,16 @@ def load_lines(
     return lines
 
 
+def load_events(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of structured events; a missing one fails clearly."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            raise FileNotFoundError(f"input not found: {path}") from err
+        raise
+
+
 def _text_profile_stats(lines: DataFrame) -> DataFrame:
     parsed = trace_text.parse_trace(lines)
     return intervals.text_active_intervals(parsed)
@@ -195,7 +207,7 @@ def clean_trace_job(
     ``trace`` (the same events as trace text). Returns the written events.
     """
     out = output_path.rstrip("/")
-    lines = load_lines(spark, input_path, input_format, line_numbers=True)
+    lines = load_lines(spark, input_path, input_format, for_quarantine=True)
     trace_text.write_quarantine(trace_text.quarantine_trace_lines(lines), f"{out}/quarantine")
     trace_text.distinct_events(lines).write.mode("overwrite").parquet(f"{out}/events")
     events = spark.read.parquet(f"{out}/events")
@@ -217,8 +229,22 @@ def merge_profiles_job(
     reports.
     """
     out = output_path.rstrip("/")
-    lines = load_lines(spark, input_path, input_format, line_numbers=True)
+    lines = load_lines(spark, input_path, input_format, for_quarantine=True)
     trace_text.write_quarantine(profile_csv.quarantine_profile_lines(lines), f"{out}/quarantine")
     merged = reliable_checkpoint(profile_csv.latest_reports(profile_csv.read_profile_csv(lines)))
     profile_csv.write_profile(merged, f"{out}/profile", num_files)
     return merged
+
+
+def machine_timeline_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Turn a table of raw events into one timeline per machine: on, off, or not reported.
+
+    Writes ``quarantine`` (events left out, by reason) and ``timeline`` below
+    ``output_path``. Returns the written timeline.
+    """
+    out = output_path.rstrip("/")
+    judged = timeline.judge_reports(load_events(spark, input_path))
+    rejected = judged.where("reason is not null").drop("start_s", "end_s", "state")
+    trace_text.write_quarantine(rejected, f"{out}/quarantine")
+    timeline.machine_timeline(judged).write.mode("overwrite").parquet(f"{out}/timeline")
+    return spark.read.parquet(f"{out}/timeline")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import audits, fleet, fleet_trends, intervals, quantiles
+from uptimekit.operators import audits, fleet, fleet_capacity, fleet_trends, intervals, quantiles, usage_changes
 from uptimekit.operators import distribution as dist
 from uptimekit.operators import multivariate as mv
 from uptimekit.operators import regression as reg
@@ -490,6 +490,11 @@ def merge_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def machine_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole timeline job over the structured events; returns every machine's states in order."""
+    return jobs.machine_timeline_job(spark, table_path(folder, TRACE_EVENTS), scratch_location(spark, "machine-timeline-job"))
+
+
 def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered profile CSV lines loaded with the fixed profile schema."""
     return profile_csv.read_profile_csv(tables.profile_lines(spark, folder))
@@ -613,3 +618,28 @@ def weekly_availability(spark: SparkSession, folder: str) -> DataFrame:
 def session_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated share of sessions that outlast each number of hours, open sessions included."""
     return fleet_trends.session_survival(tables.trace_events(spark, folder))
+
+
+def fleet_capacity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the fewest and the most machines on at the same moment."""
+    return fleet_capacity.fleet_capacity_by_day(tables.trace_events(spark, folder))
+
+
+def collector_outage_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collector and month, the ten minutes in which most machines went off together."""
+    return fleet_capacity.collector_outage_peaks(tables.trace_events(spark, folder))
+
+
+def shared_machine_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Machine ids that two collectors report as on at the same time."""
+    return fleet_capacity.shared_machine_ids(tables.trace_events(spark, folder))
+
+
+def usage_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine, the day on which its daily active hours changed for good."""
+    return usage_changes.usage_change_points(tables.trace_events(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many machines of each joining month were active in each later month."""
+    return usage_changes.cohort_retention(tables.trace_events(spark, folder))

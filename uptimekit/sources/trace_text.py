@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from uptimekit.functions.formatting import full_decimals
 from uptimekit.functions.parsing import (
@@ -24,7 +25,7 @@ from uptimekit.functions.parsing import (
     parse_seconds,
     trace_tokens,
 )
-from uptimekit.session import scratch_location
+from uptimekit.session import reliable_checkpoint, scratch_location
 
 REASON_COMMENT = "comment"
 REASON_BLANK = "blank"
@@ -38,6 +39,57 @@ TRACE_HEADER = "# index\tnode_id\tevent_type\tstart_time\tend_time"
 EVENT_COLUMNS = ["file_name", "line_no", "node_id", "event_type", "start_s", "end_s"]
 
 
+def _split_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines with the split they were read from and a row id that rises within it."""
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_placed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Scan trace text files in a single pass, with places instead of line numbers.
+
+    ``line_no`` holds each line's split and row. :func:`rejected_lines` turns
+    them into numbers for the few lines it returns, so a report on damaged
+    lines costs one scan and neither copies nor moves the rest of the text.
+    """
+    return _split_lines(spark, paths).select("file_name", F.struct("block_start", "row_id").alias("line_no"), "line")
+
+
+def rejected_lines(judged: DataFrame, reason: Column) -> DataFrame:
+    """``file_name, line_no, line, reason`` of the ``judged`` lines with a reason.
+
+    Where lines have places instead of numbers, the same pass counts every
+    split: its other lines are summed up as one row, and the counts of a file's
+    earlier splits number the rejected lines.
+    """
+    found = judged.select("file_name", "line_no", "line", reason.alias("reason"))
+    if not isinstance(found.schema["line_no"].dataType, StructType):
+        return found.where("reason is not null")
+    split = ["file_name", "block_start"]
+    rejected = F.when(F.col("reason").isNotNull(), F.struct("line_no.row_id", "line", "reason"))
+    # Spark may split the files differently in another pass, so both uses below start from this one.
+    counted = reliable_checkpoint(
+        found.groupBy("file_name", F.col("line_no.block_start").alias("block_start"), rejected.alias("rejected")).agg(
+            F.count("*").alias("n_lines"), F.min("line_no.row_id").alias("first_row")
+        )
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        counted.groupBy(*split)
+        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_row").alias("first_row"))
+        .select(*split, (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first_row") + 1).alias("shift"))
+    )
+    return (
+        counted.where("rejected is not null")
+        .join(splits, split)
+        .select("file_name", (F.col("rejected.row_id") + F.col("shift")).cast("int").alias("line_no"), "rejected.line", "rejected.reason")
+    )
+
+
 def read_trace_files(
     spark: SparkSession, paths: str | list[str], line_numbers: bool = False
 ) -> DataFrame:
@@ -50,12 +102,7 @@ def read_trace_files(
     plans a scan, so the lines are read once and written to scratch space with
     their split; counting and numbering both start from that copy.
     """
-    raw = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
-    )
+    raw = _split_lines(spark, paths)
     if not line_numbers:
         return raw.select("file_name", F.lit(None).cast("int").alias("line_no"), "line")
     copy = scratch_location(spark, "trace-lines")
@@ -159,11 +206,7 @@ def write_events(events: DataFrame, path: str) -> None:
 
 def quarantine_trace_lines(lines: DataFrame) -> DataFrame:
     """Every line the lenient parse skips, with the first reason that applies."""
-    return (
-        classify_trace_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "line", "reason")
-    )
+    return rejected_lines(classify_trace_lines(lines), F.col("reason"))
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> DataFrame:

@@ -10,6 +10,8 @@ Examples (with spark-submit, or plain ``python -m`` for a local session)::
     python -m uptimekit.plans.cli clean-trace --input traces/ --output out/clean
     python -m uptimekit.plans.cli merge-profiles --input profiles/ --output out/merged
     python -m uptimekit.plans.cli machine-timeline --input trace_events.parquet --output out/timeline
+    python -m uptimekit.plans.cli trailing-activity --input new_events.parquet --output out/activity --batch 2019-05
+    python -m uptimekit.plans.cli stream-silences --input events/ --output out/alerts --checkpoint ckpt/alerts --trigger "1 minute"
     python -m uptimekit.plans.cli stream-uptime --input events/ --output out/state --checkpoint ckpt/state --trigger "1 minute"
     python -m uptimekit.plans.cli stream-trace --input lines/ --output out/parsed --checkpoint ckpt/parsed
 
@@ -33,7 +35,7 @@ import sys
 from uptimekit.plans import jobs
 from uptimekit.session import build_session
 from uptimekit.sources import profile_csv, trace_text
-from uptimekit.streaming import trace_stream, uptime_stream
+from uptimekit.streaming import silence_stream, trace_stream, uptime_stream
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         choices=[
             "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
             "fleet-figures", "clean-trace", "merge-profiles", "machine-timeline",
-            "stream-uptime", "stream-trace", "compact-state", "quarantine-traces",
+            "trailing-activity", "stream-uptime", "stream-trace", "stream-silences", "compact-state", "quarantine-traces",
             "quarantine-profiles",
         ],
     )
@@ -55,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--num-files", type=int, default=None, help="number of output files")
     parser.add_argument("--min-days", type=float, default=300.0, help="least observed span")
     parser.add_argument("--min-hours", type=float, default=1.0, help="least average hours a day")
+    parser.add_argument("--batch", default="all", help="name of a delivery of events")
     parser.add_argument("--checkpoint", default=None, help="streaming checkpoint folder")
     parser.add_argument("--trigger", default=None, help="processing-time trigger, e.g. '1 minute'")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
@@ -98,6 +101,8 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.clean_trace_job(spark, args.input, args.output, args.input_format)
     elif args.job == "machine-timeline":
         out = jobs.machine_timeline_job(spark, args.input, args.output)
+    elif args.job == "trailing-activity":
+        out = jobs.trailing_activity_job(spark, args.input, args.output, args.batch)
     elif args.job == "fleet-figures":
         out = jobs.fleet_figures_job(spark, args.input, args.output, args.input_format)
     else:
@@ -120,6 +125,13 @@ def _stream(spark, args) -> int:
         query.awaitTermination()
         n = uptime_stream.maintained_profile(spark, args.output).count()
         print(f"stream-uptime: {n} machine profiles maintained in {args.output}")
+    elif args.job == "stream-silences":
+        events = uptime_stream.event_stream(spark, args.input, max_files_per_trigger=args.max_files_per_trigger)
+        silence_stream.start_silence_alerts(
+            events, args.output, args.checkpoint, processing_time=args.trigger
+        ).awaitTermination()
+        n = silence_stream.silences(spark, args.output).where("heard_again is null").count()
+        print(f"stream-silences: {n} machines are silent, see {args.output}")
     else:
         lines = trace_stream.line_stream(
             spark, args.input, max_files_per_trigger=args.max_files_per_trigger

@@ -10,6 +10,7 @@
 * ``fleet_figures_job``: the same tables plus every row as the figures show it.
 * ``clean_trace_job``: trace text -> each event once, as a table and as trace text.
 * ``merge_profiles_job``: profile CSV of many runs -> each machine's latest report.
+* ``trailing_activity_job``: structured events -> daily summaries -> activity of the last 30 days.
 * ``machine_timeline_job``: structured events -> one gap-free row of states per machine.
 
 Inputs are either a table of lines (Parquet with ``file_name, line_no,
@@ -26,7 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import fleet, intervals, timeline
+from uptimekit.operators import activity_summaries, fleet, intervals, timeline
 from uptimekit.plans import reports
 from uptimekit.session import reliable_checkpoint
 from uptimekit.sources import profile_csv, trace_text
@@ -248,3 +249,18 @@ def machine_timeline_job(spark: SparkSession, input_path: str, output_path: str)
     trace_text.write_quarantine(rejected, f"{out}/quarantine")
     timeline.machine_timeline(judged).write.mode("overwrite").parquet(f"{out}/timeline")
     return spark.read.parquet(f"{out}/timeline")
+
+
+def trailing_activity_job(spark: SparkSession, input_path: str, output_path: str, batch: str = "all") -> DataFrame:
+    """Add the summaries of a batch of events, then answer every trailing 30 days from stored summaries.
+
+    Summaries go to a folder of ``batch`` below ``output_path``/summaries,
+    replacing an earlier run of the same batch. Give each delivery of new
+    events a name of its own: the events of earlier ones are not read again.
+    """
+    out = output_path.rstrip("/")
+    new = activity_summaries.daily_summaries(load_events(spark, input_path))
+    new.coalesce(1).write.mode("overwrite").parquet(f"{out}/summaries/batch={batch}")
+    stored = spark.read.schema(new.schema).option("basePath", f"{out}/summaries").parquet(f"{out}/summaries")
+    activity_summaries.trailing_activity(stored).write.mode("overwrite").parquet(f"{out}/trailing")
+    return spark.read.parquet(f"{out}/trailing")

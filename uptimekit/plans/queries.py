@@ -22,7 +22,7 @@ from uptimekit.plans import jobs, reports
 from uptimekit.session import reliable_checkpoint, scratch_location
 from uptimekit.sources import profile_csv, tables, trace_text
 from uptimekit.sources.tables import PROFILE_LINES, TRACE_EVENTS, TRACE_LINES, table_path
-from uptimekit.streaming import trace_stream, uptime_stream
+from uptimekit.streaming import silence_stream, trace_stream, uptime_stream
 
 
 # ---------------------------------------------------------------- inputs
@@ -495,6 +495,11 @@ def machine_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.machine_timeline_job(spark, table_path(folder, TRACE_EVENTS), scratch_location(spark, "machine-timeline-job"))
 
 
+def trailing_activity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole summary job over the structured events; returns the activity of each trailing 30 days."""
+    return jobs.trailing_activity_job(spark, table_path(folder, TRACE_EVENTS), scratch_location(spark, "trailing-activity-job"))
+
+
 def read_profile_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered profile CSV lines loaded with the fixed profile schema."""
     return profile_csv.read_profile_csv(tables.profile_lines(spark, folder))
@@ -569,6 +574,14 @@ def stream_parse_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
     return trace_stream.parsed_events(spark, f"{base}/out")
 
 
+def stream_silent_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines not heard of for more than 30 days, from a streaming run over the structured events."""
+    base = scratch_location(spark, "silence-stream")
+    events = uptime_stream.event_stream(spark, tables.stream_path(folder, TRACE_EVENTS))
+    silence_stream.start_silence_alerts(events, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return silence_stream.silences(spark, f"{base}/table")
+
+
 # ------------------------------------------------------ further audits
 
 

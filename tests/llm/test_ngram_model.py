@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -39,7 +40,10 @@ def plain_scores(docs):
     return out
 
 
-def test_scores_of_odd_texts(spark):
+@pytest.mark.parametrize("common", [200_000, 640])
+def test_scores_of_odd_texts(spark, monkeypatch, common):
+    monkeypatch.setattr(ngram_model, "COMMON_DOCUMENTS", common)
+    monkeypatch.setattr(ngram_model, "BLOCK_WORDS", 500)
     texts = [None, "", "a", "Abc abd", "abc abc 😀", "the cat sat", "THE CAT", "zzz", "x" * 5000, " the cat sat\non THE mat ", "É é the cat"]
     texts += [f"the cat number {i % 7} sat" for i in range(1500)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
@@ -49,6 +53,20 @@ def test_scores_of_odd_texts(spark):
     assert ngram_model.score_documents(docs.limit(0)).count() == 0
 
 
+def test_scores_of_stored_documents(spark, odd):
+    docs = load_table(spark, odd, "documents")
+    rows = docs.selectExpr("doc_id", "cast(pmod(xxhash64(doc_id), 2) as int)", "text").collect()
+    got = {r["doc_id"]: (r["n_words"], r["log_score"]) for r in ngram_model.score_documents(docs).collect()}
+    # Only ASCII white space ends a word.
+    assert got == plain_scores([(i, f, re.sub(r"[^\x20\x09-\x0D]+", lambda m: re.sub(r"\s", "_", m[0]), t or "")) for i, f, t in map(tuple, rows)])
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, "a b"), (None, "a c"), (1, "a b"), (1, "a b"), (2, None)]
+    got = {r["doc_id"]: r["n_words"] for r in ngram_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {None: 4, 1: 4, 2: 0}
+
+
 def test_texts_with_shuffled_words_score_lower(spark, sf001):
     docs = load_table(spark, sf001, "documents").select("doc_id", "text")
     good = load_table(spark, sf001, "labels").where("quality = 1").select("doc_id")

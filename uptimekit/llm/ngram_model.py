@@ -3,9 +3,10 @@
 Documents are dealt into two folds by id, and each is scored with the counts of
 the other fold, so a text never vouches for itself. Scores are stupid backoff:
 the share of a word after the one before it; where that pair is unseen, 0.4
-times the word's share of all words. Every document's pairs are counted first,
-then dealt by pair, so that each pair meets its counts in one place. Pairs that
-many documents have would crowd there; their few counts go to the documents.
+times the word's share of all words. Every document's pairs are counted first
+and packed into tables of their own for each bucket of pairs, so that all
+documents with a pair meet in one bucket. Pairs that very many documents have
+would crowd there; their few counts go to the documents instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from uptimekit.llm.byte_hashing import mix, text_blocks, word_hashes
@@ -26,13 +27,16 @@ BACKOFF = 0.4
 FOLDS = 2
 START = 0  # stands before the first word of every text
 SAMPLE_ONE_IN = 64
-COMMON_SHARE = 0.02  # of the sampled documents
+COMMON_DOCUMENTS = 200_000  # estimated from the sample; decides how pairs travel, not their counts
+BLOCK_WORDS = 4_000_000  # packed together by one task
+BUCKET_WORDS = 2_000_000
+MIN_BUCKETS = 8
 _HASH_BITS = 48  # of one word; two words fill a long and an int
 PAIR = ["head", "tail"]
 
 
 def _fingerprints(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
-    return mix(head.astype(np.int64).view(np.uint64) + tail.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return mix(head.astype(np.uint64) + tail.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -42,44 +46,142 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, words >> np.uint64(64 - _HASH_BITS), first
 
 
-def _document_pairs(docs: DataFrame, common: np.ndarray, keep_common: bool) -> DataFrame:
-    """(doc, head, tail, n) per document and distinct pair, for the common pairs or all others."""
+def _pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(head, tail, text, times) of every text's distinct pairs, ordered by pair.
+
+    The first word of a pair and the beginning of the second fill ``head``, the rest is ``tail``.
+    """
+    before = np.append(np.uint64(START), words[:-1])[: len(words)]
+    before[first[:-1][np.diff(first) > 0]] = START
+    head = (before << np.uint64(16)) | (words >> np.uint64(32))
+    tail = words.astype(np.uint32)
+    text = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    order = np.lexsort((text, tail, head))
+    head, tail, text = head[order], tail[order], text[order]
+    at = np.flatnonzero(_differs(head, tail, text))
+    return head[at], tail[at], text[at], np.diff(np.append(at, len(order))).astype(np.int32)
+
+
+def _differs(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it; the first one does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def _document_pairs(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
+    """(doc, head, tail, n) per document and distinct pair, or just those with the fingerprints ``only``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, words, first in _words(batch.column(1)):
-                before = np.append(np.uint64(START), words[:-1])[: len(words)]
-                before[first[:-1][np.diff(first) > 0]] = START
-                head = ((before << np.uint64(16)) | (words >> np.uint64(32))).view(np.int64)
-                tail = words.astype(np.uint32).view(np.int32)
-                owner, prints = np.repeat(np.arange(len(first) - 1), np.diff(first)), _fingerprints(head, tail)
-                wanted = np.flatnonzero(np.isin(prints, common) == keep_common)
-                order = wanted[np.lexsort((prints[wanted], owner[wanted]))]
-                owner, prints = owner[order], prints[order]
-                new = np.ones(len(order), bool)
-                new[1:] = (owner[1:] != owner[:-1]) | (prints[1:] != prints[:-1])
-                at = np.flatnonzero(new)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(owner[at] + row)),
-                        pa.array(head[order[at]]),
-                        pa.array(tail[order[at]]),
-                        pa.array(np.diff(np.append(at, len(order))).astype(np.int32)),
-                    ],
-                    names=["doc", *PAIR, "n"],
-                )
+                pairs = _pairs(words, first)
+                if only is not None:
+                    wanted = np.isin(_fingerprints(*pairs[:2]), only)
+                    pairs = tuple(c[wanted] for c in pairs)
+                head, tail, text, times = pairs
+                ids = batch.column(0).take(pa.array(text + row))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (head.view(np.int64), tail.view(np.int32), times))], names=["doc", *PAIR, "n"])
 
     kind = docs.schema["doc"].dataType.simpleString()
     return docs.select("doc", "text").mapInArrow(count, f"doc {kind}, head long, tail int, n int")
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All highest bytes, then all next ones, and so on: ascending numbers compress well this way."""
+    return values.view(np.uint8).reshape(len(values), -1).T[::-1].tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+
+
+PACKED = {"head": np.uint64, "tail": np.uint32, "docs": np.uint32, "text": np.uint32, "times": np.uint32}
+
+
+def _packed_pairs(docs: DataFrame, common: np.ndarray, n_buckets: int) -> DataFrame:
+    """Pairs but for the common ones, packed into one row per block of texts and bucket of pairs.
+
+    Each pair stands once, in order, with the number of its documents; they
+    follow as places in ``ids``, with twice the times they have the pair plus
+    their fold. That takes about half the room of a row per document and pair.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        ids: list[pa.Array] = []
+        n_texts = n_words = 0
+        for batch in batches:
+            folds = batch.column(1).to_numpy()
+            for row, words, first in _words(batch.column(2)):
+                head, tail, text, times = _pairs(words, first)
+                times = 2 * times + folds[row + text]
+                rare = ~np.isin(_fingerprints(head, tail), common)
+                held.append((head[rare], tail[rare], text[rare] + n_texts, times[rare]))
+                ids.append(batch.column(0).slice(row, len(first) - 1))
+                n_texts, n_words = n_texts + len(first) - 1, n_words + len(words)
+                if n_words >= BLOCK_WORDS:
+                    yield from rows(held, pa.concat_arrays(ids))
+                    held, ids, n_texts, n_words = [], [], 0, 0
+        if held:
+            yield from rows(held, pa.concat_arrays(ids))
+
+    def rows(held: list[tuple], ids: pa.Array) -> Iterator[pa.RecordBatch]:
+        head, tail, text, times = map(np.concatenate, zip(*held))
+        bucket = (_fingerprints(head, tail) % np.uint64(n_buckets)).astype(np.int32)
+        order = np.lexsort((tail, head, bucket))
+        head, tail, text, times, bucket = (c[order] for c in (head, tail, text, times, bucket))
+        edges = np.append(np.flatnonzero(_differs(bucket)) if len(bucket) else [], len(bucket)).astype(np.int64)
+        for a, b in zip(edges[:-1], edges[1:]):
+            at = np.flatnonzero(_differs(head[a:b], tail[a:b]))
+            own, place = np.unique(text[a:b], return_inverse=True)
+            columns = (head[a:b][at], tail[a:b][at], np.diff(np.append(at, b - a)), place, times[a:b])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(bucket[a : a + 1]),
+                    pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), ids.take(pa.array(own))),
+                    *(pa.array([_planes(c.astype(kind))], pa.binary()) for c, kind in zip(columns, PACKED.values())),
+                ],
+                names=["bucket", "ids", *PACKED],
+            )
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    fields = ", ".join(f"{name} binary" for name in PACKED)
+    return docs.select("doc", "fold", "text").mapInArrow(pack, f"bucket int, ids array<{kind}>, {fields}")
+
+
+def _count_bucket(table: pa.Table) -> pa.Table:
+    """(doc, n, seen, word) for every document and pair of one bucket, see :func:`_scored_pairs`."""
+    columns = {name: [_from_planes(row.as_py(), kind) for row in table.column(name)] for name, kind in PACKED.items()}
+    ids = table.column("ids").combine_chunks()
+    shift = np.repeat(ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py(), [len(c) for c in columns["text"]])
+    head, tail, docs, text, times = (np.concatenate(columns[name]) for name in PACKED)
+    entry, n, fold = np.repeat(np.arange(len(head)), docs), times >> 1, times & 1
+    order = np.lexsort((tail, head))
+    pair = np.empty(len(head), np.int64)
+    pair[order] = np.cumsum(_differs(head[order], tail[order])) - 1
+    of_pair = pair[entry]
+    in_fold = [np.bincount(of_pair, np.where(fold == f, n, 0), len(head)) for f in range(FOLDS)]
+    seen = np.where(fold == 0, in_fold[1][of_pair], in_fold[0][of_pair]).astype(np.int64)
+    before, word = head >> np.uint64(16), ((head & np.uint64(0xFFFF)) << np.uint64(32)) | tail
+    return pa.table(
+        {
+            "doc": ids.flatten().take(pa.array(text + shift)),
+            "n": n.astype(np.int32),
+            "seen": seen,
+            "word": np.where(seen > 0, before[entry], word[entry]).view(np.int64),
+        }
+    )
+
+
 def _common_pairs(docs: DataFrame) -> np.ndarray:
     """Fingerprints of pairs that many sampled documents have. They decide how pairs travel, not their counts."""
     sample = docs.where(F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(SAMPLE_ONE_IN)) == 0)
-    found = _document_pairs(sample, np.zeros(0, np.uint64), False).groupBy(*PAIR).agg(F.count("*").alias("n_docs"))
-    least = max(COMMON_SHARE * sample.count(), 10)
-    rows = found.where(F.col("n_docs") >= least).select(*PAIR).collect()
-    return _fingerprints(np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int64))
+    found = _document_pairs(sample).groupBy(*PAIR).agg(F.count("*").alias("n_docs"))
+    rows = found.where(F.col("n_docs") * SAMPLE_ONE_IN >= COMMON_DOCUMENTS).select(*PAIR).collect()
+    head, tail = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int32)
+    return _fingerprints(head.view(np.uint64), tail.view(np.uint32))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -109,18 +211,24 @@ def _fold(doc: Column) -> Column:
     return F.pmod(F.xxhash64(doc), F.lit(FOLDS)).cast("int")
 
 
-def _pairs_with_counts(docs: DataFrame) -> DataFrame:
-    """(doc, head, tail, n, seen): every document's pairs and how often the other fold has them."""
+def _scored_pairs(docs: DataFrame, n_words: int) -> DataFrame:
+    """(doc, n, seen, word): every document's pairs and how often the other fold has them.
+
+    ``word`` is the one to measure against: the word before for a seen pair, its own word for an unseen one.
+    """
     common = _common_pairs(docs)
-    in_fold = [F.sum(F.when(_fold(F.col("doc")) == f, F.col("n")).otherwise(0)) for f in range(FOLDS)]
-    together = Window.partitionBy(*PAIR)
-    rare = _document_pairs(docs, common, False).withColumn("seen", _of_other_fold(*(c.over(together) for c in in_fold)))
+    kind = docs.schema["doc"].dataType.simpleString()
+    packed = _packed_pairs(docs, common, max(n_words // BUCKET_WORDS + 1, MIN_BUCKETS))
+    rare = packed.groupBy("bucket").applyInArrow(_count_bucket, f"doc {kind}, n int, seen long, word long")
     if not len(common):
         return rare
-    rows = _document_pairs(docs, common, True)
+    rows = _document_pairs(docs, common)
+    in_fold = [F.sum(F.when(_fold(F.col("doc")) == f, F.col("n")).otherwise(0)) for f in range(FOLDS)]
     counts = reliable_checkpoint(rows.groupBy(*PAIR).agg(in_fold[0].alias("p0"), in_fold[1].alias("p1")))
     spread = rows.join(broadcast_if_small(counts), PAIR).withColumn("seen", _of_other_fold(F.col("p0"), F.col("p1")))
-    return rare.unionByName(spread.drop("p0", "p1"))
+    before = F.shiftrightunsigned("head", 16)
+    word = F.shiftleft(F.col("head").bitwiseAND(0xFFFF), 32).bitwiseOR(F.col("tail").cast("long").bitwiseAND(0xFFFFFFFF))
+    return rare.unionByName(spread.select("doc", "n", "seen", F.when(F.col("seen") > 0, before).otherwise(word).alias("word")))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,10 +246,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     totals = words.where(F.col("word") != START).agg(
         *(F.coalesce(F.sum(f"c{f}"), F.lit(0)).alias(f"total{f}") for f in range(FOLDS))
     )
-    before = F.shiftrightunsigned("head", 16)
-    word = F.shiftleft(F.col("head").bitwiseAND(0xFFFF), 32).bitwiseOR(F.col("tail").cast("long").bitwiseAND(0xFFFFFFFF))
-    # A seen pair is measured against the word before it, an unseen one by its own word.
-    pairs = _pairs_with_counts(wanted).select("doc", "n", "seen", F.when(F.col("seen") > 0, before).otherwise(word).alias("word"))
+    n_words = words.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), F.lit(0))).first()[0]
+    pairs = _scored_pairs(wanted, n_words)
     count, total = _of_other_fold(F.col("c0"), F.col("c1")), _of_other_fold(F.col("total0"), F.col("total1"))
     score = F.log(
         F.when(F.col("seen") > 0, F.col("seen") / count)

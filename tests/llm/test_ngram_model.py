@@ -40,8 +40,10 @@ def plain_scores(docs):
     return out
 
 
-@pytest.mark.parametrize("common", [200_000, 640])
-def test_scores_of_odd_texts(spark, monkeypatch, common):
+@pytest.mark.parametrize("common, frequent", [(200_000, 100), (640, 10**9), (640, 3), (200_000, 10**9)])
+def test_scores_of_odd_texts(spark, monkeypatch, common, frequent):
+    monkeypatch.setattr(ngram_model, "FREQUENT_LEAST", frequent)
+    monkeypatch.setattr(ngram_model, "HEAVY_WORDS", 2 * frequent)
     monkeypatch.setattr(ngram_model, "COMMON_DOCUMENTS", common)
     monkeypatch.setattr(ngram_model, "BLOCK_WORDS", 500)
     texts = [None, "", "a", "Abc abd", "abc abc 😀", "the cat sat", "THE CAT", "zzz", "x" * 5000, " the cat sat\non THE mat ", "É é the cat"]

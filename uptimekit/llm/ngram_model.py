@@ -3,17 +3,23 @@
 Documents are dealt into two folds by id, and each is scored with the counts of
 the other fold, so a text never vouches for itself. Scores are stupid backoff:
 the share of a word after the one before it; where that pair is unseen, 0.4
-times the word's share of all words. Every document's pairs are counted first
-and packed into tables of their own for each bucket of pairs, so that all
-documents with a pair meet in one bucket. Pairs that very many documents have
-would crowd there; their few counts go to the documents instead.
+times the word's share of all words.
+
+Every document's pairs are counted first and packed into tables of their own
+for each bucket of pairs. All documents with a pair meet in one bucket, and so
+do all pairs with the same first word, whose count follows from theirs. The
+counts of frequent words, a bounded number, go to every task, and the heaviest
+of them spread their pairs over all buckets. What is left to look up is the own word of
+unseen pairs, where it is a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -25,11 +31,14 @@ from uptimekit.session import reliable_checkpoint
 
 BACKOFF = 0.4
 FOLDS = 2
-START = 0  # stands before the first word of every text
+START = END = 0  # stands before the first word of every text and after the last
 SAMPLE_ONE_IN = 64
-COMMON_DOCUMENTS = 200_000  # estimated from the sample; decides how pairs travel, not their counts
-BLOCK_WORDS = 4_000_000  # packed together by one task
-BUCKET_WORDS = 2_000_000
+COMMON_DOCUMENTS = 200_000  # with a pair, estimated from the sample; decides how it travels, not its counts
+BLOCK_WORDS = 3_000_000  # packed together by one task
+BUCKET_WORDS = 1_250_000
+HEAVY_WORDS = BUCKET_WORDS // 10  # uses of one word that its pairs share a bucket up to
+FREQUENT_ONE_IN = 1_000_000  # words; at most that many words are this frequent
+FREQUENT_LEAST = 100
 MIN_BUCKETS = 8
 _HASH_BITS = 48  # of one word; two words fill a long and an int
 PAIR = ["head", "tail"]
@@ -47,21 +56,27 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _pairs(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(head, tail, text, times) of every text's distinct pairs, ordered by pair.
+    """(head, tail, text, times) of every text's distinct pairs, ordered by pair; the last word has one with ``END``.
 
     The first word of a pair and the beginning of the second fill ``head``, the rest is ``tail``.
     """
-    before = np.append(np.uint64(START), words[:-1])[: len(words)]
-    before[first[:-1][np.diff(first) > 0]] = START
-    head = (before << np.uint64(16)) | (words >> np.uint64(32))
-    tail = words.astype(np.uint32)
-    text = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
+    sizes = np.diff(first)
+    ends = first[1:][sizes > 0]
+    after = np.insert(words, ends, END)
+    before = np.insert(words, first[:-1][sizes > 0], START)
+    head = (before << np.uint64(16)) | (after >> np.uint64(32))
+    tail = after.astype(np.uint32)
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + (sizes > 0))
     order = np.lexsort((text, tail, head))
     head, tail, text = head[order], tail[order], text[order]
     at = np.flatnonzero(_differs(head, tail, text))
     return head[at], tail[at], text[at], np.diff(np.append(at, len(order))).astype(np.int32)
 
 
+def _two_words(head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return head >> np.uint64(16), ((head & np.uint64(0xFFFF)) << np.uint64(32)) | tail
+
+
 def _differs(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it; the first one does."""
     new = np.ones(len(columns[0]), bool)
@@ -100,12 +115,13 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
 PACKED = {"head": np.uint64, "tail": np.uint32, "docs": np.uint32, "text": np.uint32, "times": np.uint32}
 
 
-def _packed_pairs(docs: DataFrame, common: np.ndarray, n_buckets: int) -> DataFrame:
+def _packed_pairs(docs: DataFrame, common: np.ndarray, heavy: np.ndarray, n_buckets: int) -> DataFrame:
     """Pairs but for the common ones, packed into one row per block of texts and bucket of pairs.
 
     Each pair stands once, in order, with the number of its documents; they
     follow as places in ``ids``, with twice the times they have the pair plus
-    their fold. That takes about half the room of a row per document and pair.
+    their fold. That takes a third of the room of a row per document and pair.
+    Pairs with the same first word share a bucket unless that word is ``heavy``.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +145,9 @@ def _packed_pairs(docs: DataFrame, common: np.ndarray, n_buckets: int) -> DataFr
 
     def rows(held: list[tuple], ids: pa.Array) -> Iterator[pa.RecordBatch]:
         head, tail, text, times = map(np.concatenate, zip(*held))
-        bucket = (_fingerprints(head, tail) % np.uint64(n_buckets)).astype(np.int32)
+        before, _ = _two_words(head, tail)
+        spread = np.where(np.isin(before, heavy), _fingerprints(head, tail), mix(before))
+        bucket = (spread % np.uint64(n_buckets)).astype(np.int32)
         order = np.lexsort((tail, head, bucket))
         head, tail, text, times, bucket = (c[order] for c in (head, tail, text, times, bucket))
         edges = np.append(np.flatnonzero(_differs(bucket)) if len(bucket) else [], len(bucket)).astype(np.int64)
@@ -151,37 +169,84 @@ def _packed_pairs(docs: DataFrame, common: np.ndarray, n_buckets: int) -> DataFr
     return docs.select("doc", "fold", "text").mapInArrow(pack, f"bucket int, ids array<{kind}>, {fields}")
 
 
-def _count_bucket(table: pa.Table) -> pa.Table:
-    """(doc, n, seen, word) for every document and pair of one bucket, see :func:`_scored_pairs`."""
-    columns = {name: [_from_planes(row.as_py(), kind) for row in table.column(name)] for name, kind in PACKED.items()}
-    ids = table.column("ids").combine_chunks()
-    shift = np.repeat(ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py(), [len(c) for c in columns["text"]])
-    head, tail, docs, text, times = (np.concatenate(columns[name]) for name in PACKED)
-    entry, n, fold = np.repeat(np.arange(len(head)), docs), times >> 1, times & 1
-    order = np.lexsort((tail, head))
-    pair = np.empty(len(head), np.int64)
-    pair[order] = np.cumsum(_differs(head[order], tail[order])) - 1
-    of_pair = pair[entry]
-    in_fold = [np.bincount(of_pair, np.where(fold == f, n, 0), len(head)) for f in range(FOLDS)]
-    seen = np.where(fold == 0, in_fold[1][of_pair], in_fold[0][of_pair]).astype(np.int64)
-    before, word = head >> np.uint64(16), ((head & np.uint64(0xFFFF)) << np.uint64(32)) | tail
-    return pa.table(
-        {
-            "doc": ids.flatten().take(pa.array(text + shift)),
-            "n": n.astype(np.int32),
-            "seen": seen,
-            "word": np.where(seen > 0, before[entry], word[entry]).view(np.int64),
-        }
-    )
+class _Counts(NamedTuple):
+    """Counts of the frequent words in each fold, and of all words."""
+
+    words: np.ndarray  # ascending
+    in_fold: np.ndarray
+    totals: np.ndarray
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of ``words`` among the frequent ones, and whether they are there."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return at, self.words[at] == words
 
 
-def _common_pairs(docs: DataFrame) -> np.ndarray:
-    """Fingerprints of pairs that many sampled documents have. They decide how pairs travel, not their counts."""
+def _bucket_scorer(counts: _Counts) -> Callable[[pa.Table], pa.Table]:
+    """Scores the pairs of one bucket: ``doc, n, log_score, word``.
+
+    What the bucket and the frequent words settle comes as one row per document
+    and block, with a negative ``word``. Unseen pairs with a rare word of their
+    own come as rows without a score, and wait for that word's counts.
+    """
+
+    def score(table: pa.Table) -> pa.Table:
+        columns = {name: [_from_planes(row.as_py(), kind) for row in table.column(name)] for name, kind in PACKED.items()}
+        ids = table.column("ids").combine_chunks()
+        shift = np.repeat(ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py(), [len(c) for c in columns["text"]])
+        head, tail, docs, text, times = (np.concatenate(columns[name]) for name in PACKED)
+        ids, text = ids.flatten(), text + shift
+        entry, n, fold = np.repeat(np.arange(len(head)), docs), (times >> 1).astype(np.int64), times & 1
+        before, own = _two_words(head, tail)
+        # How often each fold has the pair, and the word before.
+        order = np.lexsort((tail, head))
+        pair = np.empty(len(head), np.int64)
+        pair[order] = np.cumsum(_differs(head[order], tail[order])) - 1
+        _, context = np.unique(before, return_inverse=True)
+        at, known = counts.find(before)
+        of_pair, of_context = np.zeros((FOLDS, len(head))), np.zeros((FOLDS, len(head)))
+        for f in range(FOLDS):
+            here = np.where(fold == f, n, 0)
+            of_pair[f] = np.bincount(pair[entry], here, len(head))[pair]
+            of_context[f] = np.bincount(context[entry], here, len(head))[context]
+            if known.any():
+                of_context[f] = np.where(known, counts.in_fold[f][at], of_context[f])
+        real = own[entry] != END
+        entry, n, other, text = entry[real], n[real], 1 - fold[real].astype(np.int64), text[real]
+        seen = of_pair[other, entry]
+        at, known = counts.find(own)
+        at, known = at[entry], known[entry]
+        share = np.where(seen > 0, seen / np.maximum(of_context[other, entry], 1), BACKOFF / (counts.totals[other] + 1))
+        if len(counts.words):
+            uses = counts.in_fold[other, at]
+            backed_off = (seen == 0) & known & (uses > 0)
+            share[backed_off] = BACKOFF * uses[backed_off] / counts.totals[other][backed_off]
+        settled = (seen > 0) | known
+        n_settled = np.bincount(text[settled], n[settled], len(ids)).astype(np.int64)
+        log_score = np.bincount(text[settled], n[settled] * np.log(share[settled]), len(ids))
+        whole, open_ = np.flatnonzero(n_settled), ~settled
+        return pa.table(
+            {
+                "doc": ids.take(pa.array(np.concatenate([whole, text[open_]]))),
+                "n": np.concatenate([n_settled[whole], n[open_]]),
+                "log_score": pa.array(np.append(log_score[whole], np.zeros(open_.sum())), mask=np.repeat([False, True], [len(whole), open_.sum()])),
+                "word": np.concatenate([-1 - whole, own[entry[open_]].view(np.int64)]),
+            }
+        )
+
+    return score
+
+
+def _common_pairs(docs: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that very many documents have, going by a sample: their fingerprints and their words."""
     sample = docs.where(F.pmod(F.xxhash64("doc", F.lit(1)), F.lit(SAMPLE_ONE_IN)) == 0)
     found = _document_pairs(sample).groupBy(*PAIR).agg(F.count("*").alias("n_docs"))
-    rows = found.where(F.col("n_docs") * SAMPLE_ONE_IN >= COMMON_DOCUMENTS).select(*PAIR).collect()
-    head, tail = np.array([r[0] for r in rows], np.int64), np.array([r[1] for r in rows], np.int32)
-    return _fingerprints(head.view(np.uint64), tail.view(np.uint32))
+    least = max(COMMON_DOCUMENTS, n_words // FREQUENT_ONE_IN)
+    rows = found.where(F.col("n_docs") * SAMPLE_ONE_IN >= least).select(*PAIR).collect()
+    head, tail = np.array([r[0] for r in rows], np.int64).view(np.uint64), np.array([r[1] for r in rows], np.int32).view(np.uint32)
+    return _fingerprints(head, tail), np.unique(np.concatenate(_two_words(head, tail)))
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -211,24 +276,17 @@ def _fold(doc: Column) -> Column:
     return F.pmod(F.xxhash64(doc), F.lit(FOLDS)).cast("int")
 
 
-def _scored_pairs(docs: DataFrame, n_words: int) -> DataFrame:
-    """(doc, n, seen, word): every document's pairs and how often the other fold has them.
-
-    ``word`` is the one to measure against: the word before for a seen pair, its own word for an unseen one.
-    """
-    common = _common_pairs(docs)
-    kind = docs.schema["doc"].dataType.simpleString()
-    packed = _packed_pairs(docs, common, max(n_words // BUCKET_WORDS + 1, MIN_BUCKETS))
-    rare = packed.groupBy("bucket").applyInArrow(_count_bucket, f"doc {kind}, n int, seen long, word long")
-    if not len(common):
-        return rare
-    rows = _document_pairs(docs, common)
+def _scored_common_pairs(docs: DataFrame, common: np.ndarray, score: Callable[[Column, Column], Column], words: DataFrame) -> DataFrame:
+    """``doc, n, log_score`` for the common pairs, whose counts and words go to the documents."""
+    rows = _document_pairs(docs, common).where(~((F.col("tail") == 0) & (F.col("head").bitwiseAND(0xFFFF) == 0)))
     in_fold = [F.sum(F.when(_fold(F.col("doc")) == f, F.col("n")).otherwise(0)) for f in range(FOLDS)]
-    counts = reliable_checkpoint(rows.groupBy(*PAIR).agg(in_fold[0].alias("p0"), in_fold[1].alias("p1")))
-    spread = rows.join(broadcast_if_small(counts), PAIR).withColumn("seen", _of_other_fold(F.col("p0"), F.col("p1")))
+    pairs = reliable_checkpoint(rows.groupBy(*PAIR).agg(in_fold[0].alias("p0"), in_fold[1].alias("p1")))
     before = F.shiftrightunsigned("head", 16)
     word = F.shiftleft(F.col("head").bitwiseAND(0xFFFF), 32).bitwiseOR(F.col("tail").cast("long").bitwiseAND(0xFFFFFFFF))
-    return rare.unionByName(spread.select("doc", "n", "seen", F.when(F.col("seen") > 0, before).otherwise(word).alias("word")))
+    seen = _of_other_fold(F.col("p0"), F.col("p1"))
+    against = rows.join(broadcast_if_small(pairs), PAIR).select("doc", "n", seen.alias("seen"), F.when(seen > 0, before).otherwise(word).alias("word"))
+    # Every word of a common pair is among the frequent ones, a bounded number.
+    return against.join(F.broadcast(words), "word").select("doc", F.col("n").cast("long"), (F.col("n") * score(F.col("seen"), _of_other_fold(F.col("c0"), F.col("c1")))).alias("log_score"))
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,22 +301,34 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col).alias("doc"), _fold(F.col(id_col)).alias("fold"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
     words = reliable_checkpoint(_word_counts(wanted))
-    totals = words.where(F.col("word") != START).agg(
-        *(F.coalesce(F.sum(f"c{f}"), F.lit(0)).alias(f"total{f}") for f in range(FOLDS))
-    )
-    n_words = words.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), F.lit(0))).first()[0]
-    pairs = _scored_pairs(wanted, n_words)
-    count, total = _of_other_fold(F.col("c0"), F.col("c1")), _of_other_fold(F.col("total0"), F.col("total1"))
-    score = F.log(
-        F.when(F.col("seen") > 0, F.col("seen") / count)
-        .when(count > 0, BACKOFF * count / total)
-        .otherwise(F.lit(BACKOFF) / (total + 1))
-    )
-    scored = (
-        pairs.join(broadcast_if_small(words, 2_000_000), "word")
-        .join(F.broadcast(totals))  # one row
-        .select("doc", F.col("n").cast("long").alias("n"), (F.col("n") * score).alias("log_score"))
+    totals = np.array(words.where(F.col("word") != START).agg(*(F.coalesce(F.sum(f"c{f}"), F.lit(0)) for f in range(FOLDS))).first())
+    n_words = int(totals.sum())
+    common, in_common = _common_pairs(wanted, n_words)
+    spark = docs.sparkSession
+    of_common = spark.createDataFrame(pd.DataFrame({"word": in_common.view(np.int64)}), "word long")
+    uses = F.col("c0") + F.col("c1")
+    often = words.where(uses >= max(n_words // FREQUENT_ONE_IN, FREQUENT_LEAST))
+    frequent = reliable_checkpoint(often.union(words.join(F.broadcast(of_common), "word", "left_semi")).distinct())
+    rows = frequent.orderBy("word").toPandas()
+    counts = _Counts(rows["word"].to_numpy(np.int64).view(np.uint64), rows[["c0", "c1"]].to_numpy(np.int64).T.copy(), totals)
+
+    total = _of_other_fold(*(F.lit(int(t)) for t in totals))
+
+    def score(seen: Column, count: Column) -> Column:
+        return F.log(
+            F.when(seen > 0, seen / count).when(count > 0, BACKOFF * count / total).otherwise(F.lit(BACKOFF) / (total + 1))
+        )
+
+    kind = wanted.schema["doc"].dataType.simpleString()
+    heavy = counts.words[counts.in_fold.sum(axis=0) > max(HEAVY_WORDS, n_words // FREQUENT_ONE_IN)]
+    packed = _packed_pairs(wanted, common, heavy, max(n_words // BUCKET_WORDS + 1, MIN_BUCKETS))
+    by_bucket = packed.groupBy("bucket").applyInArrow(_bucket_scorer(counts), f"doc {kind}, n long, log_score double, word long")
+    own_count = F.coalesce(_of_other_fold(F.col("c0"), F.col("c1")), F.lit(0))
+    scored = by_bucket.join(broadcast_if_small(words, 2_000_000), "word", "left").select(
+        "doc", "n", F.coalesce("log_score", F.col("n") * score(F.lit(0), own_count)).alias("log_score")
     )
+    if len(common):
+        scored = scored.unionByName(_scored_common_pairs(wanted, common, score, frequent))
     none = wanted.select("doc", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("log_score"))
     return (
         scored.unionByName(none)

@@ -74,7 +74,15 @@ def test_stage_keeps_clean_rows_whole(spark):
     items = spark.createDataFrame([(1, "secret sauce")], "item_id long, text string")
     kept = decontamination.remove_leaking_documents(docs, items)
     assert kept.columns == docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {1, None}
+    assert {r["doc_id"] for r in kept.collect()} == {1}
+
+
+def test_stage_judges_rows_by_text_whatever_their_ids(spark):
+    rows = [(None, "clean"), (None, "secret sauce"), (1, "clean too"), (1, "the secret sauce"), (2, None)]
+    docs = spark.createDataFrame(rows, "text_digest long, text string")
+    items = spark.createDataFrame([(1, "secret sauce")], "item_id long, text string")
+    kept = decontamination.remove_leaking_documents(docs, items)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, "clean"), (1, "clean too"), (2, None)], key=str)
 
 
 def test_empty_tables(spark):

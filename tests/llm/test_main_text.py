@@ -51,6 +51,19 @@ def test_layout_around_an_article_does_not_hide_it(page):
     assert main_text.main_text(page.format("".join(f"<p>{x}</p>" for x in parts))).split("\n\n") == parts
 
 
+def test_links_inside_an_article_stay():
+    link = lambda x: f"<a href=/{len(x)}>{x}</a>"
+    sources, cells = [f"Source {i}" for i in range(12)], ["Name", "Place", "Ann", "Oslo"]
+    page = (
+        f"<nav><ul>{''.join(f'<li>{link(x)}</li>' for x in ('Home', 'News', 'About'))}</ul></nav><article><p>A first paragraph.</p>"
+        f"<ul>{''.join(f'<li>{link(x)}</li>' for x in sources)}</ul><p>{link('See the whole report')}</p>"
+        f"<table><tr>{''.join(f'<td>{link(x)}</td>' for x in cells)}</tr></table><p>The last paragraph.</p>"
+        f"<div class=related><ul><li>{link('Another article')}</li></ul></div><nav>{link('Next page')}</nav></article>"
+    )
+    want = ["A first paragraph.", *sources, "See the whole report", *cells, "The last paragraph."]
+    assert main_text.main_text(page).split("\n\n") == want
+
+
 def test_page_without_semantic_elements():
     body = "".join(f"<p>Sentence number {i} says something about the subject at hand, with some detail.</p>" for i in range(5))
     page = f'<div class="menu"><a href=1>One</a> <a href=2>Two</a></div><div id=text>{body}<p>Yes.</p></div><div class="footer">Imprint</div>'
@@ -82,6 +95,10 @@ def test_cut_is_minimal():
         assert cost(main_text.minimum_cut(scores, edges)) == pytest.approx(least)
 
 
+def test_empty_table(spark):
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
+
+
 def test_query_over_stored_pages(spark, odd):
     """The stored pages hold their article in one element, so its paragraphs are known."""
     pages = {r["page_id"]: r["html"] for r in load_table(spark, odd, "pages").collect()}

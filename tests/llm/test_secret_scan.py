@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
+import random
 import re
+import time
 
 import pytest
 
@@ -45,6 +49,41 @@ def test_guess_cost_orders_passwords(words):
     assert min(secret_scan.guess_bits(s, words) for s in strong) > secret_scan.MIN_GUESS_BITS
 
 
+def cheapest_of_all(value, words):
+    """The least cost over all ways to cut the value into segments."""
+    bits = {}
+    for i, j, b in secret_scan._segments(value, words):
+        bits[i, j] = min(bits.get((i, j), b), b)
+    plain = [10 if c.isdigit() else 26 if c.islower() else 32 for c in value]
+    costs = {(i, i + 1): math.log2(x) for i, x in enumerate(plain)} | {k: b + secret_scan.SEGMENT_BITS for k, b in bits.items()}
+    for i, u, k in itertools.product(range(len(value)), range(1, 9), range(2, len(value) + 1)):
+        if value[i : i + u] * k == value[i : i + u * k]:
+            b = sum(map(math.log2, plain[i : i + u])) + secret_scan.REPEAT_BITS + secret_scan.SEGMENT_BITS
+            costs[i, i + u * k] = min(costs.get((i, i + u * k), b), b)
+
+    def rest(i):
+        return min((b + rest(j) for (start, j), b in costs.items() if start == i), default=0.0)
+
+    return rest(0)
+
+
+def test_guess_cost_equals_a_search_over_all_segmentations(words):
+    draw = random.Random(2)
+    parts = ["monkey", "P@ss", "2019", "12-11-87", "qwert", "lkjh", "abab", "aaa", "x", "K", "#", "7", "the"]
+    for _ in range(150):
+        value = "".join(draw.choices(parts, k=4))[:12]
+        assert secret_scan.guess_bits(value, words) == pytest.approx(cheapest_of_all(value, words)), value
+
+
+def test_guess_cost_of_very_long_values(words):
+    draw = random.Random(4)
+    mixed = "".join(draw.choices("abcXYZ019#$", k=200_000))
+    start = time.perf_counter()
+    assert secret_scan.guess_bits("a" * 200_000, words) < secret_scan.MIN_GUESS_BITS < secret_scan.guess_bits(mixed, words)
+    assert found("pwd is " + mixed + " ok") == [("guess", mixed)]
+    assert time.perf_counter() - start < 60
+
+
 def found(text):
     folder = vocabulary.default_folder()
     return [(secret_scan.KINDS[k], text[s:e]) for s, k, e, _ in secret_scan.find_secrets(text, folder)]

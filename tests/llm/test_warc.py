@@ -60,3 +60,15 @@ def test_ranges_merge_neighbours_only():
         ("b", 0, 27, [3, 4]),
         ("b", 27, warc.MAX_READ_BYTES, [5]),
     ]
+
+
+def test_small_index_over_larger_archives_is_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 2000)
+    pages = spark.createDataFrame([(i, "u", f"page {i}" * 50) for i in range(200)], "page_id long, url string, html string")
+    location = scratch_location(spark, "warc-test")
+    index = warc.write_archives(pages, location)
+    read = warc.read_records(index, location)
+    assert sum(1 for n in read.groupBy(F.spark_partition_id()).count().collect() if n["count"]) > 5
+    assert read.select("page_id").distinct().count() == 200
+    assert warc.read_records(index.limit(0), location).count() == 0
+    assert warc.read_records(index.union(index), location).count() == 400

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptimekit.llm.frames import broadcast_if_small, let
+from uptimekit.llm.frames import broadcast_if_small, let, unused_name
 from uptimekit.session import reliable_checkpoint
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -204,9 +204,13 @@ def find_leaks(
     )
 
 
-def remove_leaking_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **columns) -> DataFrame:
-    """The rows of ``docs`` without any benchmark window, with their columns unchanged."""
-    leaking = reliable_checkpoint(
-        find_leaks(docs, benchmark, id_col=id_col, **columns).where("n_hit > 0").select(F.col(id_col))
-    )
-    return docs.join(broadcast_if_small(leaking), id_col, "left_anti").select(*docs.columns)
+def remove_leaking_documents(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` without any benchmark window, with their columns unchanged.
+
+    Rows are judged by their text alone, so missing and repeated ids don't matter.
+    """
+    key = unused_name(docs, "text_digest")
+    keyed = docs.withColumn(key, F.md5(F.coalesce(text_col, F.lit("")).cast("binary")))
+    found = find_leaks(keyed, benchmark, id_col=key, text_col=text_col, **options)
+    leaking = reliable_checkpoint(found.where("n_hit > 0").select(key))
+    return keyed.join(broadcast_if_small(leaking), key, "left_anti").select(*docs.columns)

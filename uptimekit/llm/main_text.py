@@ -56,6 +56,7 @@ CONTENT_NAMES = frozenset("article content main post entry story body articlebod
 IN_CONTENT, IN_BOILERPLATE, NAMED_CONTENT = 4.0, -12.0, 1.5
 PARAGRAPH, HEADING, LIST_ITEM = 1.0, 0.5, -0.5
 LINKS, WORDS, SENTENCE, BIAS = -4.0, 1.5, 0.5, -1.0
+LINKS_IN_CONTENT = -1.0  # sources and tables of an article may be all links
 ADJACENT, SAME_PARENT = 0.5, 1.5
 
 
@@ -177,7 +178,7 @@ def page_blocks(page: str) -> list[Block]:
 def score(block: Block) -> float:
     """How much speaks for content (positive) or boilerplate (negative)."""
     e, n = block.parent, len(block.text)
-    total = BIAS + WORDS * min(n / 120, 1.0) + LINKS * min(block.linked / n, 1.0)
+    total = BIAS + WORDS * min(n / 120, 1.0) + (LINKS_IN_CONTENT if e.content else LINKS) * min(block.linked / n, 1.0)
     total += SENTENCE * (block.text[-1] in ".!?…。\"”»")
     total += IN_BOILERPLATE if e.boilerplate else IN_CONTENT * e.content + NAMED_CONTENT * e.named
     if e.name in ("p", "blockquote", "pre"):
@@ -267,7 +268,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "
     """``pages`` with the main text of each page added (or replaced) as ``out_col``.
 
     The whole page is read. A null or empty page, or one without content, gives
-    the empty string. Repeated rows give equal texts.
+    the empty string. Repeated rows give equal texts, an empty table no rows.
     """
 
     @F.pandas_udf("string")

@@ -34,9 +34,10 @@ FOLDS = 2
 START = END = 0  # stands before the first word of every text and after the last
 SAMPLE_ONE_IN = 64
 COMMON_DOCUMENTS = 200_000  # with a pair, estimated from the sample; decides how it travels, not its counts
-BLOCK_WORDS = 3_000_000  # packed together by one task
-BUCKET_WORDS = 1_250_000
-HEAVY_WORDS = BUCKET_WORDS // 10  # uses of one word that its pairs share a bucket up to
+BLOCK_WORDS = 1_500_000  # packed together by one task
+BUCKET_WORDS = 4_000_000
+PARTS = 4  # of a bucket, unpacked one after the other
+HEAVY_WORDS = BUCKET_WORDS // PARTS // 10  # uses of one word that its pairs share a part up to
 FREQUENT_ONE_IN = 1_000_000  # words; at most that many words are this frequent
 FREQUENT_LEAST = 100
 MIN_BUCKETS = 8
@@ -102,13 +103,15 @@ def _document_pairs(docs: DataFrame, only: np.ndarray | None = None) -> DataFram
     return docs.select("doc", "text").mapInArrow(count, f"doc {kind}, head long, tail int, n int")
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All highest bytes, then all next ones, and so on: ascending numbers compress well this way."""
-    return values.view(np.uint8).reshape(len(values), -1).T[::-1].tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """All highest bytes, then all next ones, and so on, compressed, after their number: good for ascending values."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T[::-1].tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd"), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
 
@@ -118,10 +121,11 @@ PACKED = {"head": np.uint64, "tail": np.uint32, "docs": np.uint32, "text": np.ui
 def _packed_pairs(docs: DataFrame, common: np.ndarray, heavy: np.ndarray, n_buckets: int) -> DataFrame:
     """Pairs but for the common ones, packed into one row per block of texts and bucket of pairs.
 
-    Each pair stands once, in order, with the number of its documents; they
-    follow as places in ``ids``, with twice the times they have the pair plus
-    their fold. That takes a third of the room of a row per document and pair.
-    Pairs with the same first word share a bucket unless that word is ``heavy``.
+    A bucket has several parts. In each, a pair stands once, in order, with the
+    number of its documents; they follow as places in ``ids``, with twice the
+    times they have the pair plus their fold. That takes a third of the room of
+    a row per document and pair. Pairs with the same first word share a part
+    unless that word is ``heavy``.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,25 +151,31 @@ def _packed_pairs(docs: DataFrame, common: np.ndarray, heavy: np.ndarray, n_buck
         head, tail, text, times = map(np.concatenate, zip(*held))
         before, _ = _two_words(head, tail)
         spread = np.where(np.isin(before, heavy), _fingerprints(head, tail), mix(before))
-        bucket = (spread % np.uint64(n_buckets)).astype(np.int32)
-        order = np.lexsort((tail, head, bucket))
-        head, tail, text, times, bucket = (c[order] for c in (head, tail, text, times, bucket))
+        part = (spread % np.uint64(n_buckets * PARTS)).astype(np.int32)
+        order = np.lexsort((tail, head, part))
+        head, tail, text, times, part = (c[order] for c in (head, tail, text, times, part))
+        bucket = part // PARTS
         edges = np.append(np.flatnonzero(_differs(bucket)) if len(bucket) else [], len(bucket)).astype(np.int64)
         for a, b in zip(edges[:-1], edges[1:]):
-            at = np.flatnonzero(_differs(head[a:b], tail[a:b]))
             own, place = np.unique(text[a:b], return_inverse=True)
-            columns = (head[a:b][at], tail[a:b][at], np.diff(np.append(at, b - a)), place, times[a:b])
+            packed = {name: [] for name in PACKED}
+            borders = a + np.searchsorted(part[a:b], bucket[a] * PARTS + np.arange(PARTS + 1))
+            for c, d in zip(borders[:-1], borders[1:]):
+                at = np.flatnonzero(_differs(head[c:d], tail[c:d])) if d > c else np.zeros(0, np.int64)
+                runs = np.diff(np.append(at, d - c)) if d > c else at
+                for (name, kind), column in zip(PACKED.items(), (head[c:d][at], tail[c:d][at], runs, place[c - a : d - a], times[c:d])):
+                    packed[name].append(_packed(column.astype(kind)))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(bucket[a : a + 1]),
                     pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), ids.take(pa.array(own))),
-                    *(pa.array([_planes(c.astype(kind))], pa.binary()) for c, kind in zip(columns, PACKED.values())),
+                    *(pa.array([parts], pa.list_(pa.binary())) for parts in packed.values()),
                 ],
                 names=["bucket", "ids", *PACKED],
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    fields = ", ".join(f"{name} binary" for name in PACKED)
+    fields = ", ".join(f"{name} array<binary>" for name in PACKED)
     return docs.select("doc", "fold", "text").mapInArrow(pack, f"bucket int, ids array<{kind}>, {fields}")
 
 
@@ -187,17 +197,38 @@ class _Counts(NamedTuple):
 def _bucket_scorer(counts: _Counts) -> Callable[[pa.Table], pa.Table]:
     """Scores the pairs of one bucket: ``doc, n, log_score, word``.
 
-    What the bucket and the frequent words settle comes as one row per document
-    and block, with a negative ``word``. Unseen pairs with a rare word of their
+    What the bucket and the frequent words settle comes as one row per document,
+    with a negative ``word``. Unseen pairs with a rare word of their
     own come as rows without a score, and wait for that word's counts.
     """
 
     def score(table: pa.Table) -> pa.Table:
-        columns = {name: [_from_planes(row.as_py(), kind) for row in table.column(name)] for name, kind in PACKED.items()}
         ids = table.column("ids").combine_chunks()
-        shift = np.repeat(ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py(), [len(c) for c in columns["text"]])
-        head, tail, docs, text, times = (np.concatenate(columns[name]) for name in PACKED)
-        ids, text = ids.flatten(), text + shift
+        shifts = ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py()
+        ids = ids.flatten()
+        n_settled, log_score = np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        waiting = []
+        for part in range(PARTS):
+            columns = {name: [_unpacked(row[part].as_py(), kind) for row in table.column(name)] for name, kind in PACKED.items()}
+            text = np.concatenate([places + shift for places, shift in zip(columns.pop("text"), shifts)])
+            settled, rest = score_part(*map(np.concatenate, columns.values()), text)
+            n_settled += np.bincount(settled[0], settled[1], len(ids)).astype(np.int64)
+            log_score += np.bincount(settled[0], settled[2], len(ids))
+            waiting.append(rest)
+        whole = np.flatnonzero(n_settled)
+        text, n, word = map(np.concatenate, zip(*waiting))
+        scores = pa.array(np.append(log_score[whole], np.zeros(len(text))), mask=np.repeat([False, True], [len(whole), len(text)]))
+        return pa.table(
+            {
+                "doc": ids.take(pa.array(np.append(whole, text))),
+                "n": np.append(n_settled[whole], n),
+                "log_score": scores,
+                "word": np.append(-1 - whole, word),
+            }
+        )
+
+    def score_part(head, tail, docs, times, text) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """(text, n, log score) of settled pairs, and (text, n, own word) of the others."""
         entry, n, fold = np.repeat(np.arange(len(head)), docs), (times >> 1).astype(np.int64), times & 1
         before, own = _two_words(head, tail)
         # How often each fold has the pair, and the word before.
@@ -224,17 +255,8 @@ def _bucket_scorer(counts: _Counts) -> Callable[[pa.Table], pa.Table]:
             backed_off = (seen == 0) & known & (uses > 0)
             share[backed_off] = BACKOFF * uses[backed_off] / counts.totals[other][backed_off]
         settled = (seen > 0) | known
-        n_settled = np.bincount(text[settled], n[settled], len(ids)).astype(np.int64)
-        log_score = np.bincount(text[settled], n[settled] * np.log(share[settled]), len(ids))
-        whole, open_ = np.flatnonzero(n_settled), ~settled
-        return pa.table(
-            {
-                "doc": ids.take(pa.array(np.concatenate([whole, text[open_]]))),
-                "n": np.concatenate([n_settled[whole], n[open_]]),
-                "log_score": pa.array(np.append(log_score[whole], np.zeros(open_.sum())), mask=np.repeat([False, True], [len(whole), open_.sum()])),
-                "word": np.concatenate([-1 - whole, own[entry[open_]].view(np.int64)]),
-            }
-        )
+        rest = ~settled
+        return (text[settled], n[settled], n[settled] * np.log(share[settled])), (text[rest], n[rest], own[entry[rest]].view(np.int64))
 
     return score
 
@@ -324,7 +346,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     packed = _packed_pairs(wanted, common, heavy, max(n_words // BUCKET_WORDS + 1, MIN_BUCKETS))
     by_bucket = packed.groupBy("bucket").applyInArrow(_bucket_scorer(counts), f"doc {kind}, n long, log_score double, word long")
     own_count = F.coalesce(_of_other_fold(F.col("c0"), F.col("c1")), F.lit(0))
-    scored = by_bucket.join(broadcast_if_small(words, 2_000_000), "word", "left").select(
+    scored = by_bucket.join(broadcast_if_small(words), "word", "left").select(
         "doc", "n", F.coalesce("log_score", F.col("n") * score(F.lit(0), own_count)).alias("log_score")
     )
     if len(common):

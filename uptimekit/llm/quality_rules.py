@@ -4,8 +4,8 @@ Each document is measured on its whole text. Hosts are then judged by the
 share of their documents that break a rule. A host with few documents says
 little, so its rate is shrunk towards the rate of all hosts with a beta prior
 whose strength is fitted to the spread between hosts. A document stays when it
-breaks no rule itself and its host's shrunk rate neither stands out from that
-prior nor exceeds a fixed bound.
+breaks no rule itself and its host is not rejected: one whose shrunk rate stands
+out from that prior and is not low, or exceeds a fixed bound.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_SYMBOL_PERCENT = 10
-MAX_DUPLICATE_LINE_PERCENT = 30
+MAX_DUPLICATE_LINE_PERCENT = 40
 MAX_HOST_FAILURE_RATE = 0.5
 MAX_HOST_DEVIATIONS = 2  # of the fitted prior above its mean
+MIN_OUTLYING_RATE = 0.2  # below it, a host may stand out and stay
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -134,7 +135,8 @@ def host_rates(measured: DataFrame, host: str, failed: Column) -> DataFrame:
 
 
 def _host_rejected(max_host_failure_rate: float) -> Column:
-    return F.col("failure_rate") > F.least(F.col("outlying_rate"), F.lit(max_host_failure_rate))
+    stands_out = F.greatest(F.col("outlying_rate"), F.lit(MIN_OUTLYING_RATE))
+    return F.col("failure_rate") > F.least(stands_out, F.lit(max_host_failure_rate))
 
 
 def judge_documents(
@@ -177,10 +179,11 @@ def keep_good_documents(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, with their columns unchanged."""
     name = unused_name(docs, "measures")
+    bad_host = unused_name(docs, "rejected_host")
     measured = stored(docs.withColumn(name, document_measures(docs, text_col)), "measured-documents")
     rates = reliable_checkpoint(host_rates(measured, host_col, _rule_failed(F.col(name))))
-    rejected = rates.where(_host_rejected(max_host_failure_rate)).select(F.col("host").alias(name + "_host"))
+    rejected = rates.where(_host_rejected(max_host_failure_rate)).select(F.col("host").alias(bad_host))
     passed = measured.where(~_rule_failed(F.col(name)))
     return passed.join(
-        broadcast_if_small(rejected), F.col(host_col) == F.col(name + "_host"), "left_anti"
+        broadcast_if_small(rejected), F.col(host_col) == F.col(bad_host), "left_anti"
     ).select(*docs.columns)

@@ -9,6 +9,7 @@ that stays expensive is random enough to be a real secret.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -32,11 +33,16 @@ CREDENTIAL = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)\d\d\1\d\d)?|\d\d([-/.])\d\d\2(?:\d\d){1,2}")
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
+LONGEST_UNIT = 8  # of a repeat
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "1qaz2wsx3edc4rfv", "abcdefghijklmnopqrstuvwxyz")
+WALK_STARTS: dict[str, list[tuple[str, int]]] = {}  # keys in a row: (walk, place)
+for _walk in WALKS:
+    for _row in (_walk, _walk[::-1]):
+        for _at in range(len(_row) - 2):
+            WALK_STARTS.setdefault(_row[_at : _at + 3], []).append((_row, _at))
 LOOKALIKES = str.maketrans("@4310$57!", "aaeiossti")
 MIN_GUESS_BITS = 36.0
-SEGMENT_BITS, DATE_BITS, YEAR_BITS, LOOKALIKE_BITS = 1.0, 15.5, 7.0, 2.0
+SEGMENT_BITS, DATE_BITS, YEAR_BITS, LOOKALIKE_BITS, REPEAT_BITS = 1.0, 15.5, 7.0, 2.0, 2.0
 LONGEST_WORD = 24
 
 
@@ -55,40 +61,61 @@ def _character_bits(c: str) -> float:
     return math.log2(10 if c.isdigit() else 26 if c.islower() else 32)
 
 
-def guess_bits(value: str, words: dict[str, float]) -> float:
-    """Cost in bits of the cheapest segmentation of the whole value."""
-    n, lower = len(value), value.lower()
+def _segments(value: str, words: dict[str, float]) -> Iterator[tuple[int, int, float]]:
+    """(start, end, bits) of every word, date and keyboard walk in the value, by start."""
+    lower = value.lower()
     plain = lower.translate(LOOKALIKES)
-    best = [0.0] + [math.inf] * n
-
-    def reach(end: int, bits: float) -> None:
-        best[end] = min(best[end], bits)
-
-    for i in range(n):
-        here = best[i]
-        reach(i + 1, here + _character_bits(value[i]))
-        here += SEGMENT_BITS
-        for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
+    letters = [0] * (len(value) + 1)  # in a row from here on, lookalikes included
+    for i in range(len(value) - 1, -1, -1):
+        letters[i] = letters[i + 1] + 1 if plain[i].isalpha() else 0
+    for i in range(len(value)):
+        for j in range(i + 3, i + min(letters[i], LONGEST_WORD) + 1):
             bits = words.get(lower[i:j])
             if bits is None and (bits := words.get(plain[i:j])) is not None:
                 bits += LOOKALIKE_BITS
             if bits is not None:
                 capitals = sum(c.isupper() for c in value[i:j])
-                reach(j, here + bits + (math.log2(1 + math.comb(j - i, capitals)) if capitals else 0.0))
+                yield i, j, bits + (math.log2(1 + math.comb(j - i, capitals)) if capitals else 0.0)
         if date := DATE.match(value, i):
-            reach(date.end(), here + (YEAR_BITS if date.end() - i == 4 else DATE_BITS))
-        if repeat := REPEAT.match(value, i):
-            unit = repeat[1]
-            times = (repeat.end() - i) // len(unit)
-            for k in range(2, times + 1) if times <= 8 else (times,):
-                reach(i + k * len(unit), here + sum(map(_character_bits, unit)) + math.log2(k))
-        for walk in WALKS:
-            for row in (walk, walk[::-1]):
-                if (at := row.find(lower[i : i + 3])) >= 0 and i + 3 <= n:
-                    j = 3
-                    while i + j < n and at + j < len(row) and lower[i + j] == row[at + j]:
-                        j += 1
-                    reach(i + j, here + math.log2(2 * len(row) * len(WALKS)) + math.log2(j))
+            yield i, date.end(), YEAR_BITS if date.end() - i == 4 else DATE_BITS
+        for row, at in WALK_STARTS.get(lower[i : i + 3], ()):
+            j = 3
+            while True:
+                yield i, i + j, math.log2(2 * len(row) * len(WALKS)) + math.log2(j)
+                if i + j == len(value) or at + j == len(row) or lower[i + j] != row[at + j]:
+                    break
+                j += 1
+
+
+def guess_bits(value: str, words: dict[str, float]) -> float:
+    """Cost in bits of the cheapest segmentation of the whole value.
+
+    Segments are single characters, those of :func:`_segments`, and units of up
+    to ``LONGEST_UNIT`` characters that stand twice or more. A repeat can only
+    go on by another unit, so its cost is carried along, and the time grows
+    with the value's length alone.
+    """
+    n = len(value)
+    cost = [_character_bits(c) for c in value]
+    spent = [0.0, *itertools.accumulate(cost)]
+    best = [0.0] + [math.inf] * n
+    units = range(1, LONGEST_UNIT + 1)
+    same = [0] * (LONGEST_UNIT + 1)  # characters up to here that equal the one a unit earlier
+    repeat = [[math.inf] * (n + 1) for _ in range(LONGEST_UNIT + 1)]
+    segments = _segments(value, words)
+    segment = next(segments, None)
+    for i in range(n + 1):
+        if i:
+            best[i] = min(best[i], best[i - 1] + cost[i - 1])
+        for u in units:
+            same[u] = same[u] + 1 if u < i and value[i - 1] == value[i - 1 - u] else 0
+            if same[u] >= u:
+                unit = spent[i - u] - spent[i - 2 * u]
+                repeat[u][i] = min(best[i - 2 * u] + SEGMENT_BITS + unit + REPEAT_BITS, repeat[u][i - u])
+                best[i] = min(best[i], repeat[u][i])
+        while segment and segment[0] == i:
+            best[segment[1]] = min(best[segment[1]], best[i] + SEGMENT_BITS + segment[2])
+            segment = next(segments, None)
     return best[n]
 
 

@@ -28,6 +28,7 @@ from uptimekit.session import reliable_checkpoint
 
 MERGE_GAP_BYTES = 64 * 1024
 MAX_READ_BYTES = 8 * 1024 * 1024
+TASK_BYTES = 8 << 20  # of compressed records, read by one task
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_SCHEMA = "page_id long, url string, digest string, file string, offset long, length long"
 RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, digest string, payload_bytes long, payload binary"
@@ -159,9 +160,12 @@ def read_records(index: DataFrame, location: str) -> DataFrame:
 
     ``payload_bytes`` and ``digest`` are those of the full payload, also for
     revisits, whose ``payload`` is empty. A response whose payload does not
-    match its digest fails the read.
+    match its digest fails the read. Records come as often as ``index`` lists
+    them. Every place must be given in full; an empty index gives no records.
     """
-    places = index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    # The index is small, so the archives' own bytes decide how many tasks read them.
+    n_bytes = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    places = index.select("file", "offset", "length").repartitionByRange(n_bytes // TASK_BYTES + 1, "file", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib

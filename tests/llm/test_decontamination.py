@@ -90,3 +90,26 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert leaks(docs, items.limit(0)) == {1: (2, 0, [])}
     assert leaks(docs.limit(0), items) == {}
+
+
+def test_near_items_have_one_word_changed(spark):
+    item = [f"w{k}" for k in range(14)]
+    texts = {
+        "as it is": item,
+        "inserted": [*item[:7], "new", *item[7:]],
+        "left out": item[:6] + item[7:],
+        "replaced": [*item[:7], "new", *item[8:]],
+        "unseen": [w if k != 5 else "new" for k, w in enumerate(item)],
+        "shuffled": item[::-1],
+        "apart": [x for w in item for x in (w, "a", "b")],
+        "half": item[:7],
+    }
+    rows = [(name, " ".join(["x", "y", *words, "z"])) for name, words in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    # No document has the last item's extra word.
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join([*item[:7], "nowhere", *item[8:]])), (3, "w1 w2")], "item_id long, text string")
+    got = {r["doc_id"]: (r["items"], r["near_items"]) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got["as it is"] == (["1", "3"], ["2"])
+    assert got["inserted"][0] == got["left out"][0] == got["replaced"][0] == got["unseen"][0] == ["3"]
+    assert all("1" in got[name][1] for name in ("inserted", "left out", "replaced", "unseen"))
+    assert got["shuffled"] == got["apart"] == ([], []) and got["half"] == (["3"], [])

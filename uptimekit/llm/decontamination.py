@@ -4,7 +4,8 @@ An occurrence of a passage puts each of its words at a fixed distance from the
 others. So the index stores positions for the rarest words of each passage
 only, shifts every posting back by the word's place in its passage, and
 intersects the shifted lists: postings that meet at one alignment of a document
-and a passage mark a candidate. Candidates are compared word by word.
+and a passage, or nearly so, mark a candidate. Candidates are compared word by
+word, which tells whole windows from near ones.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from uptimekit.session import reliable_checkpoint
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 10
-LISTS_PER_WINDOW = 2
+# One changed word may be a window's rarest, so a near window keeps two of three lists.
+LISTS_PER_WINDOW = 3
+MEETING_LISTS = 2
+NEAR_SLACK = 2  # words by which a part of a near window may have moved
+NEAR_MIN_WORDS = 5
 
 
 def passage_words(text: Column) -> Column:
@@ -49,12 +54,13 @@ def _rare_terms(docs: DataFrame, items: DataFrame, text_col: str, window: int) -
         .agg(F.count("*").alias("n_corpus"))
     )
     last_start = F.greatest(F.col("n") - window, F.lit(0))
-    in_windows = placed.join(counts, "term", "left").select(
+    # A word that no document has helps to find nothing.
+    in_windows = placed.join(counts, "term").select(
         "item_key",
         "n",
         "at",
         "term",
-        F.coalesce("n_corpus", F.lit(0)).alias("n_corpus"),
+        "n_corpus",
         F.explode(
             F.sequence(F.greatest(F.col("at") - (window - 1), F.lit(0)), F.least(F.col("at"), last_start))
         ).alias("start"),
@@ -62,9 +68,7 @@ def _rare_terms(docs: DataFrame, items: DataFrame, text_col: str, window: int) -
     by_rarity = Window.partitionBy("item_key", "start").orderBy("n_corpus", "at")
     return (
         in_windows.withColumn("rank", F.row_number().over(by_rarity))
-        .withColumn("rarest", F.first("n_corpus").over(by_rarity))
-        # A window with a word that no document has occurs nowhere.
-        .where((F.col("rank") <= LISTS_PER_WINDOW) & (F.col("rarest") > 0))
+        .where(F.col("rank") <= LISTS_PER_WINDOW)
         .select("item_key", F.col("n").alias("n_item"), "at", "term")
         .distinct()
     )
@@ -74,11 +78,12 @@ def _alignments(docs: DataFrame, rare: DataFrame, id_col: str, text_col: str) ->
     """Shifted postings of the rare terms, intersected per document and item.
 
     ``shift`` is the document position at which the item would begin and
-    ``lists`` how many postings meet there. The hash of the empty word ends
+    ``lists`` how many postings meet there or up to ``NEAR_SLACK`` words later. The hash of the empty word ends
     every document, so each also gives one row without an item whose shift is
     its number of words.
     """
     end = F.xxhash64(F.lit(""))
+    nearby = Window.partitionBy("doc", "item_key").orderBy("shift").rangeBetween(0, NEAR_SLACK)
     wanted = rare.unionByName(
         rare.sparkSession.range(1).select(
             F.lit(None).cast("long").alias("item_key"), F.lit(0).alias("n_item"), F.lit(0).alias("at"), end.alias("term")
@@ -91,8 +96,11 @@ def _alignments(docs: DataFrame, rare: DataFrame, id_col: str, text_col: str) ->
             F.posexplode_outer(F.concat(_terms(F.col(text_col)), F.array(end))).alias("position", "term"),
         )
         .join(broadcast_if_small(wanted), "term")
-        .groupBy("doc", "item_key", "n_item", (F.col("position") - F.col("at")).alias("shift"))
-        .agg(F.count("*").alias("lists"))
+        .select("doc", "item_key", "n_item", (F.col("position") - F.col("at")).alias("shift"))
+        .repartition("doc", "item_key")
+        .groupBy("doc", "item_key", "n_item", "shift")
+        .agg(F.count("*").alias("met"))
+        .select("doc", "item_key", "n_item", "shift", F.sum("met").over(nearby).alias("lists"))
     )
 
 
@@ -113,6 +121,21 @@ def _hit_words(words: Column, item: Column, window: int) -> Column:
     )
 
 
+def _is_near(words: Column, item: Column, window: int) -> Column:
+    """Whether all but one word of some window of ``item`` stand near their places."""
+    size = F.least(F.size(item["words"]), F.lit(window))
+    first = lambda j: item["shift"] + j - NEAR_SLACK  # of the places where word j may stand
+    placed = F.filter(
+        F.sequence(F.lit(0), F.size(item["words"]) - 1),
+        lambda j: F.array_contains(
+            F.slice(words, F.greatest(first(j), F.lit(0)) + 1, F.greatest(first(j) + 2 * NEAR_SLACK + 1, F.lit(0)) - F.greatest(first(j), F.lit(0))),
+            F.get(item["words"], j),
+        ),
+    )
+    enough = let(placed, lambda p: F.exists(F.transform(p, lambda x, k: F.get(p, k + size - 2) - x < size), lambda x: F.coalesce(x, F.lit(False))))
+    return (size >= NEAR_MIN_WORDS) & enough
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -127,8 +150,9 @@ def find_leaks(
     A window is ``window`` consecutive words of an item, or all words of a
     shorter item. Returns ``id_col, n_words, n_hit`` (words inside any
     occurrence), ``items`` (sorted ids, as strings, of items with an occurring
-    window) and ``near_items`` (items whose rare words stand at their exact
-    distances without a whole window around them).
+    window) and ``near_items`` (other items with a window of which all words but
+    one stand near their places, so that a word was put in, left out or replaced;
+    not for items under ``NEAR_MIN_WORDS`` words).
 
     Null or empty texts have no words. Documents without an id are left out;
     rows that repeat an id give one row, with the largest of their counts.
@@ -146,10 +170,10 @@ def find_leaks(
         .withColumn("item_key", F.xxhash64("item_id", "words"))
     )
     rare = reliable_checkpoint(_rare_terms(docs, items, text_col, window))
-    # One shifted posting proves a one-word item; a longer window has two in step.
+    # One shifted posting proves a one-word item; a longer window has two in step, or nearly so.
     found = reliable_checkpoint(
         _alignments(docs, rare, id_col, text_col).where(
-            F.col("item_key").isNull() | (F.col("lists") >= F.least(F.col("n_item"), F.lit(LISTS_PER_WINDOW)))
+            F.col("item_key").isNull() | (F.col("lists") >= F.least(F.col("n_item"), F.lit(MEETING_LISTS)))
         )
     )
     candidates = (
@@ -168,7 +192,9 @@ def find_leaks(
             passage_words(F.col("text")),
             lambda w: F.transform(
                 "candidates",
-                lambda c: F.struct(c["item_id"].alias("item_id"), _hit_words(w, c, window).alias("hits")),
+                lambda c: F.struct(
+                    c["item_id"].alias("item_id"), _hit_words(w, c, window).alias("hits"), _is_near(w, c, window).alias("near")
+                ),
             ),
         ).alias("compared"),
     )
@@ -179,7 +205,7 @@ def find_leaks(
             "doc",
             F.size(F.array_distinct(F.flatten(F.transform("compared", lambda c: c["hits"])))).cast("long").alias("n_hit"),
             ids(F.filter("compared", whole)).alias("items"),
-            ids(F.col("compared")).alias("near"),
+            ids(F.filter("compared", lambda c: c["near"])).alias("near"),
         )
         .groupBy("doc")
         .agg(

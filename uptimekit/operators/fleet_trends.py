@@ -66,31 +66,40 @@ def collector_lag_trend(events: DataFrame) -> DataFrame:
     )
 
 
-def weekly_availability(intervals: DataFrame) -> DataFrame:
-    """Active machine seconds in each hour of the week (UTC), and their share of all.
-
-    Always 168 rows, Monday (1) to Sunday (7). Overlapping intervals each
-    count in full. Intervals that start at the epoch or before, the mark of a
-    reset clock, and reversed ones are left out.
+def week_sums(intervals: DataFrame, *keys: str) -> DataFrame:
+    """Sums from which the active seconds of each hour of the week follow: ``*keys, slot, weeks, rest, n``.
 
     The active seconds before a moment are whole weeks, whole hours of the last
     week and a rest. Interval ends count for and starts against, summed by the
     hour of the week they fall in, so an interval costs two rows however long it is.
+    An hour's active seconds are its ``rest`` and 3600 for each of all ``weeks``
+    and for each ``n`` of a later hour.
     """
     used = intervals.where((F.col("start_s") > 0) & (F.col("end_s") > F.col("start_s")))
     moment = lambda at, sign: F.struct(F.col(at).alias("at"), F.lit(sign).cast("bigint").alias("sign"))
-    moments = used.select(F.inline(F.array(moment("end_s", 1), moment("start_s", -1))))
+    moments = used.select(*keys, F.inline(F.array(moment("end_s", 1), moment("start_s", -1))))
     into_week = F.col("at") % SECONDS_PER_WEEK + EPOCH_WEEKDAY_S
-    sums = (
+    return (
         moments.select(
+            *keys,
             "sign",
             (F.expr(f"at div {SECONDS_PER_WEEK}") + F.floor(into_week / SECONDS_PER_WEEK)).alias("weeks"),
             F.floor(into_week % SECONDS_PER_WEEK / SECONDS_PER_HOUR).alias("slot"),
             (into_week % SECONDS_PER_HOUR).alias("rest"),
         )
-        .groupBy("slot")
+        .groupBy(*keys, "slot")
         .agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in ("weeks", "rest")), F.sum("sign").alias("n"))
     )
+
+
+def weekly_availability(intervals: DataFrame) -> DataFrame:
+    """Active machine seconds in each hour of the week (UTC), and their share of all.
+
+    Always 168 rows, Monday (1) to Sunday (7). Overlapping intervals each
+    count in full. Intervals that start at the epoch or before, the mark of a
+    reset clock, and reversed ones are left out.
+    """
+    sums = week_sums(intervals)
     slots = intervals.sparkSession.range(HOURS_PER_WEEK).withColumnRenamed("id", "slot")
     every = Window.partitionBy()
     later = Window.orderBy("slot").rowsBetween(1, Window.unboundedFollowing)
@@ -107,6 +116,19 @@ def weekly_availability(intervals: DataFrame) -> DataFrame:
     )
 
 
+def sessions(events: DataFrame) -> DataFrame:
+    """Times that machines stayed on: ``length`` in seconds, and whether the session ``ended``.
+
+    A session without an end is as long as it was seen to last on arrival.
+    """
+    start_s, end_s = truncate_seconds(F.col("start_time")), truncate_seconds(F.col("end_time"))
+    ended = F.col("end_time").isNotNull()
+    length = F.try_subtract(F.when(ended, end_s).otherwise(F.unix_seconds("received_at")), start_s)
+    return events.where(
+        (F.col("event_type") == ACTIVE_EVENT_TYPE) & F.col("node_id").isNotNull() & (F.col("start_time") > 0)
+    ).select(length.alias("length"), ended.alias("ended"))
+
+
 def session_survival(events: DataFrame) -> DataFrame:
     """Estimated share of sessions that last longer than each number of whole hours.
 
@@ -115,14 +137,8 @@ def session_survival(events: DataFrame) -> DataFrame:
     session ended. Starts at the epoch or before (a reset clock) and negative
     lengths are left out.
     """
-    start_s, end_s = truncate_seconds(F.col("start_time")), truncate_seconds(F.col("end_time"))
-    ended = F.col("end_time").isNotNull()
-    length = F.try_subtract(F.when(ended, end_s).otherwise(F.unix_seconds("received_at")), start_s)
-    sessions = events.where(
-        (F.col("event_type") == ACTIVE_EVENT_TYPE) & F.col("node_id").isNotNull() & (F.col("start_time") > 0)
-    ).select(length.alias("length"), ended.alias("ended"))
     per_hour = (
-        sessions.where(F.col("length") >= 0)
+        sessions(events).where(F.col("length") >= 0)
         .groupBy(F.floor(F.col("length") / SECONDS_PER_HOUR).alias("hours"))
         .agg(F.count("*").alias("n"), F.count_if("ended").alias("n_ended"))
     )

@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         choices=[
             "activity-profile", "total-uptime", "qualifying", "fleet-statistics",
             "fleet-figures", "clean-trace", "merge-profiles", "machine-timeline",
-            "trailing-activity", "stream-uptime", "stream-trace", "stream-silences", "compact-state", "quarantine-traces",
+            "trailing-activity", "qualifying-restatement", "stream-uptime", "stream-trace", "stream-silences", "compact-state", "quarantine-traces",
             "quarantine-profiles",
         ],
     )
@@ -103,6 +103,8 @@ def main(argv: list[str] | None = None) -> int:
         out = jobs.machine_timeline_job(spark, args.input, args.output)
     elif args.job == "trailing-activity":
         out = jobs.trailing_activity_job(spark, args.input, args.output, args.batch)
+    elif args.job == "qualifying-restatement":
+        out = jobs.qualifying_restatement_job(spark, args.input, args.output, args.min_days, args.min_hours)
     elif args.job == "fleet-figures":
         out = jobs.fleet_figures_job(spark, args.input, args.output, args.input_format)
     else:

@@ -12,6 +12,7 @@
 * ``merge_profiles_job``: profile CSV of many runs -> each machine's latest report.
 * ``trailing_activity_job``: structured events -> daily summaries -> activity of the last 30 days.
 * ``machine_timeline_job``: structured events -> one gap-free row of states per machine.
+* ``qualifying_restatement_job``: structured events -> what late data changed in each month's qualifying machines.
 
 Inputs are either a table of lines (Parquet with ``file_name, line_no,
 line``) or raw text files. Writes replace earlier output at the target, and
@@ -27,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import activity_summaries, fleet, intervals, timeline
+from uptimekit.operators import activity_summaries, fleet, intervals, restatement, timeline
 from uptimekit.plans import reports
 from uptimekit.session import reliable_checkpoint
 from uptimekit.sources import profile_csv, trace_text
@@ -264,3 +265,24 @@ def trailing_activity_job(spark: SparkSession, input_path: str, output_path: str
     stored = spark.read.schema(new.schema).option("basePath", f"{out}/summaries").parquet(f"{out}/summaries")
     activity_summaries.trailing_activity(stored).write.mode("overwrite").parquet(f"{out}/trailing")
     return spark.read.parquet(f"{out}/trailing")
+
+
+def qualifying_restatement_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    min_days: float = intervals.MIN_ACTIVE_DAYS,
+    min_hours: float = intervals.MIN_HOURS_PER_DAY,
+) -> DataFrame:
+    """Compare the machines that qualified on what each month's end knew with those that qualify now.
+
+    Writes ``machines`` (those added, removed or changed, per month) and
+    ``months`` (their numbers) below ``output_path``. Returns the written months.
+    """
+    out = output_path.rstrip("/")
+    events = load_events(spark, input_path)
+    versions = reliable_checkpoint(restatement.qualifying_versions(events, min_days, min_hours))
+    months = reliable_checkpoint(restatement.received_months(events))
+    restatement.restated_machines(versions, months).write.mode("overwrite").partitionBy("month").parquet(f"{out}/machines")
+    restatement.restatement_counts(versions, months).coalesce(1).write.mode("overwrite").parquet(f"{out}/months")
+    return spark.read.parquet(f"{out}/months")

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptimekit.operators import audits, fleet, fleet_capacity, fleet_trends, intervals, quantiles, usage_changes
+from uptimekit.operators import audits, fleet, fleet_capacity, fleet_trends, forecast, intervals, quantiles
+from uptimekit.operators import session_models, usage_changes, weekly_patterns
 from uptimekit.operators import distribution as dist
 from uptimekit.operators import multivariate as mv
 from uptimekit.operators import regression as reg
@@ -656,3 +657,27 @@ def usage_change_points(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many machines of each joining month were active in each later month."""
     return usage_changes.cohort_retention(tables.trace_events(spark, folder))
+
+
+# 2018-07-01 00:00 UTC
+FORECAST_AT = 1_530_403_200
+
+
+def availability_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each machine's active hours in the 28 days from July 2018 on, forecast from its history."""
+    return forecast.availability_forecast(tables.trace_events(spark, folder), FORECAST_AT)
+
+
+def session_length_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential, Weibull and log-normal models of how long machines stay on."""
+    return session_models.session_length_models(tables.trace_events(spark, folder))
+
+
+def stand_in_machines(spark: SparkSession, folder: str) -> DataFrame:
+    """For each machine, another one with nearly the same weekly pattern of active hours."""
+    return weekly_patterns.stand_in_machines(events_intervals(spark, folder))
+
+
+def qualifying_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole restatement job over the structured events; returns its numbers per month."""
+    return jobs.qualifying_restatement_job(spark, table_path(folder, TRACE_EVENTS), scratch_location(spark, "restatement-job"))

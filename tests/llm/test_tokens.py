@@ -113,6 +113,20 @@ def test_neighbours_share_a_sequence(spark):
     assert sum(len(m) == 1 for m in members.values()) >= 0.7 * len(members)
 
 
+def test_related_documents_of_different_partitions_meet(spark):
+    draw = np.random.default_rng(5)
+    words = [[f"{a}{b}{c}" for a, b, c in draw.choice(list("bcdfghjklmnprstvz"), (40, 3))] for _ in range(12)]
+    texts = [(i, " ".join(draw.choice(words[i % 12], 60))) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(8, "doc_id")
+    rows = packing.pack_documents(docs, window=512, shard_tokens=10_000).collect()
+    assert len({r["sequence_id"] >> 40 for r in rows}) > 3
+    members = defaultdict(list)
+    for r in rows:
+        members[r["sequence_id"]].append(r["doc_id"] % 12)
+    alike = [np.bincount(m).max() / len(m) for m in members.values() if len(m) > 1]
+    assert np.mean(alike) >= 0.8
+
+
 def test_neighbours_are_ranked_by_all_shared_terms():
     draw = np.random.default_rng(3)
     docs = [np.minimum(draw.zipf(1.3, 300), 2000) for _ in range(60)]

@@ -1,10 +1,12 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Each task reads its documents in shards of bounded size and builds a BM25
-inverted index over each shard. A document opens a sequence, the index returns
-the unused documents most like it, and these fill the rest of the window; the
-one that no longer fits is cut, and what is left of it goes into a later
-sequence. So sequences hold related text and need no padding.
+Documents are sorted by topic and dealt in that order, so that those with the
+same rare terms meet in one task wherever they were stored. Each task builds a
+BM25 inverted index over its documents, in shards of bounded size. A document
+opens a sequence, the index returns the unused documents most like it, and
+these fill the rest of the window; the one that no longer fits is cut, and
+what is left of it goes into a later sequence. So sequences hold related text
+and need no padding.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uptimekit.llm import vocabulary
+from uptimekit.llm import topic_order, vocabulary
+from uptimekit.llm.frames import stored
 
 WINDOW = 2048
 SHARD_TOKENS = 4_000_000
@@ -115,6 +118,31 @@ class Packer:
         return out
 
 
+def encode_in_topic_order(texts: DataFrame, folder: str, shard_tokens: int) -> DataFrame:
+    """``id, tokens`` of every ``id, text``, in partitions of about ``shard_tokens`` that follow the order of topics.
+
+    Texts are encoded once and stored as 16-bit token ids before they move. A
+    topic or a group of copies larger than a partition is spread over several.
+    """
+    encode = lambda text: vocabulary.encode(folder, text)
+    topics = topic_order.fit_topics(texts.select("text"), encode)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [encode(text.as_py()) for text in batch.column(1)]
+            places = pa.array([topic_order.place(topics, i) for i in ids], pa.int64())
+            packed = pa.array([np.append(i, END_TOKEN).astype("<u2").tobytes() for i in ids], pa.binary())
+            sizes = pa.array([len(i) + 1 for i in ids], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed, sizes, places], names=["id", "tokens", "n_tokens", "place"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    encoded = texts.mapInArrow(tokens, f"id {id_type}, tokens binary, n_tokens long, place long")
+    kept = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
+    total = kept.agg(F.sum("n_tokens")).first()[0] or 0
+    order = ["place", "row"]
+    return kept.repartitionByRange(max(1, -(-total // shard_tokens)), *order).sortWithinPartitions(*order).select("id", "tokens")
+
+
 def pack_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -161,8 +189,8 @@ def pack_documents(
         id_arrow = pa.int64()
         for batch in batches:
             id_arrow = batch.schema.field(0).type
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.append(vocabulary.encode(folder, text.as_py()), END_TOKEN).astype("<u4")
+            for doc, tokens in zip(batch.column(0), batch.column(1)):
+                ids = np.frombuffer(tokens.as_py(), "<u2").astype("<u4")
                 packer.docs.append((doc.as_py(), ids, 0))
                 held += len(ids)
                 if held >= shard_tokens:
@@ -171,4 +199,5 @@ def pack_documents(
         if packer.docs:
             yield from rows(last=True)
 
-    return wanted.mapInArrow(pack, f"id {id_type}, {PIECE_SCHEMA}").withColumnRenamed("id", id_col)
+    ordered = encode_in_topic_order(wanted, folder, shard_tokens)
+    return ordered.mapInArrow(pack, f"id {id_type}, {PIECE_SCHEMA}").withColumnRenamed("id", id_col)

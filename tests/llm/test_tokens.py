@@ -139,7 +139,7 @@ def test_neighbours_are_ranked_by_all_shared_terms():
         for t in held[seed]:
             idf = np.log(1 + (60 - found_in[t] + 0.5) / (found_in[t] + 0.5))
             score += [idf * h.get(t, 0) * 2.2 / (h.get(t, 0) + 1.2) for h in held]
-        assert index.neighbours(docs[seed], unused).tolist() == np.argsort(-score * unused)[:59].tolist()
+        assert packing.best_unused(index.scores([docs[seed]])[0], unused).tolist() == np.argsort(-score * unused)[:59].tolist()
 
 
 def test_very_long_runs(tokenizer):

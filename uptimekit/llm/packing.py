@@ -26,6 +26,10 @@ WINDOW = 2048
 SHARD_TOKENS = 4_000_000
 END_TOKEN = 1
 K1, B = 1.2, 0.75
+# A term is common if one in so many documents of a shard has it.
+COMMON_PART = 8
+# Seeds are scored together, as many as give about this number of scores.
+SCORES_AT_ONCE = 100_000
 PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -45,18 +49,33 @@ class Bm25Index:
         self.owner = owner[order]
         self.weight = (tf * (K1 + 1) / (tf + norm[owner]))[order] * np.repeat(self.idf, self.found_in)
         self.size = len(docs)
-
-    def neighbours(self, ids: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a term with ``ids``, best first by all shared terms."""
-        rows = np.searchsorted(self.terms, np.unique(ids))
-        rows = rows[self.found_in[rows] > 1]
-        if not len(rows):
-            return rows
-        lists = [slice(a, b) for a, b in zip(self.first[rows].tolist(), (self.first[rows] + self.found_in[rows]).tolist())]
-        owner, weight = (np.concatenate([x[part] for part in lists]) for x in (self.owner, self.weight))
-        score = np.bincount(owner, weight, self.size) * unused
-        best = np.argsort(-score, kind="stable")
-        return best[: np.count_nonzero(score)]
+        # Lists of common terms are rows of a matrix: one product reads them for many documents.
+        common = self.found_in * COMMON_PART >= self.size
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.common = np.zeros((np.count_nonzero(common), self.size), np.float32)
+        listed = np.repeat(self.row, self.found_in)
+        self.common[listed[listed >= 0], self.owner[listed >= 0]] = self.weight[listed >= 0]
+
+    def scores(self, docs: list[np.ndarray]) -> np.ndarray:
+        """How well every document of the index matches each of ``docs``, by all shared terms."""
+        terms = [np.searchsorted(self.terms, np.unique(ids)) for ids in docs]
+        asked = np.zeros((len(docs), len(self.common)), np.float32)
+        for k, found in enumerate(terms):
+            asked[k, self.row[found[self.row[found] >= 0]]] = 1
+        scores = (asked @ self.common).astype(float)
+        for k, found in enumerate(terms):
+            rare = found[(self.row[found] < 0) & (self.found_in[found] > 1)]
+            if len(rare):
+                lists = [slice(a, b) for a, b in zip(self.first[rare].tolist(), (self.first[rare] + self.found_in[rare]).tolist())]
+                owner, weight = (np.concatenate([x[part] for part in lists]) for x in (self.owner, self.weight))
+                scores[k] += np.bincount(owner, weight, self.size)
+        return scores
+
+
+def best_unused(scores: np.ndarray, unused: np.ndarray) -> np.ndarray:
+    """Unused documents that share a term, best first."""
+    scores = scores * unused
+    return np.argsort(-scores, kind="stable")[: np.count_nonzero(scores)]
 
 
 class Packer:
@@ -83,14 +102,18 @@ class Packer:
                 self.sequence += 1
         seeds, total = np.argsort(-left, kind="stable"), int(left.sum())
         index = Bm25Index([ids for _, ids, _ in self.docs]) if total >= self.window else None
-        opened = 0
+        opened, scores = 0, {}
         while total >= self.window:
             while not left[seeds[opened]]:
                 opened += 1
             seed = seeds[opened]
+            if seed not in scores:
+                coming = seeds[opened:]
+                coming = coming[left[coming] > 0][: max(1, SCORES_AT_ONCE // len(self.docs))]
+                scores = dict(zip(coming.tolist(), index.scores([self.docs[doc][1] for doc in coming])))
             used = int(left[seed])
             put(seed, used, 0)
-            for group in (index.neighbours(self.docs[seed][1], left > 0), seeds[opened:]):
+            for group in (best_unused(scores[seed], left > 0), seeds[opened:]):
                 for doc in group:
                     if used == self.window:
                         break

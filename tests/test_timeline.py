@@ -212,3 +212,12 @@ def test_far_future_end_stops_no_union(spark):
     last = days.selectExpr("max(day)", "count(*)").first()
     assert tuple(last) == (date(9999, 12, 31), (date(9999, 12, 31) - date(1970, 1, 1)).days - T0 // DAY + 1)
     assert [tuple(r)[1:] for r in days.orderBy("day").limit(3).collect()] == [(2, 48 - 5 / 3600), (2, 48), (1, 24)]
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100)
+    spells = spark.range(2000).selectExpr("id % 50 as node_id", f"{T0} + id * 9000 as start_s", f"{T0} + id * 9000 + 60 as end_s")
+    runs = timeline.covered_runs(spells)
+    sizes = runs.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 2000
+    assert max(sizes) <= 200

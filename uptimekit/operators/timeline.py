@@ -4,7 +4,8 @@ Spells that overlap, repeat or touch are brought into order by marks: what a
 spell adds comes at its start and goes at its end, and the sum of all marks up
 to a moment says what holds from there. A spell costs two marks however long
 it is. Sums are taken in slices of a week and carried forward with one row per
-slice, so a key with a large share of all rows is spread over its weeks.
+slice, so a key with a large share of all rows is spread over its weeks. More
+rows mean more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -20,6 +21,21 @@ from uptimekit.session import reliable_checkpoint
 
 NODE = ("node_id",)
 SLICE_S = 7 * SECONDS_PER_DAY
+# Rows that one task sorts and sums up, on average.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: DataFrame, most_per_row: int = 1) -> int:
+    """Number of tasks for ``rows``, or for at most so many times their number.
+
+    Left to itself, Spark merges partitions by their compressed size. A task
+    that sorts narrow rows needs many times that in memory.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() * most_per_row // ROWS_PER_TASK))
+
+
+def _by_key(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    return df.repartition(tasks, *keys) if keys else df
 
 
 def span_marks(spells: DataFrame, keys: Sequence[str], **amounts: Column | int) -> DataFrame:
@@ -35,24 +51,28 @@ def span_marks(spells: DataFrame, keys: Sequence[str], **amounts: Column | int)
     return spells.where("end_s > start_s").select(*keys, F.inline(F.array(mark("start_s", 1), mark("end_s", -1))))
 
 
-def levels(marks: DataFrame, keys: Sequence[str], names: Sequence[str], slice_s: int = SLICE_S) -> DataFrame:
+def levels(
+    marks: DataFrame, keys: Sequence[str], names: Sequence[str], slice_s: int = SLICE_S, tasks: int | None = None
+) -> DataFrame:
     """Sums of the marks up to each moment, per key: ``*keys, slice, at``, and for every
     name the sum from that moment on and, as ``<name>_before``, the one before it.
 
-    Keys must not be null. Without keys, all marks form one sequence.
+    Keys must not be null. Without keys, all marks form one sequence. The marks
+    are counted first, unless the number of ``tasks`` is given.
     """
     group = [*keys, "slice"]
+    tasks = tasks or tasks_for(marks)
     # Joining slices drops null ones; said here, both uses of the dealt marks are planned alike and share them.
-    dealt = marks.withColumn("slice", F.expr(f"at div {slice_s}")).where("slice is not null").repartition(*group)
+    dealt = marks.withColumn("slice", F.expr(f"at div {slice_s}")).where("slice is not null").repartition(tasks, *group)
     moments = dealt.groupBy(*group, "at").agg(*(F.sum(n).alias(n) for n in names))
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        moments.groupBy(*group)
-        .agg(*(F.sum(n).alias(n) for n in names))
+        _by_key(moments.groupBy(*group).agg(*(F.sum(n).alias(n) for n in names)), keys, tasks)
         .select(*group, *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_carried") for n in names))
     )
     so_far = Window.partitionBy(*group).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = moments.join(carried, group).withColumns({f"{n}_sum": F.col(f"{n}_carried") + F.sum(n).over(so_far) for n in names})
+    within = moments.withColumns({f"{n}_within": F.sum(n).over(so_far) for n in names})
+    summed = within.join(carried, group).withColumns({f"{n}_sum": F.col(f"{n}_carried") + F.col(f"{n}_within") for n in names})
     return summed.select(
         *group, "at", *(F.col(f"{n}_sum").alias(n) for n in names), *((F.col(f"{n}_sum") - F.col(n)).alias(f"{n}_before") for n in names)
     )
@@ -68,23 +88,27 @@ def state_runs(sums: DataFrame, keys: Sequence[str], state: Callable[[Callable[[
     compared = sums.select(*group, "at", state(F.col).alias("state"), state(lambda n: F.col(f"{n}_before")).alias("before"))
     # Used twice below, and runs are often the spells of a further sum: keep them, or the work multiplies.
     changes = reliable_checkpoint(compared.where("not (state <=> before)").drop("before"))
+    tasks = tasks_for(changes)
+    changes = changes.repartition(tasks, *group)
     # The next change is in the same slice, or the first one of the next slice that has any.
     by_slice = Window.partitionBy(*keys).orderBy("slice")
-    following = changes.groupBy(*group).agg(F.min("at").alias("first")).select(*group, F.lead("first").over(by_slice).alias("following"))
+    firsts = _by_key(changes.groupBy(*group).agg(F.min("at").alias("first")), keys, tasks)
+    following = firsts.select(*group, F.lead("first").over(by_slice).alias("following"))
     within = Window.partitionBy(*group).orderBy("at")
-    return changes.join(following, group).select(
-        *keys, "state", F.col("at").alias("start_s"), F.coalesce(F.lead("at").over(within), "following").alias("end_s")
+    return changes.withColumn("next", F.lead("at").over(within)).join(following, group).select(
+        *keys, "state", F.col("at").alias("start_s"), F.coalesce("next", "following").alias("end_s")
     )
 
 
-def coverage(spells: DataFrame, keys: Sequence[str] = NODE, at_least: int = 1) -> DataFrame:
+def coverage(spells: DataFrame, keys: Sequence[str] = NODE, at_least: int = 1, tasks: int | None = None) -> DataFrame:
     """Per key, the runs covered by ``at_least`` spells (``state`` is true) and those between them."""
-    return state_runs(levels(span_marks(spells, keys, n=1), keys, ["n"]), keys, lambda level: level("n") >= at_least)
+    sums = levels(span_marks(spells, keys, n=1), keys, ["n"], tasks=tasks)
+    return state_runs(sums, keys, lambda level: level("n") >= at_least)
 
 
-def covered_runs(spells: DataFrame, keys: Sequence[str] = NODE, at_least: int = 1) -> DataFrame:
+def covered_runs(spells: DataFrame, keys: Sequence[str] = NODE, at_least: int = 1, tasks: int | None = None) -> DataFrame:
     """Per key, the separate runs ``start_s`` to ``end_s`` covered by ``at_least`` spells."""
-    return coverage(spells, keys, at_least).where("state").drop("state")
+    return coverage(spells, keys, at_least, tasks).where("state").drop("state")
 
 
 ON, OFF, UNKNOWN = "on", "off", "unknown"

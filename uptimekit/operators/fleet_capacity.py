@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptimekit.functions.formatting import SECONDS_PER_DAY
 from uptimekit.operators.fleet_trends import collector, month_of, settled_intervals
-from uptimekit.operators.timeline import covered_runs, levels, span_marks
+from uptimekit.operators.timeline import covered_runs, levels, span_marks, tasks_for
 
 OUTAGE_WINDOW_S = 600
 
@@ -21,14 +21,15 @@ def fleet_capacity_by_day(events: DataFrame) -> DataFrame:
     are left out.
     """
     used = settled_intervals(events)
+    tasks = tasks_for(used, 2)  # a start and an end each
     # An empty mark opens every day, so that each day knows its level from its first second on.
     days = used.agg(F.min("start_s").alias("first"), F.max(F.col("end_s") - 1).alias("last")).where("first is not null")
     openings = days.select(
         F.explode(F.sequence(F.expr(f"first div {SECONDS_PER_DAY}"), F.expr(f"last div {SECONDS_PER_DAY}"))).alias("day")
     ).select((F.col("day") * SECONDS_PER_DAY).alias("at"), F.lit(0).alias("on"), F.lit(1).alias("day"))
-    marks = span_marks(covered_runs(used), [], on=1).withColumn("day", F.lit(0)).unionByName(openings)
+    marks = span_marks(covered_runs(used, tasks=tasks), [], on=1).withColumn("day", F.lit(0)).unionByName(openings)
     return (
-        levels(marks, [], ["on", "day"], SECONDS_PER_DAY)
+        levels(marks, [], ["on", "day"], SECONDS_PER_DAY, tasks)
         .groupBy("slice")
         .agg(
             F.min("on").alias("min_on"),

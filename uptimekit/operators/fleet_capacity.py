@@ -61,18 +61,19 @@ def collector_outage_peaks(events: DataFrame, window_s: int = OUTAGE_WINDOW_S) -
     """
     # Null keys don't match in joins, so files outside a collector's folder have an empty name here.
     used = settled_intervals(events, F.coalesce(collector(), F.lit("")).alias("collector"))
-    ends = covered_runs(used).select("node_id", "end_s")
+    tasks = tasks_for(used, 5)  # at most two stretches with a start and an end each, and a stop
+    ends = covered_runs(used, tasks=tasks).select("node_id", "end_s")
     stops = used.select("collector", "node_id", "end_s").distinct().join(ends, ["node_id", "end_s"], "left_semi")
     reach = stops.select("collector", "node_id", (F.col("end_s") - window_s + 1).alias("start_s"), (F.col("end_s") + 1).alias("end_s"))
     machine = ["collector", "node_id"]
     names = ["stopped", "on", "stop"]
     marks = [
-        span_marks(covered_runs(reach, machine), ["collector"], stopped=1),
-        span_marks(covered_runs(used, machine), ["collector"], on=1),
+        span_marks(covered_runs(reach, machine, tasks=tasks), ["collector"], stopped=1),
+        span_marks(covered_runs(used, machine, tasks=tasks), ["collector"], on=1),
         stops.select("collector", F.col("end_s").alias("at"), F.lit(1).alias("stop")),
     ]
     filled = [m.select("collector", "at", *(F.col(n) if n in m.columns else F.lit(0).alias(n) for n in names)) for m in marks]
-    sums = levels(filled[0].unionByName(filled[1]).unionByName(filled[2]), ["collector"], names)
+    sums = levels(filled[0].unionByName(filled[1]).unionByName(filled[2]), ["collector"], names, tasks=tasks)
     peak = F.max(F.struct("stopped", (-F.col("at")).alias("early"), "on_before"))
     return (
         sums.where("stop > stop_before")

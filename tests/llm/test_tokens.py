@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -145,3 +146,10 @@ def test_neighbours_are_ranked_by_all_shared_terms():
 def test_very_long_runs(tokenizer):
     for text in (" " * 200_000, "a" * 200_000, "\n" * 50_000 + "x"):
         assert vocabulary.encode(vocabulary.default_folder(), text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_documents_are_encoded_few_at_a_time():
+    batches = [pa.record_batch({"id": range(n)}) for n in (0, 1200, 3)]
+    parts = list(packing.small_batches(iter(batches)))
+    assert max(map(len, parts)) <= packing.ENCODED_AT_ONCE
+    assert [i for part in parts for i in part.column(0).to_pylist()] == [*range(1200), *range(3)]

@@ -30,6 +30,8 @@ K1, B = 1.2, 0.75
 COMMON_PART = 8
 # Seeds are scored together, as many as give about this number of scores.
 SCORES_AT_ONCE = 100_000
+# Documents whose texts, ids and packed ids a task holds side by side.
+ENCODED_AT_ONCE = 500
 PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -141,6 +143,13 @@ class Packer:
         return out
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ENCODED_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, at most ``rows`` in a batch."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 def encode_in_topic_order(texts: DataFrame, folder: str, shard_tokens: int) -> DataFrame:
     """``id, tokens`` of every ``id, text``, in partitions of about ``shard_tokens`` that follow the order of topics.
 
@@ -151,7 +160,7 @@ def encode_in_topic_order(texts: DataFrame, folder: str, shard_tokens: int) -> D
     topics = topic_order.fit_topics(texts.select("text"), encode)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [encode(text.as_py()) for text in batch.column(1)]
             places = pa.array([topic_order.place(topics, i) for i in ids], pa.int64())
             packed = pa.array([np.append(i, END_TOKEN).astype("<u2").tobytes() for i in ids], pa.binary())

@@ -221,3 +221,18 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark, monkeypatch):
     sizes = runs.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert sum(sizes) == 2000
     assert max(sizes) <= 200
+
+
+def dealt_by(capsys, df, keys):
+    """Numbers of tasks among which the plan deals rows by just these keys, as asked for by the query."""
+    df.explain()
+    by = ", ".join(rf"{k}#\d+L?" for k in keys)
+    return [int(n) for n in re.findall(rf"hashpartitioning\({by}, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)]
+
+
+def test_more_runs_make_more_tasks_for_days(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100)
+    spells = spark.range(2000).selectExpr("id % 50 as node_id", f"{T0} + id * 9000 as start_s", f"{T0} + id * 9000 + 60 as end_s")
+    days = intervals.daily_active_fleet(spells)
+    assert dealt_by(capsys, days, ["day", "node_id"]) == [40]
+    assert days.selectExpr("sum(active_hours)").first()[0] == pytest.approx(2000 / 60)

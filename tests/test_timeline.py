@@ -236,3 +236,21 @@ def test_more_runs_make_more_tasks_for_days(spark, monkeypatch, capsys):
     days = intervals.daily_active_fleet(spells)
     assert dealt_by(capsys, days, ["day", "node_id"]) == [40]
     assert days.selectExpr("sum(active_hours)").first()[0] == pytest.approx(2000 / 60)
+
+
+def test_more_runs_make_more_tasks_for_shared_ids(spark, monkeypatch, capsys):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100)
+    dealt = []
+    covered = fleet_capacity.covered_runs
+
+    def noted(spells, keys, **how):
+        if how.get("at_least") == 2:
+            dealt.extend(dealt_by(capsys, spells, ["node_id", "collector"]))
+        return covered(spells, keys, **how)
+
+    monkeypatch.setattr(fleet_capacity, "covered_runs", noted)
+    at = lambda i: T0 + i // 2 * 9000
+    rows = [(i, i // 2 % 50, "1", at(i) + 0.0, at(i) + 60.0, f"/collector-{i % 2}/a", stamp(T0)) for i in range(2000)]
+    got = fleet_capacity.shared_machine_ids(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()
+    assert {r["node_id"]: r["overlap_s"] for r in got} == dict.fromkeys(range(50), 20 * 60)
+    assert dealt and set(dealt) == {40}

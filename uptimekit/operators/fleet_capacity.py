@@ -98,13 +98,18 @@ def shared_machine_ids(events: DataFrame) -> DataFrame:
     sequence per pair of collectors.
     """
     used = settled_intervals(events, collector().alias("collector"), settled=False).where("collector is not null")
-    runs = covered_runs(used, ["node_id", "collector"])
+    machine = ["node_id", "collector"]
+    tasks = tasks_for(used, 2)  # a start and an end each
+    runs = covered_runs(used, machine, tasks=tasks)
     seen_by = used.groupBy("node_id").agg(F.collect_set("collector").alias("collectors")).where(F.size("collectors") > 1)
+    others = seen_by.select("node_id", F.explode("collectors").alias("collector"), "collectors").select(
+        *machine, F.explode("collectors").alias("other")
+    )
+    # Dealt by both keys, so that neither more runs nor an id seen everywhere make a task larger.
     pairs = (
-        runs.join(seen_by, "node_id")
-        .select("node_id", "collector", "start_s", "end_s", F.explode("collectors").alias("other"))
-        .where("other != collector")
-        .withColumns({"collector_a": F.least("collector", "other"), "collector_b": F.greatest("collector", "other")})
+        runs.repartition(tasks, *machine)
+        .join(others.where("other != collector").repartition(tasks, *machine), machine)
+        .select(*machine, "start_s", "end_s", F.least("collector", "other").alias("collector_a"), F.greatest("collector", "other").alias("collector_b"))
     )
     key = ["node_id", "collector_a", "collector_b"]
     return (
